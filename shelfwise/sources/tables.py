@@ -119,3 +119,11 @@ def read_star(spark: SparkSession, base_dir: str) -> Star:
         fact_sales=read_table(spark, base_dir, "fact_sales"),
         stock_snapshots=read_table(spark, base_dir, "stock_snapshots"),
     )
+
+
+def table_stream_path(base_dir: str, name: str) -> str:
+    """Path pattern for reading a table as a file stream.
+
+    The one-character class makes the path a glob, which the file stream source
+    accepts whether ``<name>.parquet`` is a single file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
