@@ -41,3 +41,15 @@ def calendar_dim(fact_sales: DataFrame, date_col: str = "order_date") -> DataFra
 def channel_dim(fact_sales: DataFrame) -> DataFrame:
     """Distinct non-null sales channels, compared exactly."""
     return fact_sales.where(F.col("channel").isNotNull()).select("channel").distinct()
+
+
+CALENDAR_DIM_SQL = """
+WITH b AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM fact_sales),
+d AS (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS date FROM b)
+SELECT date, year(date)::INTEGER AS year, month(date)::INTEGER AS month, strftime(date, '%b') AS month_name,
+       weekofyear(date)::INTEGER AS week_of_year, date_trunc('week', date)::DATE AS week_start,
+       strftime(date, '%a') AS day_name
+FROM d
+"""
+
+CHANNEL_DIM_SQL = "SELECT DISTINCT channel FROM fact_sales WHERE channel IS NOT NULL"

@@ -459,3 +459,46 @@ s AS (SELECT DISTINCT store FROM stock_snapshots)
 SELECT s.store, d.day FROM s CROSS JOIN d
 WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots x WHERE x.store = s.store AND x.snapshot_date = d.day)
 """
+
+
+def _ledger_sql(end_date_sql: str) -> str:
+    """Daily stock per opening pair through the date that ``end_date_sql`` selects."""
+    return f"""
+WITH e AS (SELECT ({end_date_sql}) AS d),
+g AS (SELECT o.sku, o.store, o.opening_units, unnest(generate_series(o.opening_date, e.d, INTERVAL 1 DAY))::DATE AS day
+      FROM stock_openings o, e WHERE o.opening_date <= e.d),
+r AS (SELECT sku, store, receipt_date AS day, sum(received_units) AS q
+      FROM (SELECT DISTINCT ON (receipt_id) * FROM stock_receipts) GROUP BY 1, 2, 3),
+s AS (SELECT sku, store, order_date AS day, sum(coalesce(units, 0)) AS q FROM fact_sales GROUP BY 1, 2, 3),
+m AS (SELECT g.*, coalesce(r.q, 0) AS rec, coalesce(s.q, 0) AS sold
+      FROM g LEFT JOIN r USING (sku, store, day) LEFT JOIN s USING (sku, store, day)),
+c AS (SELECT *, opening_units + sum(rec - sold) OVER w AS s, sum(rec) OVER w AS rec_td, sum(sold) OVER w AS sold_td
+      FROM m WINDOW w AS (PARTITION BY sku, store ORDER BY day ROWS UNBOUNDED PRECEDING))
+SELECT day AS snapshot_date, sku, store, opening_units, rec_td, sold_td,
+       (s - least(0, min(s) OVER (PARTITION BY sku, store ORDER BY day ROWS UNBOUNDED PRECEDING)))::BIGINT AS on_hand_units
+FROM c"""
+
+
+INVENTORY_LEDGER_SQL = f"""
+SELECT snapshot_date, sku, store, on_hand_units FROM ({_ledger_sql("SELECT max(order_date) FROM fact_sales")})
+"""
+
+STOCK_RECONCILIATION_SQL = f"""
+WITH a AS (SELECT max(snapshot_date) AS d FROM stock_snapshots),
+l AS (SELECT * FROM ({_ledger_sql("SELECT max(snapshot_date) FROM stock_snapshots")}) WHERE snapshot_date = (SELECT d FROM a)),
+k AS (SELECT sku, store, sum(on_hand_units) AS counted FROM stock_snapshots WHERE snapshot_date = (SELECT d FROM a) GROUP BY 1, 2)
+SELECT o.sku, o.store, o.opening_units, coalesce(l.rec_td, 0)::BIGINT AS received_units,
+       coalesce(l.sold_td, 0)::BIGINT AS sold_units, l.on_hand_units AS book_units, k.counted::BIGINT AS counted_units,
+       (k.counted - l.on_hand_units)::BIGINT AS variance
+FROM stock_openings o LEFT JOIN l ON o.sku = l.sku AND o.store = l.store
+LEFT JOIN k ON o.sku = k.sku AND o.store = k.store
+"""
+
+SHRINK_BY_STORE_SQL = f"""
+WITH r AS ({STOCK_RECONCILIATION_SQL}),
+g AS (SELECT store, count(*)::BIGINT AS pairs, sum(book_units)::BIGINT AS book_units, sum(counted_units)::BIGINT AS counted_units
+      FROM r WHERE variance IS NOT NULL GROUP BY 1)
+SELECT g.store, s.region, g.pairs, g.book_units, g.counted_units, (g.book_units - g.counted_units)::BIGINT AS shrink_units,
+       CASE WHEN g.book_units > 0 THEN (g.book_units - g.counted_units)::DOUBLE / g.book_units END AS shrink_rate
+FROM g LEFT JOIN store_dim s ON g.store = s.store
+"""

@@ -176,3 +176,14 @@ SELECT lower(regexp_replace(brand, '^\\s+|\\s+$', '', 'g')) AS brand_key, count(
        count(*)::BIGINT AS skus
 FROM sku_dim WHERE brand IS NOT NULL GROUP BY 1 HAVING count(DISTINCT brand) >= 2
 """
+
+
+VALIDATE_STAR_SQL = """
+SELECT * FROM (
+    SELECT 'fact_sales' AS table_name, 'negative_units' AS check_name,
+           count(*) FILTER (WHERE units < 0)::BIGINT AS violations FROM fact_sales
+    UNION ALL SELECT 'fact_sales', 'negative_sales', count(*) FILTER (WHERE sales < 0)::BIGINT FROM fact_sales
+    UNION ALL SELECT 'stock_snapshots', 'negative_on_hand', count(*) FILTER (WHERE on_hand_units < 0)::BIGINT
+    FROM stock_snapshots)
+WHERE violations > 0
+"""

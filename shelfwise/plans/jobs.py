@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
-from shelfwise.operators import approx, inventory, measures, pricing, quality, revenue, sales
+from shelfwise.operators import approx, inventory, measures, models, pricing, quality, revenue, sales
 from shelfwise.sources.tables import read_star, read_table
 
 
@@ -356,3 +356,13 @@ def approx_heavy_hitter_skus(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_customers_by_segment(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_distinct_customers_by_segment(_t(spark, base, "flat_orders"))
+
+
+# ---------------------------------------------------------------- learned models
+
+def return_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.return_propensity_model(_t(spark, base, "fact_sales"), _t(spark, base, "sku_dim"))
+
+
+def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return models.weekly_demand_forecast(_t(spark, base, "fact_sales"), _t(spark, base, "stock_openings"))

@@ -1,8 +1,8 @@
 """Publishing jobs: they validate or check inputs, write tables and report what they wrote.
 
 Every write replaces earlier output at its place in full, so a job restarted
-after a stop ends with the same tables. Row counts are taken with
-``DataFrame.observe`` during the write itself, so no table is scanned twice.
+after a stop ends with the same tables. Row counts come from the written Parquet
+footers, so no table is scanned twice.
 Output goes under the folder the caller names; the ``(spark, folder)`` wrappers
 put it under the cluster's shared checkpoint folder.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
@@ -31,22 +31,23 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
                   cluster: bool = False) -> int:
     """Write ``df`` replacing ``path`` in full and return the number of rows written.
 
+    Parquet output is counted from the written files' footers (no data scan); CSV
+    output is counted on its input, which for a stored table is also a metadata read.
     With ``cluster`` the rows are first hash-partitioned by the partition columns,
     so each output partition is written by one task (one file per partition value)
     instead of one file per task and value; use it when a partition value's rows
     fit one task, as for the daily stock table."""
     if partition_by and cluster:
         df = df.repartition(*partition_by)
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if fmt == "csv":
-        csv_io.write_csv(observed, path)
-    else:
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return int(obs.get["rows"])
+        rows = df.count()
+        csv_io.write_csv(df, path)
+        return rows
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -201,3 +202,28 @@ def publish_pos_exceptions(lines: DataFrame, out: str) -> DataFrame:
 
 def pos_line_exceptions_job(spark: SparkSession, base: str) -> DataFrame:
     return publish_pos_exceptions(read_table(spark, base, "pos_lines"), output_dir(spark, "pos_exceptions", base))
+
+
+EXPORT_STAR_TABLES_SQL = """
+SELECT 'DimSKU' AS table_name, count(*)::BIGINT AS row_count FROM sku_dim
+UNION ALL SELECT 'DimStore', count(*) FROM store_dim
+UNION ALL SELECT 'FactSales', count(*) FROM fact_sales
+UNION ALL SELECT 'FactInventorySnapshot', count(*) FROM stock_snapshots
+UNION ALL SELECT 'DimDate', (max(order_date) - min(order_date) + 1) FROM fact_sales
+UNION ALL SELECT 'DimChannel', count(DISTINCT channel) FROM fact_sales
+"""
+
+BUILD_STAR_REPORT_SQL = f"""
+WITH pos AS ({inventory.POSITION_SQL})
+SELECT 'kpi_summary' AS table_name, 1::BIGINT AS row_count
+UNION ALL SELECT 'weekly_sales_trend', count(DISTINCT date_trunc('week', order_date)) FROM fact_sales
+UNION ALL SELECT 'top_movers', least(10, count(DISTINCT sku)) FROM fact_sales
+UNION ALL SELECT 'as_of_dates', 1
+UNION ALL SELECT 'inventory_by_category', count(DISTINCT category) FROM pos
+UNION ALL SELECT 'top_stores', least(15, count(DISTINCT store) FILTER (WHERE region IS NOT NULL)) FROM pos
+"""
+
+PRICE_ORDER_LINES_SQL = pricing.PRICE_ORDER_LINES_SQL
+POS_LINE_EXCEPTIONS_SQL = pricing.POS_LINE_EXCEPTIONS_SQL
+FLAT_REVENUE_REPORT_SQL = revenue.FLAT_REVENUE_REPORT_SQL
+INVENTORY_LEDGER_SQL = inventory.INVENTORY_LEDGER_SQL

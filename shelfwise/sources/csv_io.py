@@ -124,3 +124,11 @@ def with_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV text, replacing earlier output at ``path``."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
+LOAD_STAR_CSV_SQL = """
+SELECT order_date, order_id, sku, store, channel, units, sales, discount_amt, gross_margin_amt, return_flag,
+       unit_price, discount_rate FROM fact_sales
+"""
+
+LOAD_FLAT_ORDERS_CSV_SQL = "SELECT * FROM flat_orders"

@@ -141,3 +141,29 @@ def arrival_running_totals(spark: SparkSession, source: str, out: str, checkpoin
         "load_date", F.col("day_lines").cast("long").alias("day_lines"), F.col("day_sales").cast(MONEY).alias("day_sales"),
         F.sum("day_lines").over(w).cast("long").alias("cum_lines"),
         F.sum("day_sales").over(w).cast(MONEY).alias("cum_sales"))
+
+
+SALES_INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM fact_sales"
+
+STREAMING_STORE_DAY_SALES_SQL = """
+SELECT store, order_date, count(*)::BIGINT AS lines, coalesce(sum(sales), 0)::DECIMAL(38,2) AS sales,
+       coalesce(sum(units), 0)::BIGINT AS units
+FROM (SELECT DISTINCT * FROM fact_sales) GROUP BY 1, 2
+"""
+
+STREAMING_WEEKLY_SALES_SQL = """
+WITH l AS (SELECT date_trunc('week', order_date)::DATE AS week_start, sales, units,
+                  epoch_us(ingested_at) >= epoch_us((date_trunc('week', order_date)::DATE + 14)::TIMESTAMP) AS late
+           FROM fact_sales)
+SELECT week_start, coalesce(sum(sales) FILTER (WHERE NOT late), 0)::DECIMAL(38,2) AS sales,
+       coalesce(sum(units) FILTER (WHERE NOT late), 0)::BIGINT AS units, count(*) FILTER (WHERE late)::BIGINT AS late_lines
+FROM l GROUP BY 1
+"""
+
+ARRIVAL_RUNNING_TOTALS_SQL = """
+WITH d AS (SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS load_date, count(*)::BIGINT AS day_lines,
+                  coalesce(sum(sales), 0)::DECIMAL(38,2) AS day_sales FROM fact_sales GROUP BY 1)
+SELECT load_date, day_lines, day_sales, sum(day_lines) OVER (ORDER BY load_date)::BIGINT AS cum_lines,
+       sum(day_sales) OVER (ORDER BY load_date)::DECIMAL(38,2) AS cum_sales
+FROM d
+"""

@@ -105,3 +105,13 @@ def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
     if not _path_exists(spark, out):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(out).select("sku", "store", "snapshot_date", "prev_on_hand")
+
+
+SNAPSHOT_UPSERT_SQL = "SELECT DISTINCT ON (snapshot_date, sku, store) * FROM stock_snapshots"
+
+STREAMING_STOCKOUT_ALERTS_SQL = """
+WITH s AS (SELECT DISTINCT snapshot_date, sku, store, on_hand_units FROM stock_snapshots WHERE on_hand_units IS NOT NULL),
+p AS (SELECT *, lag(on_hand_units) OVER (PARTITION BY sku, store ORDER BY snapshot_date) AS prev_on_hand FROM s)
+SELECT sku, store, snapshot_date, prev_on_hand FROM p
+WHERE on_hand_units = 0 AND (prev_on_hand IS NULL OR prev_on_hand > 0)
+"""
