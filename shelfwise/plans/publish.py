@@ -27,18 +27,16 @@ class ValidationFailed(ValueError):
     """The star schema failed validation; nothing was written."""
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                  cluster: bool = False) -> int:
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
     """Write ``df`` replacing ``path`` in full and return the number of rows written.
 
     Parquet output is counted from the written files' footers (no data scan); CSV
     output is counted on its input, which for a stored table is also a metadata read.
-    With ``cluster`` the rows are first hash-partitioned by the partition columns,
-    so each output partition is written by one task (one file per partition value)
-    instead of one file per task and value; use it when a partition value's rows
-    fit one task, as for the daily stock table."""
-    if partition_by and cluster:
-        df = df.repartition(*partition_by)
+    Partitioned output is first rebalanced on the partition columns: adaptive
+    execution then packs small partition values into one task and splits a large
+    one across several, so the table gets few, evenly sized files per value."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if fmt == "csv":
         rows = df.count()
         csv_io.write_csv(df, path)
@@ -158,7 +156,7 @@ def publish_inventory_ledger(openings: DataFrame, receipts: DataFrame, sales_lin
     """Write the daily stock table built by the ledger, partitioned by snapshot date,
     and return the written table."""
     ledger = inventory.inventory_ledger(openings, receipts, sales_lines, end_date)
-    write_counted(ledger, out, partition_by=["snapshot_date"], cluster=True)
+    write_counted(ledger, out, partition_by=["snapshot_date"])
     return openings.sparkSession.read.parquet(out).select("snapshot_date", "sku", "store", "on_hand_units")
 
 

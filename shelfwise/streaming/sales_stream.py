@@ -65,7 +65,7 @@ def merge_new_lines(batch: DataFrame, target: str) -> None:
         dates = [r[0] for r in lines.select("order_date").distinct().collect()]
         stored = spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(F.col("order_date").isin(dates))
         lines = lines.subtract(stored.select(*SALES_COLUMNS))
-    lines.write.mode("append").partitionBy("order_date").parquet(target)
+    lines.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(target)
 
 
 def incremental_sales_load(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -41,8 +41,9 @@ def upsert_snapshots(batch: DataFrame, target: str, staging: str) -> None:
                   .where(F.col("snapshot_date").isin(dates)).select(*SNAPSHOT_COLUMNS))
         kept = stored.join(rows.select(*KEY), KEY, "left_anti")
         rows = rows.unionByName(kept)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("snapshot_date").parquet(staging)
-    (spark.read.parquet(staging).select(*SNAPSHOT_COLUMNS).write.mode("overwrite")
+    (rows.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("snapshot_date").parquet(staging))
+    (spark.read.parquet(staging).select(*SNAPSHOT_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(target))
 
 
