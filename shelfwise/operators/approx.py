@@ -82,3 +82,15 @@ APPROX_HEAVY_HITTER_SKUS_SQL = """
 WITH p AS (SELECT sku, count(*) AS n FROM fact_sales WHERE sku IS NOT NULL GROUP BY 1)
 SELECT sku, n::DOUBLE AS approx_lines FROM p WHERE n >= 0.01 * (SELECT sum(n) FROM p)
 """
+
+
+def approx_distinct_orders_by_region_month(sales: DataFrame, store_dim: DataFrame) -> DataFrame:
+    """Estimated distinct orders per (region, month), merged from per-store sketches.
+
+    The store-month sketches are the only input of the merge: a coarser grain costs
+    one small union per group instead of another pass over the order ids. Stores
+    missing from the dimension (or without a region) form the null region."""
+    sketches = order_store_month_sketches(sales)
+    regions = sketches.join(store_dim.select("store", "region"), "store", "left")
+    return regions.groupBy("region", "month").agg(
+        F.round(F.hll_sketch_estimate(F.hll_union_agg("orders_sketch"))).cast("double").alias("approx_orders"))

@@ -32,21 +32,32 @@ def _date_attrs(d: str) -> list[Column]:
     return [F.col(d).alias("date"), week_start(d).alias("week_start"), month_start(d).alias("month")]
 
 
-def sales_lines(star: Star) -> DataFrame:
+def _with_attributes(fact: DataFrame, star: Star, attrs: Sequence[str] | None) -> DataFrame:
+    """Attach the SKU and store attributes named in ``attrs`` (all when ``None``).
+
+    A dimension is joined only when one of its attributes is asked for, so a
+    grouping by category never touches the store dimension."""
+    want = set(SKU_ATTRS + STORE_ATTRS) if attrs is None else set(attrs)
+    sku_cols = [c for c in SKU_ATTRS if c in want]
+    store_cols = [c for c in STORE_ATTRS if c in want]
+    if sku_cols:
+        fact = fact.join(star.sku_dim.select("sku", *sku_cols), "sku", "left")
+    if store_cols:
+        fact = fact.join(star.store_dim.select("store", *store_cols), "store", "left")
+    return fact
+
+
+def sales_lines(star: Star, attrs: Sequence[str] | None = None) -> DataFrame:
     """Sales lines with the attributes slicers and groupings use; unknown keys give null."""
     f = star.fact_sales.select("order_date", "order_id", "sku", "store", "channel", "units", "sales",
                                "gross_margin_amt", "discount_amt")
-    f = f.join(star.sku_dim.select("sku", *SKU_ATTRS), "sku", "left")
-    f = f.join(star.store_dim.select("store", *STORE_ATTRS), "store", "left")
-    return f.select("*", *_date_attrs("order_date"))
+    return _with_attributes(f, star, attrs).select("*", *_date_attrs("order_date"))
 
 
-def stock_rows(star: Star) -> DataFrame:
+def stock_rows(star: Star, attrs: Sequence[str] | None = None) -> DataFrame:
     """Snapshot rows with SKU, store and calendar attributes (channel does not apply)."""
     s = star.stock_snapshots.select("snapshot_date", "sku", "store", "on_hand_units")
-    s = s.join(star.sku_dim.select("sku", *SKU_ATTRS), "sku", "left")
-    s = s.join(star.store_dim.select("store", *STORE_ATTRS), "store", "left")
-    return s.select("*", *_date_attrs("snapshot_date"))
+    return _with_attributes(s, star, attrs).select("*", *_date_attrs("snapshot_date"))
 
 
 def _apply(df: DataFrame, filters: dict | None, skip: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +138,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def dashboard_sales_measures(star: Star, by: Sequence[str] = ("category", "channel")) -> DataFrame:
     """Sales, units, orders, AOV, margin, GM %, markdown, gross sales and markdown rate per group."""
-    m = sales_measures(sales_lines(star), by)
+    m = sales_measures(sales_lines(star, by), by)
     return m.select(*by, "sales", "units", "orders", "aov", "gross_margin", "gm_pct", "markdown",
                     "gross_sales", "markdown_rate")
 
@@ -149,7 +160,7 @@ FROM h
 
 def dashboard_on_hand(star: Star) -> DataFrame:
     """On-hand units per category and week: stock summed over every snapshot of the week."""
-    return stock_on_hand(stock_rows(star), ["category", "week_start"])
+    return stock_on_hand(stock_rows(star, ["category"]), ["category", "week_start"])
 
 
 DASHBOARD_ON_HAND_SQL = """
@@ -160,7 +171,7 @@ FROM stock_snapshots s LEFT JOIN sku_dim d ON s.sku = d.sku GROUP BY 1, 2
 
 def dashboard_weekly_units(star: Star) -> DataFrame:
     """Units per category and whole Monday week."""
-    w = weekly_units(sales_lines(star), ["category"])
+    w = weekly_units(sales_lines(star, ["category"]), ["category"])
     return w.select("category", "week_start", F.col("weekly_units").alias("units"))
 
 
@@ -173,7 +184,7 @@ FROM fact_sales f LEFT JOIN sku_dim d ON f.sku = d.sku GROUP BY 1, 2
 def dashboard_avg_weekly_units(star: Star, start: dt.date = dt.date(2024, 10, 1),
                                end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Per category, the mean of whole-week units over the weeks the date range touches."""
-    return avg_weekly_units(sales_lines(star), ["category"], start, end)
+    return avg_weekly_units(sales_lines(star, ["category"]), ["category"], start, end)
 
 
 DASHBOARD_AVG_WEEKLY_UNITS_SQL = """
@@ -188,9 +199,9 @@ def dashboard_sell_through(star: Star, start: dt.date = dt.date(2024, 1, 1),
                            end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Units over units plus all selected stock per category and channel; channel does
     not filter stock, so a category's stock repeats on each of its channel rows."""
-    units = _in_range(sales_lines(star), start, end).groupBy("category", "channel").agg(
+    units = _in_range(sales_lines(star, ["category"]), start, end).groupBy("category", "channel").agg(
         F.sum("units").cast("long").alias("units"))
-    stock = stock_on_hand(_in_range(stock_rows(star), start, end), ["category"])
+    stock = stock_on_hand(_in_range(stock_rows(star, ["category"]), start, end), ["category"])
     out = _null_safe_join(units, stock, ["category"], "left")
     den = F.coalesce("units", F.lit(0)) + F.coalesce("on_hand_units", F.lit(0))
     return out.select("category", "channel", "units", "on_hand_units",
@@ -214,8 +225,8 @@ FROM u LEFT JOIN h ON u.category IS NOT DISTINCT FROM h.category
 def dashboard_wos(star: Star, start: dt.date = dt.date(2024, 12, 1),
                   end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Per category: stock dated in the range over the mean whole-week units of touched weeks."""
-    lines = sales_lines(star)
-    stock = stock_on_hand(_in_range(stock_rows(star), start, end), ["category"])
+    lines = sales_lines(star, ["category"])
+    stock = stock_on_hand(_in_range(stock_rows(star, ["category"]), start, end), ["category"])
     avg = avg_weekly_units(lines, ["category"], start, end)
     active = _in_range(lines, start, end).select("category").distinct()
     cats = stock.select("category").unionByName(active).distinct()
@@ -249,13 +260,13 @@ def stockout_calendar_days(star: Star, by: Sequence[str] = ("store",), start: dt
     so no calendar-by-group grid is materialized. Groups are the dimension's rows;
     a group with no stockout day gets blank."""
     n_days = (end - start).days + 1
-    rows = _in_range(stock_rows(star), start, end)
+    rows = _in_range(stock_rows(star, by), start, end)
     daily = rows.groupBy(*by, "date").agg(F.sum("on_hand_units").alias("total"))
     nonzero = daily.groupBy(*by).agg(F.count_if(F.col("total") != 0).alias("stocked_days"))
     if list(by) == ["store"]:
         groups = star.store_dim.select("store").distinct()
     else:
-        groups = stock_rows(star).select(*by).distinct()
+        groups = stock_rows(star, by).select(*by).distinct()
     out = _null_safe_join(groups, nonzero, list(by), "left")
     days = F.lit(n_days) - F.coalesce("stocked_days", F.lit(0))
     return out.select(*by, F.nullif(days, F.lit(0)).cast("long").alias("stockout_days"))
@@ -278,10 +289,10 @@ FROM store_dim s LEFT JOIN n ON s.store = n.store
 
 def drill_across_region_channel(star: Star) -> DataFrame:
     """Sales per (region, channel) beside stock per region through the shared store dimension."""
-    lines = sales_lines(star)
+    lines = sales_lines(star, ["region"])
     sales = lines.groupBy("region", "channel").agg(
         F.sum("sales").cast(MONEY).alias("sales"), F.sum("units").cast("long").alias("units"))
-    stock = stock_on_hand(stock_rows(star), ["region"])
+    stock = stock_on_hand(stock_rows(star, ["region"]), ["region"])
     out = _null_safe_join(sales, stock, ["region"], "full")
     den = F.coalesce("units", F.lit(0)) + F.coalesce("on_hand_units", F.lit(0))
     return out.select("region", "channel", "sales", "units", "on_hand_units",
@@ -305,7 +316,7 @@ def dashboard_orders_by_region(star: Star) -> DataFrame:
 
     The two grains come from one grouping-sets pass; the region row's distinct
     count is computed on its own, so it is not the sum of the month rows."""
-    lines = sales_lines(star)
+    lines = sales_lines(star, ["region"])
     agg = lines.groupingSets([["region", "month"], ["region"]], "region", "month").agg(
         orders_with_blank("order_id").cast("long").alias("orders"), F.sum("sales").cast(MONEY).alias("sales"))
     return agg.select("region", "month", "orders", "sales", blank_divide("sales", "orders").alias("aov"))
@@ -335,8 +346,9 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
     days. Returns one row per group present in either fact.
     """
     by = list(by)
-    lines = _apply(sales_lines(star), filters)
-    rows = _apply(stock_rows(star), filters, skip=("channel",))
+    attrs = set(by) | set(filters or {})
+    lines = _apply(sales_lines(star, attrs), filters)
+    rows = _apply(stock_rows(star, attrs), filters, skip=("channel",))
     stock_by = [c for c in by if c != "channel"]
     want = set(names)
     parts: list[tuple[DataFrame, list[str]]] = []

@@ -37,7 +37,7 @@ def kpis_by_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 def kpis_any_grain(spark: SparkSession, base: str) -> DataFrame:
     """KPIs by category, by (region, channel), by month and in total, over online and store lines."""
-    lines = measures.sales_lines(read_star(spark, base))
+    lines = measures.sales_lines(read_star(spark, base), ["category", "region"])
     return sales.kpis_at_grains(
         lines, [["category"], ["region", "channel"], ["month"], []],
         where=F.col("channel").isin("Online", "Store"))
@@ -366,3 +366,7 @@ def return_propensity_model(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     return models.weekly_demand_forecast(_t(spark, base, "fact_sales"), _t(spark, base, "stock_openings"))
+
+
+def approx_distinct_orders_by_region_month(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_orders_by_region_month(_t(spark, base, "fact_sales"), _t(spark, base, "store_dim"))

@@ -103,3 +103,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sales_ops.kpi_summary(sales).first()
     b = sales_ops.kpi_summary(sales.repartition(17, "order_id")).first()
     assert a == b
+
+
+def test_region_month_sketch_merge_within_error(spark, sf001):
+    sales, stores = read_table(spark, sf001, "fact_sales"), read_table(spark, sf001, "store_dim")
+    got = {(r.region, r.month): r.approx_orders
+           for r in approx.approx_distinct_orders_by_region_month(sales, stores).collect()}
+    exact = {(r.region, r.month): r.n for r in sales.join(stores.select("store", "region"), "store", "left")
+             .groupBy("region", F.trunc("order_date", "month").alias("month"))
+             .agg(F.count_distinct("order_id").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
