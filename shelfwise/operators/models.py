@@ -1,13 +1,15 @@
 """Learned models: return propensity of sales lines and weekly demand per stocked pair.
 
 Both train and score on the executors. The return model is a Spark ML pipeline
-(distributed logistic regression); the demand forecast is simple exponential
-smoothing written as a weighted sum, so fitting it is one aggregation.
+(distributed logistic regression fitted on aggregated input cells); the demand
+forecast is simple exponential smoothing written as a weighted sum, so fitting
+it is one aggregation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -27,43 +29,66 @@ def _text(c: str):
     return F.coalesce(F.col(c), F.lit(UNKNOWN))
 
 
-def _num(c: str):
-    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+PRICE_BIN_RATIO = 1.25   # unit price bins grow geometrically by 25%
+DISCOUNT_BIN = 0.05      # discount rate bins of five points
 
 
 def return_features(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """Model inputs per sales line; nulls become their own category or an indicator, never a dropped row."""
+    """Model inputs per sales line; nulls become their own category or an indicator, never a dropped row.
+
+    All inputs are categorical or binned (price on a geometric grid, discount in
+    five-point steps), so lines with the same inputs form one cell of the design."""
     lines = sales.join(sku_dim.select("sku", "category", "brand"), "sku", "left")
-    text, num = _text, _num
+    price = F.col("unit_price").cast("double")
+    price_bin = F.when(price > 0, F.floor(F.log(price) / F.lit(math.log(PRICE_BIN_RATIO))).cast("string"))
+    discount_bin = F.round(F.col("discount_rate").cast("double") / F.lit(DISCOUNT_BIN)).cast("int").cast("string")
     return lines.select(
         "order_id", "sku", "store", "order_date", "return_flag",
-        text("channel").alias("f_channel"), text("category").alias("f_category"),
-        F.concat_ws("|", text("channel"), text("category")).alias("f_channel_category"),
-        F.lower(F.trim(text("brand"))).alias("f_brand"),
+        _text("channel").alias("f_channel"), _text("category").alias("f_category"),
+        F.concat_ws("|", _text("channel"), _text("category")).alias("f_channel_category"),
+        F.lower(F.trim(_text("brand"))).alias("f_brand"),
         F.coalesce(F.month("order_date").cast("string"), F.lit(UNKNOWN)).alias("f_month"),
-        num("units").alias("f_units"), F.col("units").isNull().cast("double").alias("f_units_null"),
-        F.log1p(F.greatest(num("unit_price"), F.lit(0.0))).alias("f_log_price"),
-        F.col("unit_price").isNull().cast("double").alias("f_price_null"),
-        num("discount_rate").alias("f_discount"), F.col("discount_rate").isNull().cast("double").alias("f_discount_null"),
-        F.coalesce(F.col("return_flag"), F.lit(0)).cast("double").alias("label"))
+        F.coalesce(F.col("units").cast("string"), F.lit(UNKNOWN)).alias("f_units"),
+        F.coalesce(price_bin, F.lit(UNKNOWN)).alias("f_price"),
+        F.coalesce(discount_bin, F.lit(UNKNOWN)).alias("f_discount"))
+
+
+FEATURES = ["f_channel", "f_category", "f_channel_category", "f_brand", "f_month", "f_units", "f_price",
+            "f_discount"]
 
 
 def return_propensity_pipeline(reg_param: float = 1e-4) -> Pipeline:
-    cats = ["f_channel", "f_category", "f_channel_category", "f_brand", "f_month"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
+    idx = StringIndexer(inputCols=FEATURES, outputCols=[f"{c}_i" for c in FEATURES], handleInvalid="keep")
+    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in FEATURES], outputCols=[f"{c}_v" for c in FEATURES],
                         handleInvalid="keep")
-    nums = ["f_units", "f_units_null", "f_log_price", "f_price_null", "f_discount", "f_discount_null"]
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + nums, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    vec = VectorAssembler(inputCols=[f"{c}_v" for c in FEATURES], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param,
+                            maxIter=100)
+    return Pipeline(stages=[idx, ohe, vec, lr])
+
+
+def training_cells(features: DataFrame) -> DataFrame:
+    """Lines with a known return flag, reduced to one weighted row per (input cell, label).
+
+    Weighted logistic regression on the cells has the same likelihood as on the
+    lines, so training cost depends on the number of distinct cells, not on the
+    number of lines."""
+    labelled = features.where(F.col("return_flag").isNotNull())
+    return labelled.groupBy(*FEATURES, F.col("return_flag").cast("double").alias("label")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def return_propensity_model(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """Fit a logistic model of return_flag on every line and score every line."""
+    """Fit a logistic model of return_flag on all labelled lines and score every line."""
     feats = return_features(sales, sku_dim)
-    model = return_propensity_pipeline().fit(feats.where(F.col("return_flag").isNotNull()))
-    scored = model.transform(feats)
+    # The cell table is small (bounded by the distinct input combinations) and is
+    # read once per optimizer iteration, so it is cached for the fit.
+    cells = training_cells(feats).cache()
+    try:
+        model = return_propensity_pipeline().fit(cells)
+    finally:
+        cells.unpersist()
+    scored = model.transform(feats.withColumn("weight", F.lit(1.0)).withColumn("label", F.lit(0.0)))
     return scored.select("order_id", "sku", "store", "order_date", "return_flag",
                          vector_to_array("probability")[1].alias("return_score"))
 

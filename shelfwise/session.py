@@ -15,6 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # MIN/MAX/COUNT without filters (the as-of dates) are answered from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # Streaming state (dedup keys, per-pair alert state) lives in RocksDB on local disk
+    # of each executor and is checkpointed with the query, not held on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -81,7 +81,7 @@ def incremental_sales_load(spark: SparkSession, source: str, target: str, checkp
 # ---------------------------------------------------------------- running store-day sales
 
 def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, dedup_delay: str = "2 days") -> DataFrame:
+                    max_files_per_trigger: int | None = None, dedup_delay: str = "1 day") -> DataFrame:
     """Running lines, sales and units per (store, order date) over distinct lines.
 
     Repeated lines are identical in every column, ingested_at included, so the
