@@ -289,9 +289,9 @@ def ledger_movements(openings: DataFrame, receipts: DataFrame, sales: DataFrame,
     """One row per opening pair and day from its opening date through ``end_date`` with
     opening_units, received (each receipt_id once) and sold (all channels) that day.
 
-    Receipts and sales are aggregated to one row per pair-day before the join, and
-    all three inputs are hash-partitioned by (sku, store) once, which also serves
-    the per-pair running window that follows."""
+    Receipts and sales are aggregated to one row per pair-day (combined map-side,
+    so a hot pair is spread over days before any shuffle) before they meet the
+    grid; the joined pair-days are then clustered by pair for the running window."""
     pairs = openings.select(*PAIR, "opening_date", "opening_units")
     grid = _pair_days(pairs, F.col("opening_date"), end_date)
     rec = (receipts.dropDuplicates(["receipt_id"])
@@ -301,8 +301,6 @@ def ledger_movements(openings: DataFrame, receipts: DataFrame, sales: DataFrame,
     sold = (sales.where(F.col("order_date") <= F.lit(end_date))
             .groupBy(*PAIR, F.col("order_date").alias("day"))
             .agg(units_sum0("units").alias("sold")))
-    n = int(openings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid, rec, sold = (x.repartition(n, *PAIR) for x in (grid, rec, sold))
     out = grid.join(rec, [*PAIR, "day"], "left").join(sold, [*PAIR, "day"], "left")
     return out.select(*PAIR, "day", "opening_date", "opening_units",
                       F.coalesce("received", F.lit(0)).alias("received"),
