@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -78,19 +78,28 @@ def training_cells(features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def return_propensity_model(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """Fit a logistic model of return_flag on all labelled lines and score every line."""
-    feats = return_features(sales, sku_dim)
+def fit_return_propensity(sales: DataFrame, sku_dim: DataFrame) -> PipelineModel:
+    """Fit the logistic return model on the labelled lines of ``sales``."""
     # The cell table is small (bounded by the distinct input combinations) and is
     # read once per optimizer iteration, so it is cached for the fit.
-    cells = training_cells(feats).cache()
+    cells = training_cells(return_features(sales, sku_dim)).cache()
     try:
-        model = return_propensity_pipeline().fit(cells)
+        return return_propensity_pipeline().fit(cells)
     finally:
         cells.unpersist()
-    scored = model.transform(feats.withColumn("weight", F.lit(1.0)).withColumn("label", F.lit(0.0)))
-    return scored.select("order_id", "sku", "store", "order_date", "return_flag",
-                         vector_to_array("probability")[1].alias("return_score"))
+
+
+def score_returns(model: PipelineModel, sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Return score in [0, 1] for every line of ``sales`` (a map over the lines, no shuffle
+    beyond the SKU attribute join)."""
+    feats = return_features(sales, sku_dim).withColumn("weight", F.lit(1.0)).withColumn("label", F.lit(0.0))
+    return model.transform(feats).select("order_id", "sku", "store", "order_date", "return_flag",
+                                         vector_to_array("probability")[1].alias("return_score"))
+
+
+def return_propensity_model(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Fit the return model on all labelled lines and score every line."""
+    return score_returns(fit_return_propensity(sales, sku_dim), sales, sku_dim)
 
 
 # ---------------------------------------------------------------- weekly demand

@@ -124,8 +124,7 @@ def flat_revenue_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- star export as CSV
 
-EXPORT_NAMES = {"sku_dim": "DimSKU", "store_dim": "DimStore", "fact_sales": "FactSales",
-                "stock_snapshots": "FactInventorySnapshot", "calendar": "DimDate", "channel": "DimChannel"}
+EXPORT_NAMES = csv_io.STAR_EXPORT_NAMES
 
 
 def export_star_tables(star: Star, out: str) -> DataFrame:

@@ -57,12 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+# Version of the output layout (tables, streaming checkpoints and their state).
+# A change that makes earlier streaming state unreadable bumps it, so jobs start
+# from fresh checkpoints instead of resuming from incompatible ones.
+OUTPUT_LAYOUT = "v2"
+
+
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder, under the shared checkpoint folder, where a job publishes its tables.
 
-    Keyed by job name and input folder so that reruns over the same input replace
-    their own earlier output and nothing else.
+    Keyed by layout version, job name and input folder so that reruns over the
+    same input replace (or, for streams, resume) their own earlier output and
+    nothing else.
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/shelfwise-out/{job}/{tag}"
+    return f"{base}/shelfwise-out/{OUTPUT_LAYOUT}/{job}/{tag}"

@@ -132,3 +132,16 @@ SELECT order_date, order_id, sku, store, channel, units, sales, discount_amt, gr
 """
 
 LOAD_FLAT_ORDERS_CSV_SQL = "SELECT * FROM flat_orders"
+
+
+# File or folder names of the star tables in a CSV export, by table.
+STAR_EXPORT_NAMES = {"sku_dim": "DimSKU", "store_dim": "DimStore", "fact_sales": "FactSales",
+                     "stock_snapshots": "FactInventorySnapshot", "calendar": "DimDate", "channel": "DimChannel"}
+
+
+def read_star_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read all six star tables of a CSV export folder (``DimSKU``, ``DimStore``,
+    ``FactSales``, ``FactInventorySnapshot``, ``DimDate``, ``DimChannel``; each a
+    file or a folder of part files), bound by header name and typed."""
+    base = folder.rstrip("/")
+    return {table: read_star_table(spark, f"{base}/{name}", table) for table, name in STAR_EXPORT_NAMES.items()}

@@ -114,3 +114,18 @@ def test_region_month_sketch_merge_within_error(spark, sf001):
              .agg(F.count_distinct("order_id").alias("n")).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_return_model_on_held_out_orders(spark, sf001):
+    sales, sku = read_table(spark, sf001, "fact_sales"), read_table(spark, sf001, "sku_dim")
+    bucket = F.abs(F.xxhash64(F.coalesce("order_id", F.lit("")))) % 5
+    train, test = sales.where(bucket != 0), sales.where(bucket == 0)
+    scored = models.score_returns(models.fit_return_propensity(train, sku), test, sku)
+    ev = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y")
+    y = F.col("return_flag").cast("double").alias("y")
+    auc = ev.evaluate(scored.select(F.col("return_score").alias("s"), y))
+    rule = test.join(sku.select("sku", "category"), "sku", "left").select(
+        pricing.return_propensity("channel", "category").alias("s"), y)
+    assert auc >= ev.evaluate(rule) - 0.02
+    m = scored.agg(F.avg("return_score").alias("s"), F.avg("return_flag").alias("y")).first()
+    assert abs(m.s - m.y) <= 0.2 * m.y

@@ -101,3 +101,14 @@ def test_price_rules_on_hand_built_line(spark):
     assert (r.unit_price, r.discount_rate, r.return_propensity) == (135.0, 0.45, 0.08)
     r = got[2]
     assert (r.sales, r.discount_amt, r.discount_rate, r.return_propensity) == (95.0, 5.0, 0.05, 0.04)
+
+
+def test_whole_star_csv_folder_reads_back(spark, odd, tmp_path):
+    out = str(tmp_path / "export")
+    star = read_star(spark, odd)
+    publish.export_star_tables(star, out)
+    back = csv_io.read_star_csv(spark, out)
+    assert set(back) == set(csv_io.STAR_EXPORT_NAMES)
+    assert back["stock_snapshots"].exceptAll(star.stock_snapshots).count() == 0
+    assert back["sku_dim"].exceptAll(star.sku_dim).count() == 0
+    assert back["calendar"].count() == back["calendar"].select("date").distinct().count()
