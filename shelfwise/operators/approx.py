@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import month_start, normalize_name
 
-# log2 of the number of HLL buckets: 2^12 buckets give about 1.6% relative error.
-HLL_LG_K = 12
+# log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative standard
+# error (a 5% error is over six standard errors) in an 8 KiB sketch per group.
+HLL_LG_K = 14
 
 
 def approx_distinct(c, lg_k: int = HLL_LG_K):

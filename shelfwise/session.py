@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle partitions are sized at run time: start high enough for the largest
+    # stage and let adaptive execution coalesce to about 128 MiB per partition.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # MIN/MAX/COUNT without filters (the as-of dates) are answered from Parquet footers.
     "spark.sql.parquet.aggregatePushdown": "true",
     # Streaming state (dedup keys, per-pair alert state) lives in RocksDB on local disk

@@ -129,3 +129,42 @@ def test_return_model_on_held_out_orders(spark, sf001):
     assert auc >= ev.evaluate(rule) - 0.02
     m = scored.agg(F.avg("return_score").alias("s"), F.avg("return_flag").alias("y")).first()
     assert abs(m.s - m.y) <= 0.2 * m.y
+
+
+FACTS = ("fact_sales.parquet", "stock_snapshots.parquet")
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _raw_facts(node) -> set[str]:
+    """Facts whose rows reach ``node`` without passing an aggregate."""
+    name = node.nodeName()
+    if "Aggregate" in name:
+        return set()
+    if "Scan" in name:
+        text = node.toString()
+        return {f for f in FACTS if f in text}
+    out: set[str] = set()
+    for child in _children(node):
+        out |= _raw_facts(child)
+    return out
+
+
+def _joins(node):
+    if "Join" in node.nodeName():
+        yield node
+    for child in _children(node):
+        yield from _joins(child)
+
+
+@pytest.mark.parametrize("name", ["inventory_position", "dashboard_sell_through", "dashboard_wos",
+                                  "drill_across_region_channel", "sku_store_scorecard", "stock_reconciliation",
+                                  "governed_inventory_kpis"])
+def test_no_join_pairs_raw_rows_of_two_facts(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan()
+    for join in _joins(plan):
+        sides = [_raw_facts(child) for child in _children(join)]
+        assert not (sides[0] and sides[1]), f"{name}: {join.nodeName()} joins raw {sides}"
