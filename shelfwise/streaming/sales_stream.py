@@ -2,8 +2,8 @@
 
 Lines land as Parquet files in ingestion order. Every job keeps its progress in
 a checkpoint folder, so a restart neither loses nor repeats a file, and writes
-each micro-batch idempotently (keyed by batch id, or merged against what is
-already stored), so a batch replayed after a failure changes nothing.
+each micro-batch idempotently (merged by key against what is stored, or a
+complete bounded result rewritten whole), so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import MONEY, money_sum0, units_sum0, utc_date, utc_midnight_micros, week_start
 from shelfwise.sources.tables import SCHEMAS
+from shelfwise.streaming.sinks import overwrite_result, path_exists, upsert_partitions
 
 SALES_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields]
 
@@ -32,25 +33,6 @@ def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def write_batch_updates(df: DataFrame, target: str, batch_id: int) -> None:
-    """Store one micro-batch's updated rows under its batch id, replacing a replay's earlier copy."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
-
-
-def latest_updates(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The newest stored row per key of an updates table written by :func:`write_batch_updates`."""
-    rows = spark.read.parquet(target)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
-
-
 # ---------------------------------------------------------------- incremental load without repeats
 
 def merge_new_lines(batch: DataFrame, target: str) -> None:
@@ -61,7 +43,7 @@ def merge_new_lines(batch: DataFrame, target: str) -> None:
     nulls equal. Replaying a batch whose append already committed adds nothing."""
     spark = batch.sparkSession
     lines = batch.select(*SALES_COLUMNS).dropDuplicates()
-    if _path_exists(spark, target):
+    if path_exists(spark, target):
         dates = [r[0] for r in lines.select("order_date").distinct().collect()]
         stored = spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(F.col("order_date").isin(dates))
         lines = lines.subtract(stored.select(*SALES_COLUMNS))
@@ -73,31 +55,38 @@ def incremental_sales_load(spark: SparkSession, source: str, target: str, checkp
     """Load arriving sales lines into a date-partitioned table without repeated lines."""
     stream = read_sales_stream(spark, source, max_files_per_trigger)
     run_until_caught_up(stream, lambda df, _id: merge_new_lines(df, target), checkpoint)
-    if not _path_exists(spark, target):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], SCHEMAS["fact_sales"])
     return spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).select(*SALES_COLUMNS)
 
 
 # ---------------------------------------------------------------- running store-day sales
 
+STORE_DAY_SCHEMA = "store string, order_date date, lines long, sales decimal(38,2), units long"
+
+
 def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, dedup_delay: str = "1 day") -> DataFrame:
     """Running lines, sales and units per (store, order date) over distinct lines.
 
     Repeated lines are identical in every column, ingested_at included, so the
     dedup state is keyed on all columns and evicted by a watermark on ingested_at;
-    the aggregate state holds one row per store and day. Each batch's updated rows
-    go to an updates table; the newest row per key is the running total."""
+    the aggregate state holds one row per store and day. Each batch's updated
+    totals are upserted into ``out`` (partitioned by order date), which always
+    holds the current running totals; a late line updates its own day."""
     stream = read_sales_stream(spark, source, max_files_per_trigger)
     distinct = stream.withWatermark("ingested_at", dedup_delay).dropDuplicates(SALES_COLUMNS)
     agg = distinct.groupBy("store", "order_date").agg(
-        F.count(F.lit(1)).alias("lines"), money_sum0("sales").alias("sales"), units_sum0("units").alias("units"))
+        F.count(F.lit(1)).alias("lines"), money_sum0("sales").cast(MONEY).alias("sales"),
+        units_sum0("units").alias("units"))
+    staging = f"{checkpoint.rstrip('/')}/staging"
     q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: write_batch_updates(df, out, batch_id))
+         .foreachBatch(lambda df, _id: upsert_partitions(df, out, ["store", "order_date"], "order_date", staging))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return latest_updates(spark, out, ["store", "order_date"]).select(
-        "store", "order_date", "lines", F.col("sales").cast(MONEY).alias("sales"), "units")
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], STORE_DAY_SCHEMA)
+    return spark.read.schema(STORE_DAY_SCHEMA).parquet(out).select("store", "order_date", "lines", "sales", "units")
 
 
 # ---------------------------------------------------------------- weekly sales with a closing rule
@@ -114,12 +103,13 @@ def weekly_sales_stream(spark: SparkSession, source: str, out: str, checkpoint:
         money_sum0(F.when(~late, F.col("sales"))).alias("sales"),
         units_sum0(F.when(~late, F.col("units"))).alias("units"),
         F.count_if(late).cast("long").alias("late_lines"))
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: write_batch_updates(df, out, batch_id))
+    # One row per week: the complete result is small, so each batch rewrites it whole.
+    q = (agg.writeStream.outputMode("complete")
+         .foreachBatch(lambda df, _id: overwrite_result(df, out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return latest_updates(spark, out, ["week_start"]).select(
-        "week_start", F.col("sales").cast(MONEY).alias("sales"), "units", "late_lines")
+    return spark.read.parquet(out).select("week_start", F.col("sales").cast(MONEY).alias("sales"), "units",
+                                          "late_lines")
 
 
 # ---------------------------------------------------------------- arrival running totals
@@ -130,11 +120,12 @@ def arrival_running_totals(spark: SparkSession, source: str, out: str, checkpoin
     stream = read_sales_stream(spark, source, max_files_per_trigger)
     agg = stream.groupBy(utc_date("ingested_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("day_lines"), money_sum0("sales").alias("day_sales"))
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: write_batch_updates(df, out, batch_id))
+    # One row per load day: the complete result is small, so each batch rewrites it whole.
+    q = (agg.writeStream.outputMode("complete")
+         .foreachBatch(lambda df, _id: overwrite_result(df, out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    days = latest_updates(spark, out, ["load_date"])
+    days = spark.read.parquet(out)
     # One row per load day: the running total is a window over a small, calendar-bounded table.
     w = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(

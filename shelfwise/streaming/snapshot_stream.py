@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.sources.tables import SCHEMAS
-from shelfwise.streaming.sales_stream import _path_exists, run_until_caught_up, write_batch_updates
+from shelfwise.streaming.sales_stream import run_until_caught_up
+from shelfwise.streaming.sinks import append_batch, path_exists, upsert_partitions
 
 KEY = ["snapshot_date", "sku", "store"]
 SNAPSHOT_COLUMNS = [f.name for f in SCHEMAS["stock_snapshots"].fields]
@@ -29,22 +30,10 @@ def read_snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger
 def upsert_snapshots(batch: DataFrame, target: str, staging: str) -> None:
     """Upsert a batch into the date-partitioned target keyed by (snapshot_date, sku, store).
 
-    For each date the batch touches, the new partition is the batch's rows plus the
-    stored rows whose key the batch does not carry. The merged rows are first
-    written to a staging table (so the job never overwrites what it is reading),
-    then swapped in by dynamic partition overwrite; untouched dates stay as they are."""
-    spark = batch.sparkSession
+    Repeated rows of a key are copies, so one of them is kept; stored rows of the
+    touched dates whose key the batch lacks stay, untouched dates stay as they are."""
     rows = batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(KEY)
-    if _path_exists(spark, target):
-        dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
-        stored = (spark.read.schema(SCHEMAS["stock_snapshots"]).parquet(target)
-                  .where(F.col("snapshot_date").isin(dates)).select(*SNAPSHOT_COLUMNS))
-        kept = stored.join(rows.select(*KEY), KEY, "left_anti")
-        rows = rows.unionByName(kept)
-    (rows.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("snapshot_date").parquet(staging))
-    (spark.read.parquet(staging).select(*SNAPSHOT_COLUMNS).hint("rebalance", "snapshot_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(target))
+    upsert_partitions(rows, target, KEY, "snapshot_date", staging, SCHEMAS["stock_snapshots"])
 
 
 def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -53,7 +42,7 @@ def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: s
     stream = read_snapshot_stream(spark, source, max_files_per_trigger)
     staging = f"{checkpoint.rstrip('/')}/staging"
     run_until_caught_up(stream, lambda df, _id: upsert_snapshots(df, target, staging), checkpoint)
-    if not _path_exists(spark, target):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], SCHEMAS["stock_snapshots"])
     return spark.read.schema(SCHEMAS["stock_snapshots"]).parquet(target).select(*SNAPSHOT_COLUMNS)
 
@@ -100,10 +89,10 @@ def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
               .applyInPandasWithState(_alerts_for_pair, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
                                       GroupStateTimeout.NoTimeout))
     q = (alerts.writeStream.outputMode("append")
-         .foreachBatch(lambda df, batch_id: write_batch_updates(df, out, batch_id))
+         .foreachBatch(lambda df, batch_id: append_batch(df, out, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    if not _path_exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(out).select("sku", "store", "snapshot_date", "prev_on_hand")
 
