@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
+from shelfwise.functions.expr import month_start
 from shelfwise.operators import inventory, pricing, quality, revenue, sales
 from shelfwise.session import output_dir
 from shelfwise.sources import csv_io
@@ -152,10 +153,14 @@ def export_star_tables_job(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_inventory_ledger(openings: DataFrame, receipts: DataFrame, sales_lines: DataFrame, out: str,
                              end_date: dt.date | None = None) -> DataFrame:
-    """Write the daily stock table built by the ledger, partitioned by snapshot date,
-    and return the written table."""
+    """Write the daily stock table built by the ledger and return the written table.
+
+    The table is partitioned by snapshot month: one day holds one small row per
+    stocked pair, so a month makes well-sized files, and a read of one date still
+    prunes to one partition."""
     ledger = inventory.inventory_ledger(openings, receipts, sales_lines, end_date)
-    write_counted(ledger, out, partition_by=["snapshot_date"])
+    write_counted(ledger.withColumn("snapshot_month", month_start("snapshot_date")), out,
+                  partition_by=["snapshot_month"])
     return openings.sparkSession.read.parquet(out).select("snapshot_date", "sku", "store", "on_hand_units")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import MONEY, money_sum0, units_sum0, utc_date, utc_midnight_micros, week_start
+from shelfwise.functions.expr import MONEY, money_sum0, month_start, units_sum0, utc_date, utc_midnight_micros, week_start
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.sinks import overwrite_result, path_exists, upsert_partitions
 
@@ -62,7 +62,7 @@ def incremental_sales_load(spark: SparkSession, source: str, target: str, checkp
 
 # ---------------------------------------------------------------- running store-day sales
 
-STORE_DAY_SCHEMA = "store string, order_date date, lines long, sales decimal(38,2), units long"
+STORE_DAY_SCHEMA = "store string, order_date date, lines long, sales decimal(38,2), units long, order_month date"
 
 
 def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -72,20 +72,25 @@ def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
     Repeated lines are identical in every column, ingested_at included, so the
     dedup state is keyed on all columns and evicted by a watermark on ingested_at;
     the aggregate state holds one row per store and day. Each batch's updated
-    totals are upserted into ``out`` (partitioned by order date), which always
-    holds the current running totals; a late line updates its own day."""
+    totals are upserted into ``out``, partitioned by order month (one store-day
+    row is small, so a month is a well-sized partition); a late line updates its
+    own day, and a batch rewrites only the months it touches."""
     stream = read_sales_stream(spark, source, max_files_per_trigger)
     distinct = stream.withWatermark("ingested_at", dedup_delay).dropDuplicates(SALES_COLUMNS)
     agg = distinct.groupBy("store", "order_date").agg(
         F.count(F.lit(1)).alias("lines"), money_sum0("sales").cast(MONEY).alias("sales"),
         units_sum0("units").alias("units"))
     staging = f"{checkpoint.rstrip('/')}/staging"
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _id: upsert_partitions(df, out, ["store", "order_date"], "order_date", staging))
+
+    def upsert(df: DataFrame, _batch_id: int) -> None:
+        rows = df.withColumn("order_month", month_start("order_date"))
+        upsert_partitions(rows, out, ["store", "order_date"], "order_month", staging)
+
+    q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if not path_exists(spark, out):
-        return spark.createDataFrame([], STORE_DAY_SCHEMA)
+        return spark.createDataFrame([], STORE_DAY_SCHEMA).drop("order_month")
     return spark.read.schema(STORE_DAY_SCHEMA).parquet(out).select("store", "order_date", "lines", "sales", "units")
 
 

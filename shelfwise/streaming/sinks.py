@@ -32,11 +32,14 @@ def upsert_partitions(rows: DataFrame, target: str, keys: Sequence[str], partiti
     spark = rows.sparkSession
     cols = rows.columns
     schema = schema if schema is not None else rows.schema
-    merged = rows
-    if path_exists(spark, target):
-        values = [r[0] for r in rows.select(partition_col).distinct().collect()]
-        stored = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(values)).select(*cols)
-        merged = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
+    if not path_exists(spark, target):
+        # Nothing stored yet: nothing to merge with or read from, so write directly.
+        (rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(target))
+        return
+    values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    stored = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(values)).select(*cols)
+    merged = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
     (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(staging))
     (spark.read.schema(schema).parquet(staging).select(*cols).hint("rebalance", partition_col).write.mode("overwrite")
