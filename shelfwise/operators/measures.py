@@ -364,15 +364,18 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
         else:
             parts.append((lines.groupBy(*nondate_by).agg(F.sum("units").cast("long").alias("weekly_units")),
                           nondate_by))
-    if want & {"avg_weekly_units", "weeks_of_supply"}:
-        lo = start or dt.date(2024, 1, 1)
-        hi = end or dt.date(2024, 12, 31)
-        parts.append((avg_weekly_units(lines, [c for c in nondate_by if c != "channel"] + (
-            ["channel"] if "channel" in nondate_by else []), lo, hi), nondate_by))
-    if "stockout_days" in want and set(stock_by) <= {"store", "sku", "category", "brand", "region"}:
-        lo = start or dt.date(2024, 1, 1)
-        hi = end or dt.date(2024, 12, 31)
-        if stock_by:
+    if want & {"avg_weekly_units", "weeks_of_supply", "stockout_days"}:
+        # Without a date slicer the selection is the data's own span of days.
+        span = star.fact_sales.agg(F.min("order_date"), F.max("order_date")).first()
+        lo = start or span[0]
+        hi = end or span[1]
+    if want & {"avg_weekly_units", "weeks_of_supply"} and lo is not None:
+        parts.append((avg_weekly_units(lines, nondate_by, lo, hi), nondate_by))
+    if "stockout_days" in want and stock_by and set(stock_by) <= {"store", "sku", "category", "brand", "region"}:
+        if start is None or end is None:
+            snap_span = star.stock_snapshots.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+            lo, hi = start or snap_span[0], end or snap_span[1]
+        if lo is not None:
             parts.append((stockout_calendar_days(star, tuple(stock_by), lo, hi), stock_by))
     out, keys = parts[0]
     for df, k in parts[1:]:
