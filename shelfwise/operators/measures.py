@@ -263,6 +263,9 @@ def stockout_calendar_days(star: Star, by: Sequence[str] = ("store",), start: dt
     rows = _in_range(stock_rows(star, by), start, end)
     daily = rows.groupBy(*by, "date").agg(F.sum("on_hand_units").alias("total"))
     nonzero = daily.groupBy(*by).agg(F.count_if(F.col("total") != 0).alias("stocked_days"))
+    if not by:
+        days = F.lit(n_days) - F.coalesce(F.max("stocked_days"), F.lit(0))
+        return nonzero.agg(F.nullif(days, F.lit(0)).cast("long").alias("stockout_days"))
     if list(by) == ["store"]:
         groups = star.store_dim.select("store").distinct()
     else:
@@ -371,7 +374,7 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
         hi = end or span[1]
     if want & {"avg_weekly_units", "weeks_of_supply"} and lo is not None:
         parts.append((avg_weekly_units(lines, nondate_by, lo, hi), nondate_by))
-    if "stockout_days" in want and stock_by and set(stock_by) <= {"store", "sku", "category", "brand", "region"}:
+    if "stockout_days" in want and set(stock_by) <= {"store", "sku", "category", "brand", "region"}:
         if start is None or end is None:
             snap_span = star.stock_snapshots.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
             lo, hi = start or snap_span[0], end or snap_span[1]
