@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import MONEY, money_sum0, month_start, normalize_name, ratio_or_zero
+from shelfwise.functions.expr import money_sum0, month_start, normalize_name, ratio_or_zero
 from shelfwise.operators.sales import ranked_top
 
 
