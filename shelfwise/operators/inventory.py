@@ -500,3 +500,47 @@ SELECT g.store, s.region, g.pairs, g.book_units, g.counted_units, (g.book_units
        CASE WHEN g.book_units > 0 THEN (g.book_units - g.counted_units)::DOUBLE / g.book_units END AS shrink_rate
 FROM g LEFT JOIN store_dim s ON g.store = s.store
 """
+
+
+def weekly_stock_position(snapshots: DataFrame, sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """The report's stock position as a weekly series per category.
+
+    For each Monday week: stock on the week's closing date (its latest snapshot
+    date in the table), units sold in the week over all channels, sell-through
+    u / (u + h) and weeks of supply h / u (each 0.0 unless its denominator is
+    positive). Both facts are reduced to (sku, week) before they meet the SKU
+    dimension and each other; the closing dates are one small row per week.
+    SKUs missing from the dimension are left out."""
+    snap = snapshots.select("snapshot_date", "sku", "on_hand_units").withColumn("week_start", week_start("snapshot_date"))
+    closing = snap.groupBy("week_start").agg(F.max("snapshot_date").alias("snapshot_date"))
+    stock = (snap.join(closing, ["week_start", "snapshot_date"], "left_semi")
+             .groupBy("sku", "week_start", "snapshot_date").agg(F.sum("on_hand_units").alias("h")))
+    sold = (sales.groupBy("sku", week_start("order_date").alias("week_start"))
+            .agg(F.sum("units").alias("u")))
+    cats = sku_dim.where(F.col("category").isNotNull()).select("sku", "category")
+    stock = stock.join(cats, "sku", "inner").groupBy("category", "week_start").agg(
+        F.max("snapshot_date").alias("closing_date"), units_sum0("h").alias("on_hand_units"))
+    sold = sold.join(cats, "sku", "inner").groupBy("category", "week_start").agg(units_sum0("u").alias("units"))
+    out = stock.join(sold, ["category", "week_start"], "full")
+    h = F.coalesce("on_hand_units", F.lit(0)).cast("long")
+    u = F.coalesce("units", F.lit(0)).cast("long")
+    return out.select("category", "week_start", "closing_date", h.alias("on_hand_units"), u.alias("units"),
+                      ratio_or_zero(u, u + h).alias("sell_through"), ratio_or_zero(h, u).alias("weeks_of_supply"))
+
+
+WEEKLY_STOCK_POSITION_SQL = """
+WITH s AS (SELECT *, date_trunc('week', snapshot_date)::DATE AS week_start FROM stock_snapshots),
+c AS (SELECT week_start, max(snapshot_date) AS closing FROM s GROUP BY 1),
+h AS (SELECT d.category, s.week_start, max(s.snapshot_date) AS closing_date,
+             coalesce(sum(s.on_hand_units), 0)::BIGINT AS on_hand_units
+      FROM s JOIN c ON s.week_start = c.week_start AND s.snapshot_date = c.closing
+      JOIN sku_dim d ON s.sku = d.sku WHERE d.category IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT d.category, date_trunc('week', f.order_date)::DATE AS week_start, coalesce(sum(f.units), 0)::BIGINT AS units
+      FROM fact_sales f JOIN sku_dim d ON f.sku = d.sku WHERE d.category IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(h.category, u.category) AS category, coalesce(h.week_start, u.week_start) AS week_start,
+       h.closing_date, coalesce(h.on_hand_units, 0)::BIGINT AS on_hand_units, coalesce(u.units, 0)::BIGINT AS units,
+       CASE WHEN coalesce(u.units, 0) + coalesce(h.on_hand_units, 0) > 0
+            THEN coalesce(u.units, 0)::DOUBLE / (coalesce(u.units, 0) + coalesce(h.on_hand_units, 0)) ELSE 0.0 END AS sell_through,
+       CASE WHEN coalesce(u.units, 0) > 0 THEN coalesce(h.on_hand_units, 0)::DOUBLE / u.units ELSE 0.0 END AS weeks_of_supply
+FROM h FULL JOIN u ON h.category = u.category AND h.week_start = u.week_start
+"""

@@ -370,3 +370,8 @@ def weekly_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_orders_by_region_month(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_distinct_orders_by_region_month(_t(spark, base, "fact_sales"), _t(spark, base, "store_dim"))
+
+
+def weekly_stock_position(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.weekly_stock_position(_t(spark, base, "stock_snapshots"), _t(spark, base, "fact_sales"),
+                                           _t(spark, base, "sku_dim"))

@@ -162,7 +162,7 @@ def _joins(node):
 
 @pytest.mark.parametrize("name", ["inventory_position", "dashboard_sell_through", "dashboard_wos",
                                   "drill_across_region_channel", "sku_store_scorecard", "stock_reconciliation",
-                                  "governed_inventory_kpis"])
+                                  "governed_inventory_kpis", "weekly_stock_position"])
 def test_no_join_pairs_raw_rows_of_two_facts(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan()
     for join in _joins(plan):
