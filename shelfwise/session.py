@@ -19,6 +19,12 @@ RECOMMENDED_CONF = {
     # stage and let adaptive execution coalesce to about 128 MiB per partition.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Dimension tables (the SKU and store dimensions, projected to key and
+    # attributes) are broadcast when their estimated size is under 64 MiB, so the
+    # sales fact is not shuffled to meet them; larger ones sort-merge, and adaptive
+    # execution splits a hot key's partition. Estimates come from Parquet file sizes
+    # (compressed), hence the margin below the memory a broadcast may take.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # MIN/MAX/COUNT without filters (the as-of dates) are answered from Parquet footers.
     "spark.sql.parquet.aggregatePushdown": "true",
     # Streaming state (dedup keys, per-pair alert state) lives in RocksDB on local disk
@@ -29,7 +35,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "shelfwise", **conf: str) -> SparkSession:
-    builder = SparkSession.builder.appName(app_name)
+    """A session with :data:`RECOMMENDED_CONF` (and any overrides in ``conf``).
+
+    On a cluster also consider ``spark.sql.adaptive.coalescePartitions.parallelismFirst=false``
+    so that adaptive execution sizes shuffle partitions by the advisory size
+    rather than by the default parallelism."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
