@@ -32,18 +32,24 @@ SIGN_CHECKS = (
 VALIDATION_SCHEMA = "table_name string, check_name string, violations long"
 
 
-def validate_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Every validation error as (table_name, check_name, violations); no rows means valid.
-
-    Missing columns are found from the schemas; the sign checks run as one
-    aggregate per fact table. All errors are collected before anyone fails."""
-    missing = []
+def missing_columns(tables: dict[str, DataFrame]) -> dict[str, list[str]]:
+    """Required columns each table lacks (case-sensitive), from the schemas alone."""
+    out = {}
     for name, required in REQUIRED_COLUMNS.items():
         df = tables.get(name)
         have = set(df.columns) if df is not None else set()
         lacking = [c for c in required if c not in have]
         if lacking:
-            missing.append((name, "missing_columns", len(lacking)))
+            out[name] = lacking
+    return out
+
+
+def validate_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every validation error as (table_name, check_name, violations); no rows means valid.
+
+    Missing columns are found from the schemas; the sign checks run as one
+    aggregate per fact table. All errors are collected before anyone fails."""
+    missing = [(name, "missing_columns", len(cols)) for name, cols in missing_columns(tables).items()]
     parts = [spark.createDataFrame(missing, VALIDATION_SCHEMA)]
     by_table: dict[str, list[tuple[str, str]]] = {}
     for table, column, check in SIGN_CHECKS:

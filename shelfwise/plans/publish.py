@@ -58,13 +58,16 @@ REPORT_TABLES = ("kpi_summary", "weekly_sales_trend", "top_movers", "as_of_dates
                  "top_stores")
 
 
+def star_tables(star: Star) -> dict[str, DataFrame]:
+    """The star's four tables with the calendar and channel tables derived from its sales."""
+    return {"sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
+            "stock_snapshots": star.stock_snapshots, "calendar": calendar.calendar_dim(star.fact_sales),
+            "channel": calendar.channel_dim(star.fact_sales)}
+
+
 def validate_star(star: Star) -> DataFrame:
     """Validation errors of the star with its derived calendar and channel tables."""
-    spark = star.fact_sales.sparkSession
-    return quality.validate_tables(spark, {
-        "sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
-        "stock_snapshots": star.stock_snapshots, "calendar": calendar.calendar_dim(star.fact_sales),
-        "channel": calendar.channel_dim(star.fact_sales)})
+    return quality.validate_tables(star.fact_sales.sparkSession, star_tables(star))
 
 
 def build_star_report(star: Star, out: str) -> DataFrame:
@@ -74,7 +77,11 @@ def build_star_report(star: Star, out: str) -> DataFrame:
     any error fails the job before anything is written."""
     errors = validate_star(star).collect()
     if errors:
-        detail = "; ".join(f"{r.table_name}.{r.check_name}={r.violations}" for r in errors)
+        lacking = quality.missing_columns(star_tables(star))
+        detail = "; ".join(
+            f"{r.table_name}.{r.check_name}={r.violations}"
+            + (f" ({', '.join(lacking[r.table_name])})" if r.check_name == "missing_columns" else "")
+            for r in errors)
         raise ValidationFailed(f"star schema failed validation: {detail}")
     position = inventory.inventory_position(star.stock_snapshots, star.fact_sales, star.sku_dim,
                                             star.store_dim).cache()

@@ -68,7 +68,7 @@ def test_build_star_report_refuses_invalid_input(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
     with pytest.raises(publish.ValidationFailed) as err:
         publish.build_star_report(bad, out)
-    assert "store_dim.missing_columns" in str(err.value) and "fact_sales.negative_units" in str(err.value)
+    assert "store_dim.missing_columns=1 (region)" in str(err.value) and "fact_sales.negative_units" in str(err.value)
     assert not os.path.exists(out)
 
 
