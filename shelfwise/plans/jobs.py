@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
 from shelfwise.operators import approx, inventory, measures, models, pricing, quality, revenue, sales
+from shelfwise.plans import publish
 from shelfwise.sources.tables import read_star, read_table
 
 
@@ -310,11 +311,7 @@ def discount_profit_bands(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def validate_star(spark: SparkSession, base: str) -> DataFrame:
-    star = read_star(spark, base)
-    return quality.validate_tables(spark, {
-        "sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
-        "stock_snapshots": star.stock_snapshots, "calendar": calendar.calendar_dim(star.fact_sales),
-        "channel": calendar.channel_dim(star.fact_sales)})
+    return publish.validate_star(read_star(spark, base))
 
 
 def referential_integrity_check(spark: SparkSession, base: str) -> DataFrame:
