@@ -77,7 +77,7 @@ def _in_range(df: DataFrame, start: dt.date | None, end: dt.date | None) -> Data
 
 
 def sales_measure_columns() -> list[Column]:
-    """M1-M9 aggregates; sums over no non-null value stay blank."""
+    """Dashboard sales aggregates; sums over no non-null value stay blank."""
     return [
         F.sum("sales").cast(MONEY).alias("sales"),
         F.sum("units").cast("long").alias("units"),
@@ -109,14 +109,14 @@ def weekly_units(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def avg_weekly_units(lines: DataFrame, by: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
-    """Mean over touched weeks with sales of the group's whole-week units (M13)."""
+    """Mean over touched weeks with sales of the group's whole-week units."""
     first_monday = start - dt.timedelta(days=start.weekday())
     wk = weekly_units(lines.where(F.col("week_start").between(F.lit(first_monday), F.lit(end))), by)
     return wk.groupBy(*by).agg(F.avg("weekly_units").alias("avg_weekly_units"))
 
 
 def stock_on_hand(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Stock summed over every selected snapshot (M10)."""
+    """Stock summed over every selected snapshot."""
     return rows.groupBy(*by).agg(F.sum("on_hand_units").cast("long").alias("on_hand_units"))
 
 
@@ -254,7 +254,7 @@ FROM c LEFT JOIN h ON c.category IS NOT DISTINCT FROM h.category
 
 def stockout_calendar_days(star: Star, by: Sequence[str] = ("store",), start: dt.date = dt.date(2024, 1, 1),
                            end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """Calendar days in [start, end] on which a group's stock is zero, blank or missing (M15).
+    """Calendar days in [start, end] on which a group's stock is zero, blank or missing.
 
     Counted as the number of days in the range minus the days with a non-zero total,
     so no calendar-by-group grid is materialized. Groups are the dimension's rows;

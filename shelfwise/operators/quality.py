@@ -1,4 +1,4 @@
-"""Data-quality checks: schema contract, sign checks, orphans, repeats, lateness and nulls.
+"""Data-quality checks: required columns, sign checks, orphans, repeats, lateness and nulls.
 
 Each check is one aggregate pass per table; only the small summary rows (one per
 check or per column) are ever produced, never the offending fact rows.

@@ -133,6 +133,7 @@ def test_calendar_examples(spark):
 
 
 def test_line_profit_and_revenue_kpis(spark):
+    # made-up orders; the customer name appears in two spellings
     orders = spark.createDataFrame(
         [("CA-1", D(2024, 1, 1), "Consumer", "West", "Technology", "Phones", "Standard", "Ann",
           Decimal("100.00"), 1, Decimal("0.2000"), Decimal("5.00")),
