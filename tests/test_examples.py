@@ -147,3 +147,17 @@ def test_line_profit_and_revenue_kpis(spark):
     assert (k.total_revenue, k.total_orders, k.avg_order_value) == (Decimal("250.05"), 2, 125.03)
     top = revenue.top_customers(orders).collect()
     assert [(r.customer, r.revenue, r.orders) for r in top] == [("ann", Decimal("250.05"), 2)]
+
+
+def test_sales_driver_effects_add_up_to_the_change(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shelfwise.sources.tables import read_table
+    out = sales.sales_drivers(read_table(spark, sf001, "fact_sales"), read_table(spark, sf001, "sku_dim"))
+    rows = out.where(F.col("sales_change").isNotNull()).collect()
+    assert rows
+    for r in rows:
+        total = r.units_effect + r.price_mix_effect + r.discount_effect
+        assert total == pytest.approx(r.sales_change, rel=1e-9, abs=1e-6)
+    first_weeks = out.where(F.col("sales_change").isNull())
+    assert first_weeks.where(F.col("units_effect").isNotNull()).count() == 0
