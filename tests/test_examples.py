@@ -6,10 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import calendar_dim
 from shelfwise.operators import inventory, measures, revenue, sales
-from shelfwise.sources.tables import SCHEMAS, Star
+from shelfwise.sources.tables import SCHEMAS, Star, read_table
 
 D = dt.date
 
@@ -150,9 +151,6 @@ def test_line_profit_and_revenue_kpis(spark):
 
 
 def test_sales_driver_effects_add_up_to_the_change(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from shelfwise.sources.tables import read_table
     out = sales.sales_drivers(read_table(spark, sf001, "fact_sales"), read_table(spark, sf001, "sku_dim"))
     rows = out.where(F.col("sales_change").isNotNull()).collect()
     assert rows
