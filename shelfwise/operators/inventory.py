@@ -313,14 +313,17 @@ def run_ledger(movements: DataFrame) -> DataFrame:
     With s[t] = opening + running sum of (received - sold), the recurrence has the
     closed form h[t] = s[t] - min(0, running min of s), so the loop becomes two
     running aggregates over one window per pair. Also keeps the running totals of
-    received and sold units."""
+    received and sold units, and of the shortfall: units sold beyond the stock the
+    book could supply (-min(0, running min of s)), which the floor at zero absorbs."""
     w = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = movements.withColumn("s", F.col("opening_units") + F.sum(F.col("received") - F.col("sold")).over(w))
+    floor = F.least(F.lit(0), F.min("s").over(w))
     return s.select(
         *PAIR, "day", "opening_units",
-        (F.col("s") - F.least(F.lit(0), F.min("s").over(w))).cast("long").alias("on_hand_units"),
+        (F.col("s") - floor).cast("long").alias("on_hand_units"),
         F.sum("received").over(w).cast("long").alias("received_to_date"),
-        F.sum("sold").over(w).cast("long").alias("sold_to_date"))
+        F.sum("sold").over(w).cast("long").alias("sold_to_date"),
+        (-floor).cast("long").alias("shortfall_to_date"))
 
 
 def inventory_ledger(openings: DataFrame, receipts: DataFrame, sales: DataFrame,
@@ -544,3 +547,39 @@ SELECT coalesce(h.category, u.category) AS category, coalesce(h.week_start, u.we
        CASE WHEN coalesce(u.units, 0) > 0 THEN coalesce(h.on_hand_units, 0)::DOUBLE / u.units ELSE 0.0 END AS weeks_of_supply
 FROM h FULL JOIN u ON h.category = u.category AND h.week_start = u.week_start
 """
+
+
+def ledger_shortfall_by_store_week(openings: DataFrame, receipts: DataFrame, sales: DataFrame,
+                                   end_date: dt.date | None = None) -> DataFrame:
+    """Per store and Monday week: pair-days on which recorded sales exceeded the book
+    stock available that day (opening or previous day's stock plus receipts), and
+    the units by which they did.
+
+    A shortfall means sales without stock on the book: unrecorded receipts, wrong
+    counts or sales booked to the wrong SKU. The day's shortfall is the step of the
+    ledger's running shortfall, taken with ``lag`` over the same per-pair window,
+    so no extra shuffle is needed; the result is then summed per store and week."""
+    end = end_date if end_date is not None else latest_value(sales, "order_date")
+    if end is None:
+        return openings.sparkSession.createDataFrame(
+            [], "store string, week_start date, short_pair_days long, short_units long")
+    led = run_ledger(ledger_movements(openings, receipts, sales, end))
+    w = Window.partitionBy(*PAIR).orderBy("day")
+    step = F.col("shortfall_to_date") - F.coalesce(F.lag("shortfall_to_date").over(w), F.lit(0))
+    daily = led.select("store", week_start("day").alias("week_start"), step.alias("short"))
+    return daily.groupBy("store", "week_start").agg(
+        F.count_if(F.col("short") > 0).cast("long").alias("short_pair_days"),
+        units_sum0("short").alias("short_units")).where(F.col("short_pair_days") > 0)
+
+
+LEDGER_SHORTFALL_BY_STORE_WEEK_SQL = f"""
+WITH l AS ({_ledger_sql("SELECT max(order_date) FROM fact_sales")}),
+d AS (SELECT sku, store, snapshot_date,
+             on_hand_units - (opening_units + rec_td - sold_td) AS short_td FROM l),
+x AS (SELECT store, date_trunc('week', snapshot_date)::DATE AS week_start,
+             short_td - coalesce(lag(short_td) OVER (PARTITION BY sku, store ORDER BY snapshot_date), 0) AS short
+      FROM d)
+SELECT store, week_start, count(*) FILTER (WHERE short > 0)::BIGINT AS short_pair_days,
+       coalesce(sum(short), 0)::BIGINT AS short_units
+FROM x GROUP BY 1, 2 HAVING count(*) FILTER (WHERE short > 0) > 0
+"""

@@ -372,3 +372,8 @@ def approx_distinct_orders_by_region_month(spark: SparkSession, base: str) -> Da
 def weekly_stock_position(spark: SparkSession, base: str) -> DataFrame:
     return inventory.weekly_stock_position(_t(spark, base, "stock_snapshots"), _t(spark, base, "fact_sales"),
                                            _t(spark, base, "sku_dim"))
+
+
+def ledger_shortfall_by_store_week(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.ledger_shortfall_by_store_week(_t(spark, base, "stock_openings"), _t(spark, base, "stock_receipts"),
+                                                    _t(spark, base, "fact_sales"))

@@ -25,15 +25,20 @@ def brute_force(openings, receipts, sales, end):
     for row in sales:
         day, sku, store, units = row[0], row[2], row[3], row[5]
         sold[(sku, store, day)] += units or 0
-    out = {}
+    out, short = {}, defaultdict(lambda: [0, 0])
     for sku, store, start, opening in openings:
         h = opening
         day = start
         while day <= end:
-            h = max(h + rec[(sku, store, day)] - sold[(sku, store, day)], 0)
+            available = h + rec[(sku, store, day)] - sold[(sku, store, day)]
+            if available < 0:
+                week = day - dt.timedelta(days=day.weekday())
+                short[(store, week)][0] += 1
+                short[(store, week)][1] += -available
+            h = max(available, 0)
             out[(day, sku, store)] = h
             day += dt.timedelta(days=1)
-    return out
+    return out, {k: tuple(v) for k, v in short.items()}
 
 
 def test_ledger_matches_recurrence(spark):
@@ -62,10 +67,13 @@ def test_ledger_matches_recurrence(spark):
     f = spark.createDataFrame(sales, SCHEMAS["fact_sales"])
     got = {(x.snapshot_date, x.sku, x.store): x.on_hand_units
            for x in inventory.inventory_ledger(o, r, f, end).collect()}
-    want = brute_force(openings, receipts, sales, end)
+    want, want_short = brute_force(openings, receipts, sales, end)
     assert got == want
     assert min(got.values()) >= 0
     assert any(v == 0 for v in got.values())
+    short = {(x.store, x.week_start): (x.short_pair_days, x.short_units)
+             for x in inventory.ledger_shortfall_by_store_week(o, r, f, end).collect()}
+    assert short == want_short and short
 
 
 def test_reconciliation_uses_ledger_on_latest_snapshot(spark):

@@ -43,6 +43,8 @@ CASES = {
     "top_stores": (jobs.top_stores, inventory.TOP_STORES_SQL),
     "stockout_risk_pairs": (jobs.stockout_risk_pairs, inventory.STOCKOUT_RISK_PAIRS_SQL),
     "weekly_stock_position": (jobs.weekly_stock_position, inventory.WEEKLY_STOCK_POSITION_SQL),
+    "ledger_shortfall_by_store_week": (jobs.ledger_shortfall_by_store_week,
+                                       inventory.LEDGER_SHORTFALL_BY_STORE_WEEK_SQL),
     "dense_stock_grid": (jobs.dense_stock_grid, inventory.DENSE_STOCK_GRID_SQL),
     "sku_store_scorecard": (jobs.sku_store_scorecard, inventory.SKU_STORE_SCORECARD_SQL),
     "receipts_by_store_week": (jobs.receipts_by_store_week, inventory.RECEIPTS_BY_STORE_WEEK_SQL),
