@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import month_start, normalize_name
+from shelfwise.operators.dims import attach
 
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative standard
 # error (a 5% error is over six standard errors) in an 8 KiB sketch per group.
@@ -92,6 +93,6 @@ def approx_distinct_orders_by_region_month(sales: DataFrame, store_dim: DataFram
     one small union per group instead of another pass over the order ids. Stores
     missing from the dimension (or without a region) form the null region."""
     sketches = order_store_month_sketches(sales)
-    regions = sketches.join(store_dim.select("store", "region"), "store", "left")
+    regions = attach(sketches, store_dim, "store", ["region"])
     return regions.groupBy("region", "month").agg(
         F.round(F.hll_sketch_estimate(F.hll_union_agg("orders_sketch"))).cast("double").alias("approx_orders"))

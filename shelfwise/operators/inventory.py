@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import MONEY, money_sum0, ratio_or_zero, units_sum0, week_start
+from shelfwise.operators.dims import attach, bounded_dimension
 from shelfwise.operators.sales import daily_units_sold, latest_value, ranked_top, units_in_window
 
 PAIR = ["sku", "store"]
@@ -114,7 +115,7 @@ def stockout_days_by_category(snapshots: DataFrame, sku_dim: DataFrame) -> DataF
     Snapshots are first reduced to one row per (sku, day); only then do they meet
     the SKU dimension, so the join carries days x SKUs rather than raw rows."""
     per_sku_day = snapshots.groupBy("sku", "snapshot_date").agg(F.sum("on_hand_units").alias("u"))
-    cat = per_sku_day.join(sku_dim.where(F.col("category").isNotNull()).select("sku", "category"), "sku", "inner")
+    cat = attach(per_sku_day, sku_dim.where(F.col("category").isNotNull()), "sku", ["category"], "inner")
     per_day = cat.groupBy("category", "snapshot_date").agg(units_sum0("u").alias("total"))
     return per_day.groupBy("category").agg(F.count_if(F.col("total") == 0).cast("long").alias("stockout_days"))
 
@@ -140,8 +141,8 @@ def inventory_position(snapshots: DataFrame, sales: DataFrame, sku_dim: DataFram
     sold = units_in_window(sales, latest_value(sales, "order_date"), window_days)
     u = F.coalesce(F.col(f"units_{window_days}d"), F.lit(0)).cast("long")
     pos = stock.join(sold, PAIR, "left").select(*PAIR, "on_hand_units", u.alias("units_28d"))
-    pos = pos.join(sku_dim.select("sku", "category", "brand"), "sku", "left")
-    pos = pos.join(store_dim.select("store", "region"), "store", "left")
+    pos = attach(pos, sku_dim, "sku", ["category", "brand"])
+    pos = attach(pos, store_dim, "store", ["region"])
     rate = F.col("units_28d") / F.lit(window_days / 7.0)
     return pos.select(
         *PAIR, "on_hand_units", "units_28d", "category", "brand", "region",
@@ -365,7 +366,7 @@ def shrink_by_store(reconciliation: DataFrame, store_dim: DataFrame) -> DataFram
     agg = r.groupBy("store").agg(
         F.count(F.lit(1)).alias("pairs"), units_sum0("book_units").alias("book_units"),
         units_sum0("counted_units").alias("counted_units"))
-    agg = agg.join(store_dim.select("store", "region"), "store", "left")
+    agg = attach(agg, store_dim, "store", ["region"])
     shrink = F.col("book_units") - F.col("counted_units")
     return agg.select(
         "store", "region", "pairs", "book_units", "counted_units", shrink.alias("shrink_units"),
@@ -429,8 +430,8 @@ FROM r GROUP BY 1, 2
 def enriched_snapshots(snapshots: DataFrame, sku_dim: DataFrame, store_dim: DataFrame) -> DataFrame:
     """Every snapshot row with week start, SKU and store attributes (null where unknown)."""
     out = snapshots.select("snapshot_date", "sku", "store", "on_hand_units")
-    out = out.join(sku_dim.select("sku", "category", "brand"), "sku", "left")
-    out = out.join(store_dim.select("store", "region"), "store", "left")
+    out = attach(out, sku_dim, "sku", ["category", "brand"])
+    out = attach(out, store_dim, "store", ["region"])
     return out.select("snapshot_date", "sku", "store", "on_hand_units",
                       week_start("snapshot_date").alias("week_start"), "category", "brand", "region")
 
@@ -520,7 +521,7 @@ def weekly_stock_position(snapshots: DataFrame, sales: DataFrame, sku_dim: DataF
              .groupBy("sku", "week_start", "snapshot_date").agg(F.sum("on_hand_units").alias("h")))
     sold = (sales.groupBy("sku", week_start("order_date").alias("week_start"))
             .agg(F.sum("units").alias("u")))
-    cats = sku_dim.where(F.col("category").isNotNull()).select("sku", "category")
+    cats = bounded_dimension(sku_dim.where(F.col("category").isNotNull()).select("sku", "category"))
     stock = stock.join(cats, "sku", "inner").groupBy("category", "week_start").agg(
         F.max("snapshot_date").alias("closing_date"), units_sum0("h").alias("on_hand_units"))
     sold = sold.join(cats, "sku", "inner").groupBy("category", "week_start").agg(units_sum0("u").alias("units"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import MONEY, blank_add, blank_divide, month_start, orders_with_blank, week_start
+from shelfwise.operators.dims import attach
 from shelfwise.sources.tables import Star
 
 SKU_ATTRS = ("category", "brand")
@@ -41,9 +42,9 @@ def _with_attributes(fact: DataFrame, star: Star, attrs: Sequence[str] | None) -
     sku_cols = [c for c in SKU_ATTRS if c in want]
     store_cols = [c for c in STORE_ATTRS if c in want]
     if sku_cols:
-        fact = fact.join(star.sku_dim.select("sku", *sku_cols), "sku", "left")
+        fact = attach(fact, star.sku_dim, "sku", sku_cols)
     if store_cols:
-        fact = fact.join(star.store_dim.select("store", *store_cols), "store", "left")
+        fact = attach(fact, star.store_dim, "store", store_cols)
     return fact
 
 

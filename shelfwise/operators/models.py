@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import week_start
+from shelfwise.operators.dims import attach
 
 UNKNOWN = "(unknown)"
 
@@ -38,7 +39,7 @@ def return_features(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
 
     All inputs are categorical or binned (price on a geometric grid, discount in
     five-point steps), so lines with the same inputs form one cell of the design."""
-    lines = sales.join(sku_dim.select("sku", "category", "brand"), "sku", "left")
+    lines = attach(sales, sku_dim, "sku", ["category", "brand"])
     price = F.col("unit_price").cast("double")
     price_bin = F.when(price > 0, F.floor(F.log(price) / F.lit(math.log(PRICE_BIN_RATIO))).cast("string"))
     discount_bin = F.round(F.col("discount_rate").cast("double") / F.lit(DISCOUNT_BIN)).cast("int").cast("string")

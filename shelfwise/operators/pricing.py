@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import clamp, col
+from shelfwise.operators.dims import attach, bounded_dimension
 
 # Pricing policy: list-price override band, channel discount rates, the cap on
 # total discount and the band of the margin adjustment factor.
@@ -43,7 +44,7 @@ def return_propensity(channel: str | Column, category: str | Column) -> Column:
 
 def missing_skus(lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
     """Lines whose SKU is absent from the SKU dimension (an anti join)."""
-    return lines.join(sku_dim.select("sku"), "sku", "left_anti")
+    return lines.join(bounded_dimension(sku_dim.select("sku")), "sku", "left_anti")
 
 
 def price_lines(lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def price_lines(lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
 
     Callers must reject lines with unknown SKUs first (see :func:`missing_skus`);
     here an unknown SKU raises inside the task as a second guard."""
-    dim = sku_dim.select(F.col("sku").alias("dim_sku"), "base_price", "base_margin_rate", "category")
+    dim = bounded_dimension(sku_dim.select(F.col("sku").alias("dim_sku"), "base_price", "base_margin_rate", "category"))
     j = lines.join(dim, lines["sku"] == dim["dim_sku"], "left")
     line_id = F.when(F.col("dim_sku").isNull(), F.raise_error(F.concat(F.lit("unknown SKU "), F.col("sku")))
                      ).otherwise(F.col("line_id"))
@@ -124,8 +125,8 @@ WHERE price_out OR margin_out OR promo_out OR channel_out
 
 def return_rate_vs_propensity(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
     """Actual return rate beside the mean rule propensity per (channel, category)."""
-    lines = sales.where(F.col("channel").isNotNull()).select("sku", "channel", "return_flag").join(
-        sku_dim.select("sku", "category"), "sku", "inner")
+    lines = attach(sales.where(F.col("channel").isNotNull()).select("sku", "channel", "return_flag"),
+                   sku_dim, "sku", ["category"], "inner")
     agg = lines.groupBy("channel", "category").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("return_flag") == 1).cast("long").alias("returns"),
         F.avg(return_propensity("channel", "category")).alias("expected_rate"))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dims import attach
 from shelfwise.functions.expr import (
     MONEY,
     RATE,
@@ -63,10 +64,9 @@ def kpi_ratios(*keys: str) -> list[Column]:
 
 def with_sku_attributes(sales: DataFrame, sku_dim: DataFrame, how: str = "left",
                         cols: Sequence[str] = ("category", "brand")) -> DataFrame:
-    """Attach SKU attributes by exact key. Spark broadcasts the dimension only when
-    its measured size is under the broadcast threshold; otherwise it sort-merges,
-    and adaptive execution splits the hot SKU's partition."""
-    return sales.join(sku_dim.select("sku", *cols), "sku", how)
+    """Attach SKU attributes by exact key; the projected dimension is broadcast only
+    behind an exact size check (see :mod:`shelfwise.operators.dims`)."""
+    return attach(sales, sku_dim, "sku", cols, how)
 
 
 def ranked_top(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
@@ -153,7 +153,7 @@ SELECT dimension, value, {KPI_RATIOS_SQL} FROM g
 
 def monthly_kpis_by_region(sales: DataFrame, store_dim: DataFrame) -> DataFrame:
     """Headline KPIs per store region and calendar month; lines without a region are left out."""
-    lines = sales.join(store_dim.where(F.col("region").isNotNull()).select("store", "region"), "store", "inner")
+    lines = attach(sales, store_dim.where(F.col("region").isNotNull()), "store", ["region"], "inner")
     return (lines.groupBy("region", month_start("order_date").alias("month"))
             .agg(*kpi_aggregates()).select(*kpi_ratios("region", "month")))
 
@@ -485,7 +485,7 @@ def enriched_sales_lines(sales: DataFrame, sku_dim: DataFrame, store_dim: DataFr
     """Every sales line with calendar, SKU and store attributes (null where a key is unknown)."""
     lines = sales.select("order_date", "order_id", "sku", "store", "channel", "units", "sales")
     lines = with_sku_attributes(lines, sku_dim)
-    lines = lines.join(store_dim.select("store", "region"), "store", "left")
+    lines = attach(lines, store_dim, "store", ["region"])
     return lines.select(
         "order_date", "order_id", "sku", "store", "channel", "units", "sales",
         week_start("order_date").alias("week_start"), F.month("order_date").alias("month"),
