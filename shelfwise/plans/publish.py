@@ -45,7 +45,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -165,9 +165,10 @@ def publish_inventory_ledger(openings: DataFrame, receipts: DataFrame, sales_lin
     stocked pair, so a month makes well-sized files, and a read of one date still
     prunes to one partition."""
     ledger = inventory.inventory_ledger(openings, receipts, sales_lines, end_date)
-    write_counted(ledger.withColumn("snapshot_month", month_start("snapshot_date")), out,
-                  partition_by=["snapshot_month"])
-    return openings.sparkSession.read.parquet(out).select("snapshot_date", "sku", "store", "on_hand_units")
+    table = ledger.withColumn("snapshot_month", month_start("snapshot_date"))
+    write_counted(table, out, partition_by=["snapshot_month"])
+    return (openings.sparkSession.read.schema(table.schema).parquet(out)
+            .select("snapshot_date", "sku", "store", "on_hand_units"))
 
 
 def inventory_ledger_job(spark: SparkSession, base: str) -> DataFrame:
@@ -191,10 +192,9 @@ def publish_priced_lines(lines: DataFrame, sku_dim: DataFrame, out: str) -> Data
     if unknown:
         raise UnknownSkuError("till lines with SKUs missing from the SKU dimension: "
                               + ", ".join(str(r.sku) for r in unknown))
-    write_counted(pricing.price_lines(lines, sku_dim), out, partition_by=["order_date"])
-    cols = ["line_id", "order_date", "order_id", "sku", "store", "channel", "units", "sales", "discount_amt",
-            "gross_margin_amt", "unit_price", "discount_rate", "return_propensity"]
-    return lines.sparkSession.read.parquet(out).select(*cols)
+    priced = pricing.price_lines(lines, sku_dim)
+    write_counted(priced, out, partition_by=["order_date"])
+    return lines.sparkSession.read.schema(priced.schema).parquet(out).select(*priced.columns)
 
 
 def price_order_lines_job(spark: SparkSession, base: str) -> DataFrame:
@@ -204,8 +204,9 @@ def price_order_lines_job(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_pos_exceptions(lines: DataFrame, out: str) -> DataFrame:
     """Write till lines with out-of-range pricing inputs to an exceptions table."""
-    write_counted(pricing.pos_line_exceptions(lines), out)
-    return lines.sparkSession.read.parquet(out)
+    flagged = pricing.pos_line_exceptions(lines)
+    write_counted(flagged, out)
+    return lines.sparkSession.read.schema(flagged.schema).parquet(out)
 
 
 def pos_line_exceptions_job(spark: SparkSession, base: str) -> DataFrame:
