@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -83,6 +85,9 @@ def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
     State per pair is the last non-null count and its date, held by
     ``applyInPandasWithState``; rows are grouped by pair, so one pair's rows are
     handled together and in date order within a batch."""
+    # The per-pair function runs in Python workers; ship its code with the task so
+    # executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stream = read_snapshot_stream(spark, source, max_files_per_trigger)
     alerts = (stream.where(F.col("on_hand_units").isNotNull())
               .groupBy("sku", "store")
