@@ -82,9 +82,9 @@ def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
         units_sum0("units").alias("units"))
     staging = f"{checkpoint.rstrip('/')}/staging"
 
-    def upsert(df: DataFrame, _batch_id: int) -> None:
+    def upsert(df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("order_month", month_start("order_date"))
-        upsert_partitions(rows, out, ["store", "order_date"], "order_month", staging)
+        upsert_partitions(rows, out, ["store", "order_date"], "order_month", staging, batch_id=batch_id)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

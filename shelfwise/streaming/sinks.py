@@ -20,28 +20,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _marker(staging: str, batch_id: int) -> str:
+    return f"{staging.rstrip('/')}/_staged_batch_{batch_id}"
+
+
 def upsert_partitions(rows: DataFrame, target: str, keys: Sequence[str], partition_col: str, staging: str,
-                      schema: T.StructType | None = None) -> None:
+                      schema: T.StructType | None = None, batch_id: int | None = None) -> None:
     """Upsert ``rows`` (one row per key) into ``target``, partitioned by ``partition_col``.
 
     For each partition value the batch touches, the new partition is the batch's
     rows plus the stored rows whose key the batch does not carry; untouched
     partitions stay as they are. The merged rows are written to ``staging`` first
     (a job never overwrites what it is reading), then swapped in by dynamic
-    partition overwrite. The list of touched partition values is small (days)."""
+    partition overwrite. The list of touched partition values is small (days).
+
+    With a ``batch_id``, a marker records that the batch's merged rows are fully
+    staged. A replay of that batch (after a stop during the swap, when the target
+    may be incomplete) skips the merge and swaps the staged rows in again."""
     spark = rows.sparkSession
     cols = rows.columns
     schema = schema if schema is not None else rows.schema
-    if not path_exists(spark, target):
-        # Nothing stored yet: nothing to merge with or read from, so write directly.
-        (rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(target))
-        return
-    values = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    stored = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(values)).select(*cols)
-    merged = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
-    (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(partition_col).parquet(staging))
+    staged = batch_id is not None and path_exists(spark, _marker(staging, batch_id))
+    if not staged:
+        if not path_exists(spark, target):
+            # Nothing stored yet: nothing to merge with or read from, so write directly.
+            (rows.hint("rebalance", partition_col).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
+            return
+        values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        stored = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(values)).select(*cols)
+        merged = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
+        (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(partition_col).parquet(staging))
+        if batch_id is not None:
+            path, fs = _fs_path(spark, _marker(staging, batch_id))
+            fs.create(path, True).close()
     (spark.read.schema(schema).parquet(staging).select(*cols).hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 

@@ -29,13 +29,13 @@ def read_snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 # ---------------------------------------------------------------- keyed upsert
 
-def upsert_snapshots(batch: DataFrame, target: str, staging: str) -> None:
+def upsert_snapshots(batch: DataFrame, target: str, staging: str, batch_id: int | None = None) -> None:
     """Upsert a batch into the date-partitioned target keyed by (snapshot_date, sku, store).
 
     Repeated rows of a key are copies, so one of them is kept; stored rows of the
     touched dates whose key the batch lacks stay, untouched dates stay as they are."""
     rows = batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(KEY)
-    upsert_partitions(rows, target, KEY, "snapshot_date", staging, SCHEMAS["stock_snapshots"])
+    upsert_partitions(rows, target, KEY, "snapshot_date", staging, SCHEMAS["stock_snapshots"], batch_id)
 
 
 def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -43,7 +43,7 @@ def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: s
     """Apply arriving snapshot rows to the keyed target; reloaded days replace, not add."""
     stream = read_snapshot_stream(spark, source, max_files_per_trigger)
     staging = f"{checkpoint.rstrip('/')}/staging"
-    run_until_caught_up(stream, lambda df, _id: upsert_snapshots(df, target, staging), checkpoint)
+    run_until_caught_up(stream, lambda df, batch_id: upsert_snapshots(df, target, staging, batch_id), checkpoint)
     if not path_exists(spark, target):
         return spark.createDataFrame([], SCHEMAS["stock_snapshots"])
     return spark.read.schema(SCHEMAS["stock_snapshots"]).parquet(target).select(*SNAPSHOT_COLUMNS)

@@ -86,3 +86,22 @@ def test_stockout_alerts_carry_state_across_batches(spark, tmp_path):
     out = snapshot_stream.stockout_alerts(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), 1)
     got = sorted((r.sku, r.snapshot_date, r.prev_on_hand) for r in out.collect())
     assert got == [("S1", D(2024, 1, 2), 3), ("S1", D(2024, 1, 6), 2), ("S2", D(2024, 1, 1), None)]
+
+
+def test_replayed_upsert_restores_a_partition_damaged_during_the_swap(spark, tmp_path):
+    from shelfwise.streaming.sinks import upsert_partitions
+    schema = SCHEMAS["stock_snapshots"]
+    target, staging = str(tmp_path / "target"), str(tmp_path / "staging")
+    day = D(2024, 1, 1)
+    def rows(data):
+        return spark.createDataFrame(data, schema)
+    upsert_partitions(rows([(day, "K1", "T1", 1), (day, "K2", "T1", 2)]), target, ["snapshot_date", "sku", "store"],
+                      "snapshot_date", staging, schema, batch_id=0)
+    batch = rows([(day, "K1", "T1", 10)])
+    upsert_partitions(batch, target, ["snapshot_date", "sku", "store"], "snapshot_date", staging, schema, batch_id=1)
+    # a stop inside the partition swap leaves the day with only part of its rows
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date").parquet(target))
+    upsert_partitions(batch, target, ["snapshot_date", "sku", "store"], "snapshot_date", staging, schema, batch_id=1)
+    got = {r.sku: r.on_hand_units for r in spark.read.schema(schema).parquet(target).collect()}
+    assert got == {"K1": 10, "K2": 2}
