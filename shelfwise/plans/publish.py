@@ -134,8 +134,11 @@ def flat_revenue_report_job(spark: SparkSession, base: str) -> DataFrame:
 EXPORT_NAMES = csv_io.STAR_EXPORT_NAMES
 
 
-def export_star_tables(star: Star, out: str) -> DataFrame:
-    """Write the six star tables as headered CSV folders and return their row counts."""
+def export_star_tables(star: Star, out: str, fmt: str = "csv") -> DataFrame:
+    """Write the six star tables under ``out`` and return their row counts.
+
+    ``fmt`` is ``"csv"`` (headered text with the source's column names, as the
+    CSV readers expect) or ``"parquet"`` (typed columns under their own names)."""
     tables = {
         "sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
         "stock_snapshots": star.stock_snapshots, "calendar": calendar.calendar_dim(star.fact_sales),
@@ -143,11 +146,12 @@ def export_star_tables(star: Star, out: str) -> DataFrame:
     }
     counts = []
     for name, df in tables.items():
-        headers = dict(csv_io.STAR_HEADERS[name])
-        if name == "fact_sales":
-            headers["IngestedAt"] = "ingested_at"
-        exported = csv_io.with_headers(df, headers)
-        counts.append((EXPORT_NAMES[name], write_counted(exported, f"{out}/{EXPORT_NAMES[name]}", fmt="csv")))
+        if fmt == "csv":
+            headers = dict(csv_io.STAR_HEADERS[name])
+            if name == "fact_sales":
+                headers["IngestedAt"] = "ingested_at"
+            df = csv_io.with_headers(df, headers)
+        counts.append((EXPORT_NAMES[name], write_counted(df, f"{out}/{EXPORT_NAMES[name]}", fmt=fmt)))
     return _counts(star.fact_sales.sparkSession, counts)
 
 

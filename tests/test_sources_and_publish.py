@@ -112,3 +112,12 @@ def test_whole_star_csv_folder_reads_back(spark, odd, tmp_path):
     assert back["stock_snapshots"].exceptAll(star.stock_snapshots).count() == 0
     assert back["sku_dim"].exceptAll(star.sku_dim).count() == 0
     assert back["calendar"].count() == back["calendar"].select("date").distinct().count()
+
+
+def test_export_star_tables_as_parquet(spark, odd, tmp_path):
+    out = str(tmp_path / "export_parquet")
+    star = read_star(spark, odd)
+    counts = {r.table_name: r.row_count for r in publish.export_star_tables(star, out, fmt="parquet").collect()}
+    back = spark.read.parquet(f"{out}/FactInventorySnapshot")
+    assert counts["FactInventorySnapshot"] == star.stock_snapshots.count() == back.count()
+    assert back.exceptAll(star.stock_snapshots).count() == 0
