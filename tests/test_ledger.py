@@ -7,6 +7,9 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from shelfwise.operators import inventory
 from shelfwise.sources.tables import SCHEMAS
 
@@ -88,3 +91,22 @@ def test_reconciliation_uses_ledger_on_latest_snapshot(spark):
     row = inventory.stock_reconciliation(o, r, f, s).first()
     # day 1: max(10 - 12, 0) = 0; day 2: 0 + 5 = 5; the sale on day 9 is after the snapshot date.
     assert (row.received_units, row.sold_units, row.book_units, row.counted_units, row.variance) == (5, 12, 5, 4, -1)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(opening=st.integers(-5, 20),
+       moves=st.lists(st.tuples(st.integers(0, 15), st.integers(0, 15)), min_size=1, max_size=15))
+def test_closed_form_equals_recurrence(spark, opening, moves):
+    start = D(2024, 3, 1)
+    days = [start + dt.timedelta(days=i) for i in range(len(moves))]
+    o = spark.createDataFrame([("S", "T", start, opening)], SCHEMAS["stock_openings"])
+    r = spark.createDataFrame([(i, d, "S", "T", q, dt.datetime(2024, 3, 1)) for i, (d, (q, _)) in enumerate(zip(days, moves))
+                               if q], SCHEMAS["stock_receipts"])
+    f = spark.createDataFrame([(d, "O", "S", "T", "Store", u, Decimal("1"), Decimal("0"), Decimal("0"), 0, None, None,
+                                dt.datetime(2024, 3, 1)) for d, (_, u) in zip(days, moves) if u], SCHEMAS["fact_sales"])
+    got = [x.on_hand_units for x in inventory.inventory_ledger(o, r, f, days[-1]).orderBy("snapshot_date").collect()]
+    h, want = opening, []
+    for q, u in moves:
+        h = max(h + q - u, 0)
+        want.append(h)
+    assert got == want
