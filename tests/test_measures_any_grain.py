@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shelfwise.operators import measures
+from pyspark.sql import functions as F
+
+from shelfwise.operators import measures, sales
 from shelfwise.sources.tables import read_star
 from tests.oracle import compare
 
@@ -56,3 +58,31 @@ def test_channel_filter_does_not_filter_stock(spark, odd):
     a = {r.category: r.on_hand_units for r in all_ch.collect()}
     b = {r.category: r.on_hand_units for r in online.collect() if r.on_hand_units is not None}
     assert a == b
+
+
+def test_kpis_at_grains_agree_with_single_grain_queries(spark, odd):
+    star = read_star(spark, odd)
+    lines = measures.sales_lines(star, ["category"])
+    multi = sales.kpis_at_grains(lines, [["category"], ["channel"], []])
+    cols = ["sales", "orders", "units", "gross_margin", "gm_pct", "markdown", "markdown_rate", "aov"]
+    by_dim = sales.kpis_by_dimension(star.fact_sales, star.sku_dim)
+    for dim in ("category", "channel"):
+        got = multi.where((F.col("grain") == dim) & F.col(dim).isNotNull()).select(F.col(dim).alias("value"), *cols)
+        want = by_dim.where(F.col("dimension") == dim).select("value", *cols)
+        assert compare(got.collect(), want.collect()) is None
+    total = multi.where(F.col("grain") == "total").select(*cols)
+    assert compare(total.collect(), sales.kpi_summary(star.fact_sales).select(*cols).collect()) is None
+
+
+def test_month_grain_stock_and_sales(spark, odd):
+    star = read_star(spark, odd)
+    got = measures.dashboard_measures(star, ["units", "on_hand_units"], by=["region", "month"])
+    units = {(r.region, r.month): r.units for r in got.where(F.col("units").isNotNull()).collect()}
+    want = (star.fact_sales.join(star.store_dim.select("store", "region"), "store", "left")
+            .groupBy("region", F.trunc("order_date", "month").alias("month")).agg(F.sum("units").alias("u")))
+    assert units == {(r.region, r.month): r.u for r in want.where(F.col("u").isNotNull()).collect()}
+    stock = {(r.region, r.month): r.on_hand_units for r in got.where(F.col("on_hand_units").isNotNull()).collect()}
+    want_stock = (star.stock_snapshots.join(star.store_dim.select("store", "region"), "store", "left")
+                  .groupBy("region", F.trunc("snapshot_date", "month").alias("month"))
+                  .agg(F.sum("on_hand_units").alias("h")))
+    assert stock == {(r.region, r.month): r.h for r in want_stock.where(F.col("h").isNotNull()).collect()}
