@@ -131,14 +131,19 @@ GROUP BY 1
 # ---------------------------------------------------------------- inventory position (report definitions)
 
 def inventory_position(snapshots: DataFrame, sales: DataFrame, sku_dim: DataFrame,
-                       store_dim: DataFrame, window_days: int = 28) -> DataFrame:
+                       store_dim: DataFrame, window_days: int = 28, as_of: dt.date | None = None,
+                       last_order: dt.date | None = None) -> DataFrame:
     """Per latest-snapshot pair: stock, 28-day units, attributes, run rate, sell-through, WOS.
 
     Both facts are reduced to one row per pair before the join; pairs that sold but
     have no snapshot row on the latest date are dropped (left join from stock).
+    ``as_of`` (snapshot date) and ``last_order`` (end of the sales window) default
+    to the latest date of each fact; a scheduled run that knows them passes them
+    as literals and skips the two lookups.
     """
-    stock = on_hand_by_pair(snapshots)
-    sold = units_in_window(sales, latest_value(sales, "order_date"), window_days)
+    stock = on_hand_by_pair(snapshots, as_of)
+    last = last_order if last_order is not None else latest_value(sales, "order_date")
+    sold = units_in_window(sales, last, window_days)
     u = F.coalesce(F.col(f"units_{window_days}d"), F.lit(0)).cast("long")
     pos = stock.join(sold, PAIR, "left").select(*PAIR, "on_hand_units", u.alias("units_28d"))
     pos = attach(pos, sku_dim, "sku", ["category", "brand"])

@@ -159,3 +159,15 @@ def test_sales_driver_effects_add_up_to_the_change(spark, sf001):
         assert total == pytest.approx(r.sales_change, rel=1e-9, abs=1e-6)
     first_weeks = out.where(F.col("sales_change").isNull())
     assert first_weeks.where(F.col("units_effect").isNotNull()).count() == 0
+
+
+def test_position_with_literal_as_of_dates(spark, sf001):
+    snaps, fact = read_table(spark, sf001, "stock_snapshots"), read_table(spark, sf001, "fact_sales")
+    skus, stores = read_table(spark, sf001, "sku_dim"), read_table(spark, sf001, "store_dim")
+    as_of = snaps.agg(F.max("snapshot_date")).first()[0]
+    last = fact.agg(F.max("order_date")).first()[0]
+    a = inventory.inventory_position(snaps, fact, skus, stores)
+    b = inventory.inventory_position(snaps, fact, skus, stores, as_of=as_of, last_order=last)
+    assert sorted(a.collect()) == sorted(b.collect())
+    earlier = inventory.inventory_position(snaps, fact, skus, stores, as_of=as_of - dt.timedelta(days=7))
+    assert earlier.count() > 0
