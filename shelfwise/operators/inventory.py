@@ -36,6 +36,7 @@ SELECT (SELECT max(snapshot_date) FROM stock_snapshots) AS latest_snapshot_date,
 
 
 def at_date(snapshots: DataFrame, day: dt.date | None) -> DataFrame:
+    """Snapshot rows of one date, given as a literal so the filter reaches the scan (none for ``None``)."""
     if day is None:
         return snapshots.where(F.lit(False))
     return snapshots.where(F.col("snapshot_date") == F.lit(day))
@@ -89,6 +90,7 @@ FROM (SELECT snapshot_date, coalesce(sum(on_hand_units), 0) AS t FROM stock_snap
 
 
 def stockout_days_by_store(snapshots: DataFrame) -> DataFrame:
+    """Per store as written in the snapshots, its snapshot dates with zero total stock."""
     return stockout_days_by(snapshots, ["store"])
 
 
@@ -99,6 +101,7 @@ FROM (SELECT store, snapshot_date, coalesce(sum(on_hand_units), 0) AS t FROM sto
 
 
 def stockout_days_by_pair(snapshots: DataFrame) -> DataFrame:
+    """Per (sku, store), its snapshot dates with zero total stock."""
     return stockout_days_by(snapshots, PAIR)
 
 
@@ -198,6 +201,7 @@ FROM g
 
 
 def _report_view(position: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of stock and 28-day units and plain means of the pairs' ratios per group."""
     return position.groupBy(*keys).agg(
         units_sum0("on_hand_units").alias("on_hand_units"), units_sum0("units_28d").alias("units_28d"),
         F.round(F.avg("sell_through"), 4).alias("sell_through"),
