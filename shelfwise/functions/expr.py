@@ -14,6 +14,7 @@ RATE = "decimal(5,4)"
 
 
 def col(c: str | Column) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -48,6 +49,7 @@ def money_sum0(c: str | Column) -> Column:
 
 
 def units_sum0(c: str | Column) -> Column:
+    """Integer sum, 0 over no values, as a long."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast("long")
 
 
@@ -63,6 +65,7 @@ def blank_divide(num: str | Column, den: str | Column) -> Column:
 
 
 def round_to(c: str | Column, places: int) -> Column:
+    """Round half up at a decimal place."""
     return F.round(col(c), places)
 
 

@@ -21,6 +21,7 @@ HLL_LG_K = 14
 
 
 def approx_distinct(c, lg_k: int = HLL_LG_K):
+    """Estimated distinct non-null values of ``c`` from an HLL sketch, rounded to a whole count."""
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))).cast("double")
 
 

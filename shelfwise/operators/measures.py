@@ -30,6 +30,7 @@ STOCK_MEASURES = ("on_hand_units", "sell_through", "weekly_units", "avg_weekly_u
 
 
 def _date_attrs(d: str) -> list[Column]:
+    """Calendar attributes of a fact date: the day, its Monday week and its month."""
     return [F.col(d).alias("date"), week_start(d).alias("week_start"), month_start(d).alias("month")]
 
 
@@ -62,6 +63,7 @@ def stock_rows(star: Star, attrs: Sequence[str] | None = None) -> DataFrame:
 
 
 def _apply(df: DataFrame, filters: dict | None, skip: Sequence[str] = ()) -> DataFrame:
+    """Apply slicer filters (column -> allowed values) that the frame can take."""
     for c, values in (filters or {}).items():
         if c in skip or c not in df.columns:
             continue
@@ -70,6 +72,7 @@ def _apply(df: DataFrame, filters: dict | None, skip: Sequence[str] = ()) -> Dat
 
 
 def _in_range(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """The date slicer: rows whose ``date`` lies in [start, end] (either end open)."""
     if start is not None:
         df = df.where(F.col("date") >= F.lit(start))
     if end is not None:
@@ -89,6 +92,7 @@ def sales_measure_columns() -> list[Column]:
 
 
 def sales_measure_ratios() -> list[Column]:
+    """AOV, GM %, gross sales and markdown rate from the aggregates, blank on blank or zero."""
     gross = blank_add("sales", "markdown").cast(MONEY)
     return [
         blank_divide("sales", "orders").alias("aov"),
@@ -122,6 +126,7 @@ def stock_on_hand(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where null matches null (blank groups meet), keeping one copy of each key."""
     if not keys:
         return left.join(right, F.lit(True), how)
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],

@@ -27,6 +27,7 @@ UNKNOWN = "(unknown)"
 # ---------------------------------------------------------------- return propensity
 
 def _text(c: str):
+    """A text input with null as its own value."""
     return F.coalesce(F.col(c), F.lit(UNKNOWN))
 
 
@@ -59,6 +60,7 @@ FEATURES = ["f_channel", "f_category", "f_channel_category", "f_brand", "f_month
 
 
 def return_propensity_pipeline(reg_param: float = 1e-4) -> Pipeline:
+    """One-hot encoded cell inputs and a weighted logistic regression."""
     idx = StringIndexer(inputCols=FEATURES, outputCols=[f"{c}_i" for c in FEATURES], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in FEATURES], outputCols=[f"{c}_v" for c in FEATURES],
                         handleInvalid="keep")

@@ -92,6 +92,7 @@ def referential_integrity_check(sales: DataFrame, snapshots: DataFrame, receipts
 
 
 def _ri_sql(table: str, column: str, dim: str) -> str:
+    """Reference SQL of one referential check."""
     return f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
        count(*) FILTER (WHERE f.{column} IS NOT NULL AND d.{column} IS NULL)::BIGINT AS orphan_rows,
        count(DISTINCT f.{column}) FILTER (WHERE f.{column} IS NOT NULL AND d.{column} IS NULL)::BIGINT AS orphan_keys,

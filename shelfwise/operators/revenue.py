@@ -67,6 +67,7 @@ def revenue_by(orders: DataFrame, key: str) -> DataFrame:
 
 
 def _revenue_by_sql(key: str) -> str:
+    """Reference SQL of :func:`revenue_by` for one key."""
     return f"""
 SELECT {key}, revenue, row_number() OVER (ORDER BY revenue DESC, {key})::INTEGER AS rank FROM (
     SELECT {key}, coalesce(sum(sales), 0)::DECIMAL(38,2) AS revenue FROM flat_orders
@@ -75,14 +76,17 @@ SELECT {key}, revenue, row_number() OVER (ORDER BY revenue DESC, {key})::INTEGER
 
 
 def revenue_by_segment(orders: DataFrame) -> DataFrame:
+    """Revenue per customer segment, ranked."""
     return revenue_by(orders, "segment")
 
 
 def revenue_by_category(orders: DataFrame) -> DataFrame:
+    """Revenue per product category, ranked."""
     return revenue_by(orders, "category")
 
 
 def revenue_by_region(orders: DataFrame) -> DataFrame:
+    """Revenue per region, ranked."""
     return revenue_by(orders, "region")
 
 

@@ -38,6 +38,7 @@ def latest_value(df: DataFrame, column: str):
 
 
 def kpi_aggregates() -> list[Column]:
+    """The additive KPI aggregates and the exact distinct order count, in one aggregate."""
     return [
         money_sum0("sales").alias("sales"),
         F.count_distinct("order_id").alias("orders"),
@@ -136,6 +137,7 @@ def kpis_by_dimension(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
 
 
 def kpi_aggregates_columns() -> list[str]:
+    """Names of the columns :func:`kpi_aggregates` produces."""
     return ["sales", "orders", "units", "gross_margin", "markdown"]
 
 
@@ -234,6 +236,7 @@ WHERE d.category IN ('Apparel', 'Footwear') GROUP BY 1, 2
 
 
 def category_weekly_sales(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Net sales per (category, Monday week); unknown SKUs are left out."""
     lines = with_sku_attributes(sales.select("sku", "order_date", "sales"), sku_dim, "inner", ("category",))
     return lines.groupBy("category", week_start("order_date").alias("week_start")).agg(
         money_sum0("sales").alias("sales"))

@@ -72,6 +72,7 @@ class MissingColumnsError(ValueError):
 
 
 def _schema(table: str) -> T.StructType:
+    """Declared schema of a star table, including the derived calendar and channel tables."""
     if table == "calendar":
         return CALENDAR_SCHEMA
     if table == "channel":

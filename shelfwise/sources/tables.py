@@ -94,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` (a file or a folder of part files) in a folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -113,6 +114,7 @@ class Star:
 
 
 def read_star(spark: SparkSession, base_dir: str) -> Star:
+    """The four star tables of a folder."""
     return Star(
         sku_dim=read_table(spark, base_dir, "sku_dim"),
         store_dim=read_table(spark, base_dir, "store_dim"),

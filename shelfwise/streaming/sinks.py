@@ -15,18 +15,21 @@ from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def _fs_path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _marker(staging: str, batch_id: int) -> str:
+    """Marker file saying that a batch is fully staged."""
     return f"{staging.rstrip('/')}/_staged_batch_{batch_id}"
 
 
