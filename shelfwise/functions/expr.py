@@ -38,11 +38,6 @@ def utc_midnight_micros(d: str | Column) -> Column:
     return F.unix_date(col(d)).cast("long") * F.lit(86_400_000_000)
 
 
-def sum0(c: str | Column) -> Column:
-    """Sum that skips nulls and gives 0 over no non-null values."""
-    return F.coalesce(F.sum(col(c)), F.lit(0))
-
-
 def money_sum0(c: str | Column) -> Column:
     """Decimal money sum, 0.00 over no values, widened to decimal(38,2)."""
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast(MONEY)
@@ -64,18 +59,6 @@ def blank_divide(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
 
-def round_to(c: str | Column, places: int) -> Column:
-    """Round half up at a decimal place."""
-    return F.round(col(c), places)
-
-
-def round_half_away(c: str | Column, places: int) -> Column:
-    """Round a double half away from zero at a decimal place, as a double."""
-    x = col(c).cast("double")
-    scale = F.lit(10.0**places)
-    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
-
-
 def clamp(c: str | Column, lo: float, hi: float) -> Column:
     """Clamp to [lo, hi]; null stays null (greatest/least alone would skip it)."""
     x = col(c)
