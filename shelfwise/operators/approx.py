@@ -38,7 +38,8 @@ def order_store_month_sketches(sales: DataFrame) -> DataFrame:
     return lines.groupBy("store", "month").agg(F.hll_sketch_agg("order_id", HLL_LG_K).alias("orders_sketch"))
 
 
-APPROX_DISTINCT_ORDERS_BY_STORE_MONTH_SQL = """
+# Exact counts that the estimates approximate (for checking their error).
+EXACT_ORDERS_BY_STORE_MONTH_SQL = """
 SELECT store, date_trunc('month', order_date)::DATE AS month, count(DISTINCT order_id)::DOUBLE AS approx_orders
 FROM fact_sales GROUP BY 1, 2
 """
@@ -50,7 +51,7 @@ def approx_distinct_customers_by_segment(orders: DataFrame) -> DataFrame:
     return named.groupBy("segment").agg(approx_distinct(F.col("c")).alias("approx_customers"))
 
 
-APPROX_DISTINCT_CUSTOMERS_BY_SEGMENT_SQL = """
+EXACT_CUSTOMERS_BY_SEGMENT_SQL = """
 SELECT segment, count(DISTINCT nullif(lower(trim(regexp_replace(customer_name, '\\s+', ' ', 'g'))), ''))::DOUBLE
        AS approx_customers
 FROM flat_orders WHERE segment IS NOT NULL GROUP BY 1

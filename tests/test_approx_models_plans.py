@@ -12,6 +12,7 @@ from shelfwise.functions.expr import normalize_name
 from shelfwise.operators import approx, models, pricing
 from shelfwise.plans import jobs
 from shelfwise.sources.tables import read_table
+from tests.oracle import duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -29,6 +30,22 @@ def test_approx_distinct_orders_within_error(spark, request, folder):
             assert abs(got[k] - n) <= 0.05 * n
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_estimates_against_exact_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    con = duck(base)
+    exact = {(r[0], r[1].isoformat()): r[2] for r in con.execute(approx.EXACT_ORDERS_BY_STORE_MONTH_SQL).fetchall()}
+    got = {(r.store, r.month.isoformat()): r.approx_orders
+           for r in approx.approx_distinct_orders_by_store_month(read_table(spark, base, "fact_sales")).collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[k] == n if n <= 100 else abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+    exact = dict(con.execute(approx.EXACT_CUSTOMERS_BY_SEGMENT_SQL).fetchall())
+    got = {r.segment: r.approx_customers
+           for r in approx.approx_distinct_customers_by_segment(read_table(spark, base, "flat_orders")).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
 def test_approx_customers_and_quantiles_within_error(spark, sf001):
     orders = read_table(spark, sf001, "flat_orders")
     got = {r.segment: r.approx_customers for r in approx.approx_distinct_customers_by_segment(orders).collect()}

@@ -121,3 +121,13 @@ def test_export_star_tables_as_parquet(spark, odd, tmp_path):
     back = spark.read.parquet(f"{out}/FactInventorySnapshot")
     assert counts["FactInventorySnapshot"] == star.stock_snapshots.count() == back.count()
     assert back.exceptAll(star.stock_snapshots).count() == 0
+
+
+def test_flat_revenue_report_writes_its_five_tables_and_replaces_them(spark, odd, tmp_path):
+    out = str(tmp_path / "flat")
+    orders = read_table(spark, odd, "flat_orders")
+    first = sorted(publish.flat_revenue_report(orders, out).collect())
+    sizes = {name: spark.read.parquet(f"{out}/{name}").count() for name in publish.FLAT_REPORT_TABLES}
+    assert sizes["revenue_kpis"] == 1 and all(n > 0 for n in sizes.values())
+    assert sorted(publish.flat_revenue_report(orders, out).collect()) == first
+    assert {name: spark.read.parquet(f"{out}/{name}").count() for name in publish.FLAT_REPORT_TABLES} == sizes
