@@ -79,7 +79,7 @@ def _alerts_for_pair(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 
 
 def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, dedup_delay: str = "7 days") -> DataFrame:
     """Alert rows (sku, store, snapshot_date, prev_on_hand) when a pair's stock reaches zero.
 
     State per pair is the last non-null count and its date, held by
@@ -89,8 +89,13 @@ def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
     # executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stream = read_snapshot_stream(spark, source, max_files_per_trigger)
-    alerts = (stream.where(F.col("on_hand_units").isNotNull())
-              .groupBy("sku", "store")
+    # Repeated rows are removed before grouping (state bounded by the watermark), so
+    # a pair hands the Python function at most one row per day of the batch.
+    rows = (stream.where(F.col("on_hand_units").isNotNull())
+            .withColumn("snapshot_ts", F.col("snapshot_date").cast("timestamp"))
+            .withWatermark("snapshot_ts", dedup_delay)
+            .dropDuplicatesWithinWatermark(["sku", "store", "snapshot_date"]))
+    alerts = (rows.groupBy("sku", "store")
               .applyInPandasWithState(_alerts_for_pair, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
                                       GroupStateTimeout.NoTimeout))
     q = (alerts.writeStream.outputMode("append")
