@@ -185,3 +185,14 @@ def test_no_join_pairs_raw_rows_of_two_facts(spark, sf001, name):
     for join in _joins(plan):
         sides = [_raw_facts(child) for child in _children(join)]
         assert not (sides[0] and sides[1]), f"{name}: {join.nodeName()} joins raw {sides}"
+
+
+def test_dimension_broadcast_is_decided_by_measured_size(spark):
+    from shelfwise.operators import dims
+    dim = spark.createDataFrame([("a", "xx", 1), ("b", None, 2)], "k string, v string, n long")
+    # rows x overhead + text bytes (1 + 1 + 2) + two longs
+    assert dims.measured_bytes(dim) == 2 * dims.ROW_OVERHEAD_BYTES + 4 + 16
+    fact = spark.range(10).selectExpr("IF(id % 2 = 0, 'a', 'b') AS k", "id")
+    small = dims.attach(fact, dim, "k", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small
+    assert dims.bounded_dimension(dim, max_bytes=10) is dim
