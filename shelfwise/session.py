@@ -25,8 +25,6 @@ RECOMMENDED_CONF = {
     # execution splits a hot key's partition. Estimates come from Parquet file sizes
     # (compressed), hence the margin below the memory a broadcast may take.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # MIN/MAX/COUNT without filters (the as-of dates) are answered from Parquet footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
     # Streaming state (dedup keys, per-pair alert state) lives in RocksDB on local disk
     # of each executor and is checkpointed with the query, not held on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
