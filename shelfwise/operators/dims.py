@@ -46,13 +46,15 @@ def measured_bytes(dim: DataFrame) -> int:
     return int(row["rows"]) * ROW_OVERHEAD_BYTES + sum(int(v or 0) for v in list(row)[1:])
 
 
-def bounded_dimension(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``dim`` marked for broadcast when its measured size is at most ``max_bytes``."""
-    return F.broadcast(dim) if measured_bytes(dim) <= max_bytes else dim
+def bounded_dimension(dim: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``dim`` marked for broadcast when its measured size is at most ``max_bytes``
+    (default :data:`MAX_BROADCAST_BYTES`)."""
+    bound = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    return F.broadcast(dim) if measured_bytes(dim) <= bound else dim
 
 
 def attach(fact: DataFrame, dim: DataFrame, key: str, cols: Sequence[str], how: str = "left",
-           max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+           max_bytes: int | None = None) -> DataFrame:
     """Join the ``cols`` of ``dim`` to ``fact`` by ``key`` (exact match), broadcasting the
     projected dimension only when its measured size is within the bound."""
     return fact.join(bounded_dimension(dim.select(key, *cols), max_bytes), key, how)
