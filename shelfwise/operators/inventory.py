@@ -288,10 +288,10 @@ def dense_stock_grid(openings: DataFrame, sales: DataFrame) -> DataFrame:
 DENSE_STOCK_GRID_SQL = """
 WITH b AS (SELECT (SELECT min(opening_date) FROM stock_openings) AS lo, (SELECT max(order_date) FROM fact_sales) AS hi),
 p AS (SELECT DISTINCT sku, store FROM stock_openings),
-d AS (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS day FROM b),
+g AS (SELECT p.sku, p.store, unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS day FROM p, b),
 s AS (SELECT order_date, sku, store, sum(units) AS u FROM fact_sales GROUP BY 1, 2, 3)
-SELECT d.day, p.sku, p.store, coalesce(s.u, 0)::BIGINT AS units_sold
-FROM p CROSS JOIN d LEFT JOIN s ON s.order_date = d.day AND s.sku = p.sku AND s.store = p.store
+SELECT g.day, g.sku, g.store, coalesce(s.u, 0)::BIGINT AS units_sold
+FROM g LEFT JOIN s ON s.order_date = g.day AND s.sku = g.sku AND s.store = g.store
 """
 
 
@@ -465,10 +465,10 @@ def snapshot_gap_report(snapshots: DataFrame) -> DataFrame:
 
 SNAPSHOT_GAP_REPORT_SQL = """
 WITH b AS (SELECT min(snapshot_date) AS lo, max(snapshot_date) AS hi FROM stock_snapshots),
-d AS (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS day FROM b),
-s AS (SELECT DISTINCT store FROM stock_snapshots)
-SELECT s.store, d.day FROM s CROSS JOIN d
-WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots x WHERE x.store = s.store AND x.snapshot_date = d.day)
+s AS (SELECT DISTINCT store FROM stock_snapshots),
+g AS (SELECT s.store, unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY))::DATE AS day FROM s, b)
+SELECT g.store, g.day FROM g
+WHERE NOT EXISTS (SELECT 1 FROM stock_snapshots x WHERE x.store = g.store AND x.snapshot_date = g.day)
 """
 
 
