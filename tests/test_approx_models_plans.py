@@ -9,10 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import normalize_name
-from shelfwise.operators import approx, models, pricing
+from shelfwise.operators import approx, dims, inventory, models, pricing
+from shelfwise.operators import sales as sales_ops
 from shelfwise.plans import jobs
 from shelfwise.sources.tables import read_table
-from tests.oracle import duck
+from tests.oracle import compare, duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -115,7 +116,6 @@ def test_plans_push_filters_prune_columns_and_stay_in_jvm(spark, sf001):
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
-    from shelfwise.operators import sales as sales_ops
     sales = read_table(spark, sf001, "fact_sales")
     a = sales_ops.kpi_summary(sales).first()
     b = sales_ops.kpi_summary(sales.repartition(17, "order_id")).first()
@@ -188,7 +188,6 @@ def test_no_join_pairs_raw_rows_of_two_facts(spark, sf001, name):
 
 
 def test_dimension_broadcast_is_decided_by_measured_size(spark):
-    from shelfwise.operators import dims
     dim = spark.createDataFrame([("a", "xx", 1), ("b", None, 2)], "k string, v string, n long")
     # rows x overhead + text bytes (1 + 1 + 2) + two longs
     assert dims.measured_bytes(dim) == 2 * dims.ROW_OVERHEAD_BYTES + 4 + 16
@@ -196,3 +195,18 @@ def test_dimension_broadcast_is_decided_by_measured_size(spark):
     small = dims.attach(fact, dim, "k", ["v"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small
     assert dims.bounded_dimension(dim, max_bytes=10) is dim
+
+
+def test_more_results_do_not_depend_on_partitioning(spark, odd):
+    f, s = read_table(spark, odd, "fact_sales"), read_table(spark, odd, "stock_snapshots")
+    skus, stores = read_table(spark, odd, "sku_dim"), read_table(spark, odd, "store_dim")
+    f2, s2 = f.repartition(13, "order_id"), s.repartition(7, "snapshot_date")
+    pairs = [
+        (sales_ops.kpis_by_dimension(f, skus), sales_ops.kpis_by_dimension(f2, skus)),
+        (sales_ops.sku_performance(f), sales_ops.sku_performance(f2)),
+        (inventory.inventory_position(s, f, skus, stores), inventory.inventory_position(s2, f2, skus, stores)),
+        (inventory.sku_store_scorecard(s, f), inventory.sku_store_scorecard(s2, f2)),
+        (sales_ops.sales_drivers(f, skus), sales_ops.sales_drivers(f2, skus)),
+    ]
+    for a, b in pairs:
+        assert compare(a.collect(), b.collect(), places=9) is None
