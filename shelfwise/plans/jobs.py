@@ -454,5 +454,5 @@ def weekly_stock_position(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger_shortfall_by_store_week(spark: SparkSession, base: str) -> DataFrame:
     """Per store and Monday week: pair-days and units by which sales exceeded book stock."""
-    return inventory.ledger_shortfall_by_store_week(_t(spark, base, "stock_openings"), _t(spark, base, "stock_receipts"),
-                                                    _t(spark, base, "fact_sales"))
+    return inventory.ledger_shortfall_by_store_week(
+        _t(spark, base, "stock_openings"), _t(spark, base, "stock_receipts"), _t(spark, base, "fact_sales"))
