@@ -296,6 +296,25 @@ FROM store_dim s LEFT JOIN n ON s.store = n.store
 """
 
 
+def stockout_days_by_region(star: Star, start: dt.date = dt.date(2024, 1, 1),
+                            end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Per region (the null group for stores without one), calendar days in range on
+    which the region's total stock is zero, blank or has no snapshot; blank if none."""
+    return stockout_calendar_days(star, ("region",), start, end)
+
+
+STOCKOUT_DAYS_BY_REGION_SQL = """
+WITH x AS (SELECT st.region, s.snapshot_date, s.on_hand_units
+           FROM stock_snapshots s LEFT JOIN store_dim st ON s.store = st.store),
+d AS (SELECT region, snapshot_date, sum(on_hand_units) AS t FROM x
+      WHERE snapshot_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1, 2),
+n AS (SELECT region, count(*) FILTER (WHERE t <> 0) AS k FROM d GROUP BY 1),
+g AS (SELECT DISTINCT region FROM x)
+SELECT g.region, nullif(366 - coalesce(n.k, 0), 0)::BIGINT AS stockout_days
+FROM g LEFT JOIN n ON g.region IS NOT DISTINCT FROM n.region
+"""
+
+
 def drill_across_region_channel(star: Star) -> DataFrame:
     """Sales per (region, channel) beside stock per region through the shared store dimension."""
     lines = sales_lines(star, ["region"])

@@ -456,3 +456,8 @@ def ledger_shortfall_by_store_week(spark: SparkSession, base: str) -> DataFrame:
     """Per store and Monday week: pair-days and units by which sales exceeded book stock."""
     return inventory.ledger_shortfall_by_store_week(
         _t(spark, base, "stock_openings"), _t(spark, base, "stock_receipts"), _t(spark, base, "fact_sales"))
+
+
+def stockout_days_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar days of 2024 on which a region's stock is zero, blank or missing."""
+    return measures.stockout_days_by_region(read_star(spark, base))

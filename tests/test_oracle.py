@@ -57,6 +57,7 @@ CASES = {
     "dashboard_avg_weekly_units": (jobs.dashboard_avg_weekly_units, measures.DASHBOARD_AVG_WEEKLY_UNITS_SQL),
     "dashboard_wos": (jobs.dashboard_wos, measures.DASHBOARD_WOS_SQL),
     "dashboard_stockout_days": (jobs.dashboard_stockout_days, measures.DASHBOARD_STOCKOUT_DAYS_SQL),
+    "stockout_days_by_region": (jobs.stockout_days_by_region, measures.STOCKOUT_DAYS_BY_REGION_SQL),
     "drill_across_region_channel": (jobs.drill_across_region_channel, measures.DRILL_ACROSS_REGION_CHANNEL_SQL),
     "dashboard_orders_by_region": (jobs.dashboard_orders_by_region, measures.DASHBOARD_ORDERS_BY_REGION_SQL),
     "revenue_kpis": (jobs.revenue_kpis, revenue.REVENUE_KPIS_SQL),
