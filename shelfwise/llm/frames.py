@@ -47,6 +47,36 @@ def per_document(docs: DataFrame, columns: str, start: Callable[[], Callable[[pa
     return source.mapInArrow(run, schema)
 
 
+def keep_documents(docs: DataFrame, start: Callable[[], Callable[[pa.Array], object]],
+                   text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose text the function from ``start()`` gives true."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = start()
+        for batch in batches:
+            for low, high in slices(batch.column(at)):
+                part = batch.slice(low, high - low)
+                yield part.filter(pa.array(keep(part.column(at)), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def rewrite_documents(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list[str | None]]],
+                      text_col: str = "text") -> DataFrame:
+    """``docs`` with every text replaced by what the function from ``start()`` makes of it."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rewrite = start()
+        for batch in batches:
+            for low, high in slices(batch.column(at)):
+                part = batch.slice(low, high - low)
+                yield part.set_column(at, text_col, pa.array(rewrite(part.column(at)), part.column(at).type))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 class Workspace:
     """Tables written between the steps of one run, in the cluster's shared checkpoint folder.
 

@@ -8,14 +8,20 @@ documents, chosen by a checksum of the id, and says which they are.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import near_duplicates, quality
+from shelfwise.llm import contamination, language, near_duplicates, pieces, pseudonyms, quality, secrets
 from shelfwise.sources.tables import read_table
 
 # Texts scored below this are too likely of low quality to keep.
 KEEP_QUALITY = 0.3
+# A document is contaminated if at least this share of its words lies in benchmark passages.
+CONTAMINATED = 20
+# Pseudonyms stay the same under one key. Set the variable to a secret of your own.
+PSEUDONYM_KEY_VARIABLE = "PSEUDONYM_KEY"
 
 
 def in_fold(parts: int, fold: int, id_col: str = "doc_id") -> Column:
@@ -34,3 +40,56 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document and the one document kept of each group."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from those with a known one."""
+    docs = read_table(spark, folder, "documents")
+    model = language.fit_languages(docs.where(~in_fold(4, 2)))
+    return language.predict_languages(docs, model).select(
+        "doc_id", in_fold(4, 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "languages")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts per kind and all places, with a digest of the plain patterns' places."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    basic = secrets.KINDS[:3]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+        F.sha2(places(of(*basic)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and whether they are too many to keep it."""
+    found = contamination.find_benchmark(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (CONTAMINATED * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "spans")
+
+
+def pseudonym_key() -> bytes:
+    return os.environ.get(PSEUDONYM_KEY_VARIABLE, "shelfwise").encode()
+
+
+def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms in place of personal data, and where they are."""
+    return pseudonyms.find_personal(read_table(spark, folder, "documents"), pseudonym_key())
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model file of a tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids and whether they decode to its text."""
+    return pieces.encode(read_table(spark, folder, "documents"), piece_model())

@@ -6,8 +6,9 @@ shingles are told apart by their occurrence. Two texts share such an entry only
 if they share these shingles in the same order, so sketches follow edit
 similarity rather than mere overlap.
 
-Texts that share an entry are compared: an alignment of their shingle sequences
-within a band must match at least ``similarity`` of all shingles of both.
+Texts that share an entry are compared: an alignment of their distinct shingles,
+in the order in which each first occurs, must match at least ``similarity`` of all
+shingles of both within a band. A line that a text repeats thus counts once.
 """
 
 from __future__ import annotations
@@ -37,24 +38,30 @@ ODD = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) |
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
-    """Distinct hashes of a text's five-word runs in order, the n-th repeat of a run told from the others.
-    A shorter text is one run."""
-    if not len(words):
-        return np.zeros(0, np.uint64)
+    """Hashes of a text's five-word runs in order. A shorter text is one run."""
     size = min(SHINGLE_WORDS, len(words))
-    n = len(words) - size + 1
-    runs = mix(sum(words[k:k + n].astype(np.uint64) * ODD[k] for k in range(size)))
+    n = len(words) - size + 1 if len(words) else 0
+    return mix(sum((words[k:k + n].astype(np.uint64) * ODD[k] for k in range(size)), np.zeros(n, np.uint64)))
+
+
+def by_occurrence(runs: np.ndarray) -> np.ndarray:
+    """The same runs, the n-th repeat of a run told from the others."""
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     new = np.r_[True, ranked[1:] != ranked[:-1]]
     if new.all():
         return runs
-    place = np.arange(n)
-    occurrence = np.empty(n, np.uint64)
+    place = np.arange(len(runs))
+    occurrence = np.empty(len(runs), np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(new, place, 0))
     return mix(runs + occurrence * ODD[9])
 
 
+def distinct(runs: np.ndarray) -> np.ndarray:
+    """The runs in the order in which each first occurs."""
+    return runs[np.sort(np.unique(runs, return_index=True)[1])]
+
+
 def sketch(runs: np.ndarray) -> np.ndarray:
     """The sketch's entries: per hash function one number for its smallest shingles in text order."""
     size, found = min(ENTRY_SHINGLES, len(runs)), []
@@ -158,7 +165,7 @@ def compare(members: DataFrame, similarity: float) -> DataFrame:
             guests = sum(guest for guest, _, _ in held)
             if len(held) < 2 or guests == len(held):
                 continue
-            texts = [shingles(np.frombuffer(words, np.uint32)) for _, _, words in held]
+            texts = [distinct(shingles(np.frombuffer(words, np.uint32))) for _, _, words in held]
             for x, y in linked(texts, guests, similarity):
                 a.append(held[x][1])
                 b.append(held[y][1])
@@ -199,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 digests.append(hashlib.blake2b((own if len(own) else raw).tobytes(), digest_size=16,
                                                person=b"words" if len(own) else b"bytes").digest()
                                if len(raw) else None)
-                entries.append(sketch(shingles(own.astype(np.uint32))) if len(own) else [])
+                entries.append(sketch(by_occurrence(shingles(own.astype(np.uint32)))) if len(own) else [])
             return {"digest": digests, "n_words": np.diff(ends), "entries": entries}
         return sketches
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.frames import per_document
+from shelfwise.llm.frames import keep_documents, per_document
 from shelfwise.llm.words import BLANK_SEPARATED, Splitter, mix, utf8
 
 TERMS = 2048
@@ -103,26 +103,48 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     return Neighbours(projection, unit(terms @ projection), rows["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: Neighbours, id_col: str = "doc_id", text_col: str = "text",
-                  neighbours: int = 7) -> DataFrame:
-    """``score`` of every document: its most similar labelled texts' mean label, weighted by similarity.
-
-    One row per input row. A null text counts as empty; without any labelled
-    text every score is 0.5.
-    """
+def scorer(docs: DataFrame, model: Neighbours, neighbours: int):
+    """What scores texts in a task: a function that starts one, with the model broadcast."""
     shared = docs.sparkSession.sparkContext.broadcast((model.projection, model.vectors, model.labels))
 
     def start():
         count, (projection, vectors, labels) = TermCounter(), shared.value
         near = min(neighbours, len(labels))
 
-        def score(texts: pa.Array) -> dict[str, object]:
+        def score(texts: pa.Array) -> np.ndarray:
             if not near:
-                return {"score": np.full(len(texts), 0.5)}
+                return np.full(len(texts), 0.5)
             cosine = unit(count(texts) @ projection) @ vectors.T
             best = np.argpartition(-cosine, near - 1, axis=1)[:, :near]
             weight = np.clip(np.take_along_axis(cosine, best, axis=1), 1e-3, 1).astype(np.float64) ** 8
-            return {"score": (weight * labels[best]).sum(axis=1) / weight.sum(axis=1)}
+            return (weight * labels[best]).sum(axis=1) / weight.sum(axis=1)
         return score
+    return start
+
+
+def score_quality(docs: DataFrame, model: Neighbours, id_col: str = "doc_id", text_col: str = "text",
+                  neighbours: int = 7) -> DataFrame:
+    """``score`` of every document: its most similar labelled texts' mean label, weighted by similarity.
+
+    One row per input row. A null text counts as empty; without any labelled
+    text every score is 0.5.
+    """
+    begin = scorer(docs, model, neighbours)
+
+    def start():
+        score = begin()
+        return lambda texts: {"score": score(texts)}
 
     return per_document(docs, "score double", start, id_col, text_col)
+
+
+def keep_good(docs: DataFrame, model: Neighbours, least: float, text_col: str = "text",
+              neighbours: int = 7) -> DataFrame:
+    """The documents, with all their columns, that score at least ``least``."""
+    begin = scorer(docs, model, neighbours)
+
+    def start():
+        score = begin()
+        return lambda texts: score(texts) >= least
+
+    return keep_documents(docs, start, text_col)
