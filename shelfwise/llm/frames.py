@@ -77,6 +77,20 @@ def rewrite_documents(docs: DataFrame, start: Callable[[], Callable[[pa.Array],
     return docs.mapInArrow(run, docs.schema)
 
 
+def consecutive(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[list[tuple]]:
+    """Consecutive rows with the same first column, without it, at most so many at a time."""
+    key, held = None, []
+    for batch in batches:
+        for now, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if held and (now != key or len(held) == most):
+                yield held
+                held = []
+            key = now
+            held.append(tuple(row))
+    if held:
+        yield held
+
+
 class Workspace:
     """Tables written between the steps of one run, in the cluster's shared checkpoint folder.
 

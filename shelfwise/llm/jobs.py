@@ -13,7 +13,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, near_duplicates, pieces, pseudonyms, quality, secrets
+from shelfwise.llm import (
+    contamination,
+    language,
+    language_model,
+    near_duplicates,
+    pieces,
+    pseudonyms,
+    quality,
+    secrets,
+    vector_links,
+)
+from shelfwise.llm.frames import Workspace
 from shelfwise.sources.tables import read_table
 
 # Texts scored below this are too likely of low quality to keep.
@@ -93,3 +104,17 @@ def piece_model(folder: str | None = None) -> bytes:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids and whether they decode to its text."""
     return pieces.encode(read_table(spark, folder, "documents"), piece_model())
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model, and under plain word frequencies."""
+    docs, work = read_table(spark, folder, "documents"), Workspace(spark, "language-model")
+    model = language_model.fit(work, docs.where(~in_fold(5, 1)))
+    return language_model.score(work, docs, model).select(
+        "doc_id", in_fold(5, 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between near-duplicate embeddings and the one that stands for each linked group."""
+    return vector_links.link_vectors(read_table(spark, folder, "embeddings"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.frames import Workspace, arrow_type, per_document
+from shelfwise.llm.frames import Workspace, arrow_type, consecutive, per_document
 from shelfwise.llm.links import components
 from shelfwise.llm.words import ALPHANUMERIC, Splitter, mix, utf8
 
@@ -147,21 +147,9 @@ def compare(members: DataFrame, similarity: float) -> DataFrame:
     """Links within the groups of ``members`` (block, guest, id, words), each block in one task."""
     kind = arrow_type(members.schema["id"].dataType)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bool, object, bytes]]]:
-        block, held = None, []
-        for batch in batches:
-            for key, *row in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
-                if key != block and held:
-                    yield held
-                    held = []
-                block = key
-                held.append(row)
-        if held:
-            yield held
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
-        for held in blocks(batches):
+        for held in consecutive(batches):
             guests = sum(guest for guest, _, _ in held)
             if len(held) < 2 or guests == len(held):
                 continue
