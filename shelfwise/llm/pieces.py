@@ -7,6 +7,7 @@ merge order, and bytes for characters without a piece.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -19,6 +20,8 @@ from shelfwise.llm.frames import per_document
 BLANK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
+# Each thread of the tokenizer keeps memory of its own, and so does each text until its batch is done.
+THREADS, TEXTS_AT_ONCE = 2, 64
 
 
 def fields(data: bytes) -> Iterator[tuple[int, object]]:
@@ -117,13 +120,15 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
         {"json": build_tokenizer(model).to_str(), "pieces": text_pieces(model)})
 
     def start():
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         known = shared.value  # stays in the Python worker, and with it the tokenizer
         if "tokenizer" not in known:
             known["tokenizer"] = Tokenizer.from_str(known["json"])
 
         def run(texts: pa.Array) -> dict[str, object]:
             plain = [t or "" for t in texts.to_pylist()]
-            ids = [e.ids for e in known["tokenizer"].encode_batch_fast(plain, add_special_tokens=False)]
+            ids = [e.ids for low in range(0, len(plain), TEXTS_AT_ONCE) for e in known["tokenizer"].encode_batch_fast(
+                plain[low:low + TEXTS_AT_ONCE], add_special_tokens=False)]
             return {"ids": ids, "n_tokens": [len(x) for x in ids],
                     "exact": [joined(a, known["pieces"]) == b for a, b in zip(ids, plain, strict=True)]}
         return run

@@ -13,6 +13,7 @@ import pyarrow as pa
 
 RADIX = 0x9E3779B97F4A7C15 | 1
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 512
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -38,10 +39,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``size`` bytes of text each; a longer text gets a range of its own."""
+    """Ranges of rows with about ``size`` bytes of text each, and not too many; a longer text gets a range of its own."""
     offsets, low = utf8(texts)[1], 0
     while low < len(texts):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+        high = min(high, low + SLICE_TEXTS)
         yield low, high
         low = high
 
