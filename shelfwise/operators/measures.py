@@ -116,10 +116,24 @@ def weekly_units(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 def avg_weekly_units(lines: DataFrame, by: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
     """Mean over touched weeks with sales of the group's whole-week units."""
     first_monday = start - dt.timedelta(days=start.weekday())
-    wk = weekly_units(lines.where(F.col("week_start").between(F.lit(first_monday), F.lit(end))), by)
+    last_sunday = end + dt.timedelta(days=6 - end.weekday())
+    # The touched weeks as a range of days, which the scan of the sales can prune by.
+    wk = weekly_units(_in_range(lines, first_monday, last_sunday), by)
     return wk.groupBy(*by).agg(F.avg("weekly_units").alias("avg_weekly_units"))
 
 
+def avg_weekly_units_by_period(lines: DataFrame, by: Sequence[str], period: str, start: dt.date,
+                               end: dt.date) -> DataFrame:
+    """The same per ``month`` or ``week_start``: each period takes the whole weeks it touches within the range."""
+    first_monday, last_sunday = start - dt.timedelta(days=start.weekday()), end + dt.timedelta(days=6 - end.weekday())
+    wk = weekly_units(_in_range(lines, first_monday, last_sunday), by)
+    if period == "month":
+        first = month_start(F.greatest("week_start", F.lit(start)))
+        last = month_start(F.least(F.date_add("week_start", 6), F.lit(end)))
+        wk = wk.withColumn("month", F.explode(F.array_distinct(F.array(first, last))))
+    return wk.groupBy(*by, period).agg(F.avg("weekly_units").alias("avg_weekly_units"))
+
+
 def stock_on_hand(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Stock summed over every selected snapshot."""
     return rows.groupBy(*by).agg(F.sum("on_hand_units").cast("long").alias("on_hand_units"))
@@ -259,25 +273,42 @@ FROM c LEFT JOIN h ON c.category IS NOT DISTINCT FROM h.category
 
 
 def stockout_calendar_days(star: Star, by: Sequence[str] = ("store",), start: dt.date = dt.date(2024, 1, 1),
-                           end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+                           end: dt.date = dt.date(2024, 12, 31), filters: dict | None = None) -> DataFrame:
     """Calendar days in [start, end] on which a group's stock is zero, blank or missing.
 
     Counted as the number of days in the range minus the days with a non-zero total,
-    so no calendar-by-group grid is materialized. Groups are the dimension's rows;
-    a group with no stockout day gets blank."""
+    so no calendar-by-group grid is materialized. Groups are the dimension's rows, or
+    the stocked pairs if ``by`` names both dimensions; a group with no stockout day
+    gets blank. ``by`` may also hold ``month`` or ``week_start``, whose days within the
+    range then count. ``filters`` select SKUs and stores."""
     n_days = (end - start).days + 1
-    rows = _in_range(stock_rows(star, by), start, end)
+    filters = {c: v for c, v in (filters or {}).items() if c != "channel"}
+    rows = _in_range(_apply(stock_rows(star, {*by, *filters}), filters), start, end)
     daily = rows.groupBy(*by, "date").agg(F.sum("on_hand_units").alias("total"))
     nonzero = daily.groupBy(*by).agg(F.count_if(F.col("total") != 0).alias("stocked_days"))
     if not by:
         days = F.lit(n_days) - F.coalesce(F.max("stocked_days"), F.lit(0))
         return nonzero.agg(F.nullif(days, F.lit(0)).cast("long").alias("stockout_days"))
-    if list(by) == ["store"]:
-        groups = star.store_dim.select("store").distinct()
-    else:
-        groups = stock_rows(star, by).select(*by).distinct()
+    periods = [c for c in by if c in DATE_ATTRS]
+    names = [c for c in by if c not in DATE_ATTRS]
+    if len(periods) > 1:
+        raise ValueError("stockout days take one of month and week_start at a time")
+    source = next((dim for dim in (star.store_dim, star.sku_dim) if set(names) <= set(dim.columns)), None)
+    if source is None:
+        source = stock_rows(star, {*names, *filters})
+    groups = _apply(source, filters).select(*names).distinct() if names else star.fact_sales.sparkSession.range(1).select()
+    length = F.lit(n_days)
+    if periods:
+        first = {"month": lambda d: d.replace(day=1), "week_start": lambda d: d - dt.timedelta(days=d.weekday())}[periods[0]]
+        days_of: dict[dt.date, int] = {}
+        for k in range(n_days):
+            period = first(start + dt.timedelta(days=k))
+            days_of[period] = days_of.get(period, 0) + 1
+        calendar = F.create_map(*[F.lit(x) for item in days_of.items() for x in item])
+        groups = groups.select(*names, F.explode(calendar).alias(periods[0], "period_days"))
+        length = F.col("period_days")
     out = _null_safe_join(groups, nonzero, list(by), "left")
-    days = F.lit(n_days) - F.coalesce("stocked_days", F.lit(0))
+    days = length - F.coalesce("stocked_days", F.lit(0))
     return out.select(*by, F.nullif(days, F.lit(0)).cast("long").alias("stockout_days"))
 
 
@@ -309,7 +340,7 @@ WITH x AS (SELECT st.region, s.snapshot_date, s.on_hand_units
 d AS (SELECT region, snapshot_date, sum(on_hand_units) AS t FROM x
       WHERE snapshot_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1, 2),
 n AS (SELECT region, count(*) FILTER (WHERE t <> 0) AS k FROM d GROUP BY 1),
-g AS (SELECT DISTINCT region FROM x)
+g AS (SELECT DISTINCT region FROM store_dim)
 SELECT g.region, nullif(366 - coalesce(n.k, 0), 0)::BIGINT AS stockout_days
 FROM g LEFT JOIN n ON g.region IS NOT DISTINCT FROM n.region
 """
@@ -362,6 +393,12 @@ SELECT region, month, orders, sales, CASE WHEN orders <> 0 THEN sales::DOUBLE /
 
 # ---------------------------------------------------------------- any measure, any grain
 
+def _span(fact: DataFrame, column: str, start: dt.date | None, end: dt.date | None) -> tuple:
+    """First and last day of a fact, unless given."""
+    first, last = fact.agg(F.min(column), F.max(column)).first()
+    return start or first, end or last
+
+
 def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK_MEASURES,
                        by: Sequence[str] = ("category",), start: dt.date | None = None,
                        end: dt.date | None = None, filters: dict | None = None) -> DataFrame:
@@ -373,8 +410,18 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
     weekly units ignore the day-level date slicer, stockout days count calendar
     days. Returns one row per group present in either fact.
     """
-    by = list(by)
-    attrs = set(by) | set(filters or {})
+    by, filters = list(by), dict(filters or {})
+    known = {"sku", "store", "channel", *SKU_ATTRS, *STORE_ATTRS, *DATE_ATTRS}
+    if unknown := (set(by) | set(filters)) - known:
+        raise ValueError(f"unknown grouping or filter: {', '.join(sorted(unknown))}")
+    if unknown := set(names) - set(SALES_MEASURES + STOCK_MEASURES):
+        raise ValueError(f"unknown measure: {', '.join(sorted(unknown))}")
+    periods = [c for c in by if c in DATE_ATTRS]
+    if len(periods) > 1 and set(names) & {"avg_weekly_units", "weeks_of_supply", "stockout_days"}:
+        raise ValueError("these measures take one of month and week_start at a time")
+    attrs = set(by) | set(filters)
+    undated = {c: v for c, v in filters.items() if c not in DATE_ATTRS}
+    whole_weeks = _apply(sales_lines(star, attrs), undated)
     lines = _apply(sales_lines(star, attrs), filters)
     rows = _apply(stock_rows(star, attrs), filters, skip=("channel",))
     stock_by = [c for c in by if c != "channel"]
@@ -387,24 +434,23 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
     nondate_by = [c for c in by if c not in DATE_ATTRS]
     if "weekly_units" in want:
         if "week_start" in by:
-            wk = weekly_units(lines, [c for c in by if c != "week_start"])
+            wk = weekly_units(whole_weeks, [c for c in by if c != "week_start"])
             parts.append((wk, [*[c for c in by if c != "week_start"], "week_start"]))
         else:
-            parts.append((lines.groupBy(*nondate_by).agg(F.sum("units").cast("long").alias("weekly_units")),
+            parts.append((whole_weeks.groupBy(*nondate_by).agg(F.sum("units").cast("long").alias("weekly_units")),
                           nondate_by))
-    if want & {"avg_weekly_units", "weeks_of_supply", "stockout_days"}:
+    if want & {"avg_weekly_units", "weeks_of_supply"}:
         # Without a date slicer the selection is the data's own span of days.
-        span = star.fact_sales.agg(F.min("order_date"), F.max("order_date")).first()
-        lo = start or span[0]
-        hi = end or span[1]
-    if want & {"avg_weekly_units", "weeks_of_supply"} and lo is not None:
-        parts.append((avg_weekly_units(lines, nondate_by, lo, hi), nondate_by))
-    if "stockout_days" in want and set(stock_by) <= {"store", "sku", "category", "brand", "region"}:
-        if start is None or end is None:
-            snap_span = star.stock_snapshots.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-            lo, hi = start or snap_span[0], end or snap_span[1]
+        lo, hi = (start, end) if start and end else _span(star.fact_sales, "order_date", start, end)
+        if lo is not None:
+            parts.append((avg_weekly_units_by_period(whole_weeks, nondate_by, periods[0], lo, hi), [*nondate_by, *periods])
+                         if periods else (avg_weekly_units(whole_weeks, nondate_by, lo, hi), nondate_by))
+    if "stockout_days" in want:
+        lo, hi = (start, end) if start and end else _span(star.stock_snapshots, "snapshot_date", start, end)
         if lo is not None:
-            parts.append((stockout_calendar_days(star, tuple(stock_by), lo, hi), stock_by))
+            parts.append((stockout_calendar_days(star, tuple(stock_by), lo, hi, filters), stock_by))
+    if not parts:
+        return star.fact_sales.sparkSession.createDataFrame([], ", ".join(f"`{c}` string" for c in [*by, *names]))
     out, keys = parts[0]
     for df, k in parts[1:]:
         out = _null_safe_join(out, df, k, "full")
@@ -414,5 +460,6 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
         out = out.withColumn("sell_through", blank_divide("units", den))
     if "weeks_of_supply" in want and "on_hand_units" in cols and "avg_weekly_units" in cols:
         out = out.withColumn("weeks_of_supply", blank_divide("on_hand_units", "avg_weekly_units"))
+    out = out.select("*", *[F.lit(None).cast("string").alias(c) for c in by if c not in out.columns])
     keep = [c for c in by] + [m for m in names if m in out.columns and m not in by]
     return out.select(*keep)

@@ -219,18 +219,19 @@ FROM flat_orders WHERE discount IS NOT NULL GROUP BY 1
 def flat_revenue_breakdowns(orders: DataFrame) -> DataFrame:
     """Revenue and distinct orders as (breakdown, label) rows: total, day, segment, category, region.
 
-    One grouping-sets pass over the table; groups with a null label are left out,
+    One grouping-sets pass and one for the total, which has a row even without orders; groups with a null label are left out,
     except the total."""
     keyed = orders.select(
         F.date_format("order_date", "yyyy-MM-dd").alias("day"), "segment", "category", "region", "sales", "order_id")
     keys = ["day", "segment", "category", "region"]
-    agg = keyed.groupingSets([[], *[[k] for k in keys]], *keys).agg(
-        money_sum0("sales").alias("revenue"), F.count_distinct("order_id").cast("long").alias("orders"),
-        *[F.grouping(k).alias(f"g_{k}") for k in keys])
-    breakdown = F.coalesce(*[F.when(F.col(f"g_{k}") == 0, F.lit(k)) for k in keys], F.lit("total"))
+    figures = (money_sum0("sales").alias("revenue"), F.count_distinct("order_id").cast("long").alias("orders"))
+    agg = keyed.groupingSets([[k] for k in keys], *keys).agg(*figures, *[F.grouping(k).alias(f"g_{k}") for k in keys])
+    breakdown = F.coalesce(*[F.when(F.col(f"g_{k}") == 0, F.lit(k)) for k in keys])
     label = F.coalesce(*[F.when(F.col(f"g_{k}") == 0, F.col(k)) for k in keys])
     out = agg.select(breakdown.alias("breakdown"), label.alias("label"), "revenue", "orders")
-    return out.where((F.col("breakdown") == "total") | F.col("label").isNotNull())
+    total = keyed.agg(*figures).select(F.lit("total").alias("breakdown"), F.lit(None).cast("string").alias("label"),
+                                       "revenue", "orders")
+    return out.where(F.col("label").isNotNull()).union(total)
 
 
 FLAT_REVENUE_REPORT_SQL = """

@@ -180,8 +180,14 @@ def kpis_at_grains(lines: DataFrame, grains: Sequence[Sequence[str]], where: Col
     if where is not None:
         lines = lines.where(where)
     cols = sorted({c for g in grains for c in g})
-    agg = lines.groupingSets([list(g) for g in grains], *cols).agg(
-        *kpi_aggregates(), *[F.grouping(c).alias(f"g_{c}") for c in cols])
+    # The total is aggregated on its own, so that it has a row even without lines.
+    total = lines.agg(*kpi_aggregates()).select(
+        "*", *[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in cols], *[F.lit(1).alias(f"g_{c}") for c in cols])
+    sets = [list(g) for g in grains if g]
+    agg = total if not sets else lines.groupingSets(sets, *cols).agg(
+        *kpi_aggregates(), *[F.grouping(c).cast("int").alias(f"g_{c}") for c in cols])
+    if sets and len(sets) < len(grains):
+        agg = agg.unionByName(total)
     label = None
     for g in grains:
         cond = F.lit(True)
@@ -399,9 +405,13 @@ SELECT * FROM r WHERE rank <= 10 ORDER BY rank
 def brand_category_rollup(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
     """Sales, units, margin and GM % per (category, brand), category subtotals and a total."""
     lines = with_sku_attributes(sales.select("sku", "sales", "units", "gross_margin_amt"), sku_dim, "inner")
-    agg = lines.rollup("category", "brand").agg(
-        money_sum0("sales").alias("sales"), units_sum0("units").alias("units"),
-        money_sum0("gross_margin_amt").alias("gross_margin"), F.grouping_id().alias("gid"))
+    measures = (money_sum0("sales").alias("sales"), units_sum0("units").alias("units"),
+                money_sum0("gross_margin_amt").alias("gross_margin"))
+    # The total is aggregated on its own, so that it has a row even without lines.
+    total = lines.agg(*measures).select(F.lit(None).cast("string").alias("category"),
+                                        F.lit(None).cast("string").alias("brand"), "*", F.lit(3).cast("long").alias("gid"))
+    agg = (lines.groupingSets([["category", "brand"], ["category"]], "category", "brand")
+           .agg(*measures, F.grouping_id().alias("gid")).unionByName(total))
     grain = F.when(F.col("gid") == 0, "brand").when(F.col("gid") == 1, "category").otherwise("total")
     return agg.select(grain.alias("grain"), "category", "brand", "sales", "units", "gross_margin",
                       ratio_or_zero("gross_margin", "sales").alias("gm_pct"))

@@ -40,11 +40,10 @@ def kpis_by_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpis_any_grain(spark: SparkSession, base: str) -> DataFrame:
-    """KPIs by category, by (region, channel), by month and in total, over online and store lines."""
+    """KPIs by category, by (region, channel), by month and in total, over all lines."""
     lines = measures.sales_lines(read_star(spark, base), ["category", "region"])
     return sales.kpis_at_grains(
-        lines, [["category"], ["region", "channel"], ["month"], []],
-        where=F.col("channel").isin("Online", "Store"))
+        lines, [["category"], ["region", "channel"], ["month"], []])
 
 
 def monthly_kpis_by_region(spark: SparkSession, base: str) -> DataFrame:

@@ -59,10 +59,16 @@ REPORT_TABLES = ("kpi_summary", "weekly_sales_trend", "top_movers", "as_of_dates
 
 
 def star_tables(star: Star) -> dict[str, DataFrame]:
-    """The star's four tables with the calendar and channel tables derived from its sales."""
-    return {"sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
-            "stock_snapshots": star.stock_snapshots, "calendar": calendar.calendar_dim(star.fact_sales),
-            "channel": calendar.channel_dim(star.fact_sales)}
+    """The star's four tables with the calendar and channel tables derived from its sales.
+
+    A derived table is left out if the sales lack its column, which the validation reports."""
+    tables = {"sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
+              "stock_snapshots": star.stock_snapshots}
+    for name, column, derive in (("calendar", "order_date", calendar.calendar_dim),
+                                 ("channel", "channel", calendar.channel_dim)):
+        if column in star.fact_sales.columns:
+            tables[name] = derive(star.fact_sales)
+    return tables
 
 
 def validate_star(star: Star) -> DataFrame:
@@ -100,6 +106,13 @@ def build_star_report(star: Star, out: str) -> DataFrame:
     return _counts(star.fact_sales.sparkSession, counts)
 
 
+def build_star_report_from_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Read the star from a folder of CSV files, validate it and publish the report under ``out``."""
+    tables = csv_io.read_star_csv(spark, folder)
+    return build_star_report(Star(tables["sku_dim"], tables["store_dim"], tables["fact_sales"],
+                                  tables["stock_snapshots"]), out)
+
+
 def build_star_report_job(spark: SparkSession, base: str) -> DataFrame:
     return build_star_report(read_star(spark, base), output_dir(spark, "star_report", base))
 
@@ -139,13 +152,8 @@ def export_star_tables(star: Star, out: str, fmt: str = "csv") -> DataFrame:
 
     ``fmt`` is ``"csv"`` (headered text with the source's column names, as the
     CSV readers expect) or ``"parquet"`` (typed columns under their own names)."""
-    tables = {
-        "sku_dim": star.sku_dim, "store_dim": star.store_dim, "fact_sales": star.fact_sales,
-        "stock_snapshots": star.stock_snapshots, "calendar": calendar.calendar_dim(star.fact_sales),
-        "channel": calendar.channel_dim(star.fact_sales),
-    }
     counts = []
-    for name, df in tables.items():
+    for name, df in star_tables(star).items():
         if fmt == "csv":
             headers = dict(csv_io.STAR_HEADERS[name])
             if name == "fact_sales":

@@ -73,7 +73,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 # Version of the output layout (tables, streaming checkpoints and their state).
 # A change that makes earlier streaming state unreadable bumps it, so jobs start
 # from fresh checkpoints instead of resuming from incompatible ones.
-OUTPUT_LAYOUT = "v7"
+OUTPUT_LAYOUT = "v8"
 
 
 def output_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -60,11 +60,16 @@ CALENDAR_SCHEMA = T.StructType([
 ])
 CHANNEL_SCHEMA = T.StructType([T.StructField("channel", T.StringType())])
 
+# A quote inside a quoted text is written twice, as other CSV tools read and write it.
+QUOTING = {"quote": '"', "escape": '"'}
+# Tables whose free text may hold line breaks; their files are read whole, the others in splits.
+FREE_TEXT = ("sku_dim", "store_dim")
+
 READ_OPTIONS = {"header": "true", "inferSchema": "false", "mode": "FAILFAST",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", **QUOTING}
 WRITE_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd",
                  "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", **QUOTING}
 
 
 class MissingColumnsError(ValueError):
@@ -108,13 +113,14 @@ def read_star_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = _schema(table)
     headers = STAR_HEADERS[table]
     fields = [f for f in schema.fields if f.name in headers.values()]
-    return read_csv_by_header(spark, path, headers, T.StructType(fields), STAR_REQUIRED[table])
+    return read_csv_by_header(spark, path, headers, T.StructType(fields), STAR_REQUIRED[table],
+                              multi_line=table in FREE_TEXT)
 
 
 def read_flat_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read the flat order export (headers with spaces) into typed snake_case columns."""
     return read_csv_by_header(spark, path, FLAT_ORDER_HEADERS, SCHEMAS["flat_orders"],
-                              tuple(FLAT_ORDER_HEADERS))
+                              tuple(FLAT_ORDER_HEADERS), multi_line=True)
 
 
 def with_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:

@@ -66,29 +66,31 @@ STORE_DAY_SCHEMA = "store string, order_date date, lines long, sales decimal(38,
 
 
 def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, dedup_delay: str = "1 day") -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running lines, sales and units per (store, order date) over distinct lines.
 
-    Repeated lines are identical in every column, ingested_at included, so the
-    dedup state is keyed on all columns and evicted by a watermark on ingested_at;
-    the aggregate state holds one row per store and day. Each batch's updated
-    totals are upserted into ``out``, partitioned by order month (one store-day
+    Each batch's new lines go into a stored table of distinct lines, so a line counts
+    once however late it or its repeat arrives. The totals of the batch's order dates
+    are then computed anew from that table and upserted into ``out``, partitioned by order month (one store-day
     row is small, so a month is a well-sized partition); a late line updates its
     own day, and a batch rewrites only the months it touches."""
     stream = read_sales_stream(spark, source, max_files_per_trigger)
-    distinct = stream.withWatermark("ingested_at", dedup_delay).dropDuplicates(SALES_COLUMNS)
-    agg = distinct.groupBy("store", "order_date").agg(
-        F.count(F.lit(1)).alias("lines"), money_sum0("sales").cast(MONEY).alias("sales"),
-        units_sum0("units").alias("units"))
-    staging = f"{checkpoint.rstrip('/')}/staging"
+    lines, staging = f"{checkpoint.rstrip('/')}/lines", f"{checkpoint.rstrip('/')}/staging"
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumn("order_month", month_start("order_date"))
+        df = df.persist()
+        try:
+            merge_new_lines(df, lines)
+            dates = [r[0] for r in df.select("order_date").distinct().collect()]
+        finally:
+            df.unpersist()
+        stored = df.sparkSession.read.schema(SCHEMAS["fact_sales"]).parquet(lines).where(F.col("order_date").isin(dates))
+        rows = stored.groupBy("store", "order_date").agg(
+            F.count(F.lit(1)).alias("lines"), money_sum0("sales").cast(MONEY).alias("sales"),
+            units_sum0("units").alias("units")).withColumn("order_month", month_start("order_date"))
         upsert_partitions(rows, out, ["store", "order_date"], "order_month", staging, batch_id=batch_id)
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_until_caught_up(stream, upsert, checkpoint)
     if not path_exists(spark, out):
         return spark.createDataFrame([], STORE_DAY_SCHEMA).drop("order_month")
     return spark.read.schema(STORE_DAY_SCHEMA).parquet(out).select("store", "order_date", "lines", "sales", "units")

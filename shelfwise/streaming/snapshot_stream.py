@@ -32,16 +32,22 @@ def read_snapshot_stream(spark: SparkSession, source: str, max_files_per_trigger
 def upsert_snapshots(batch: DataFrame, target: str, staging: str, batch_id: int | None = None) -> None:
     """Upsert a batch into the date-partitioned target keyed by (snapshot_date, sku, store).
 
-    Repeated rows of a key are copies, so one of them is kept; stored rows of the
+    Of a key's rows the one from the newest file is kept, if the batch tells the files
+    apart (columns ``loaded_at`` and ``file``), else any, as they are copies; stored rows of the
     touched dates whose key the batch lacks stay, untouched dates stay as they are."""
-    rows = batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(KEY)
+    if "loaded_at" in batch.columns:
+        newest = F.max_by("on_hand_units", F.struct("loaded_at", "file"))
+        rows = batch.groupBy(*KEY).agg(newest.alias("on_hand_units")).select(*SNAPSHOT_COLUMNS)
+    else:
+        rows = batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(KEY)
     upsert_partitions(rows, target, KEY, "snapshot_date", staging, SCHEMAS["stock_snapshots"], batch_id)
 
 
 def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply arriving snapshot rows to the keyed target; reloaded days replace, not add."""
-    stream = read_snapshot_stream(spark, source, max_files_per_trigger)
+    stream = read_snapshot_stream(spark, source, max_files_per_trigger).select(
+        "*", F.col("_metadata.file_modification_time").alias("loaded_at"), F.col("_metadata.file_path").alias("file"))
     staging = f"{checkpoint.rstrip('/')}/staging"
     run_until_caught_up(stream, lambda df, batch_id: upsert_snapshots(df, target, staging, batch_id), checkpoint)
     if not path_exists(spark, target):
@@ -79,7 +85,7 @@ def _alerts_for_pair(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
 
 
 def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, dedup_delay: str = "7 days") -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert rows (sku, store, snapshot_date, prev_on_hand) when a pair's stock reaches zero.
 
     State per pair is the last non-null count and its date, held by
@@ -89,12 +95,8 @@ def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
     # executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stream = read_snapshot_stream(spark, source, max_files_per_trigger)
-    # Repeated rows are removed before grouping (state bounded by the watermark), so
-    # a pair hands the Python function at most one row per day of the batch.
-    rows = (stream.where(F.col("on_hand_units").isNotNull())
-            .withColumn("snapshot_ts", F.col("snapshot_date").cast("timestamp"))
-            .withWatermark("snapshot_ts", dedup_delay)
-            .dropDuplicatesWithinWatermark(["sku", "store", "snapshot_date"]))
+    # No watermark: a new store's history may arrive long after the others' days.
+    rows = stream.where(F.col("on_hand_units").isNotNull())
     alerts = (rows.groupBy("sku", "store")
               .applyInPandasWithState(_alerts_for_pair, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
                                       GroupStateTimeout.NoTimeout))

@@ -105,3 +105,30 @@ def test_replayed_upsert_restores_a_partition_damaged_during_the_swap(spark, tmp
     upsert_partitions(batch, target, ["snapshot_date", "sku", "store"], "snapshot_date", staging, schema, batch_id=1)
     got = {r.sku: r.on_hand_units for r in spark.read.schema(schema).parquet(target).collect()}
     assert got == {"K1": 10, "K2": 2}
+
+
+def test_store_day_sales_counts_lines_loaded_a_week_behind_the_others(spark, tmp_path):
+    src = str(tmp_path / "landing")
+    for k, (order, loaded) in enumerate([("O1", 9), ("O2", 10), ("O3", 2)]):
+        land(spark, src, f"f{k}", [line(D(2024, 1, 1), order, "S1", "T1", 1, "1.00", dt.datetime(2024, 1, loaded))],
+             SCHEMAS["fact_sales"])
+    out = sales_stream.store_day_sales(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), 1)
+    assert [(r.lines, r.sales) for r in out.collect()] == [(3, Decimal("3.00"))]
+
+
+def test_alerts_for_a_new_store_whose_history_arrives_weeks_late(spark, tmp_path):
+    src, schema = str(tmp_path / "landing"), SCHEMAS["stock_snapshots"]
+    land(spark, src, "a", [(D(2024, 2, 1), "S1", "T1", 3)], schema)
+    land(spark, src, "b", [(D(2024, 2, 2), "S1", "T1", 3)], schema)
+    land(spark, src, "c", [(D(2024, 1, 5), "S1", "T2", 2), (D(2024, 1, 6), "S1", "T2", 0)], schema)
+    out = snapshot_stream.stockout_alerts(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), 1)
+    assert [(r.store, r.snapshot_date) for r in out.collect()] == [("T2", D(2024, 1, 6))]
+
+
+def test_a_day_and_its_reload_in_one_batch_keep_the_newer_file(spark, tmp_path):
+    src, schema = str(tmp_path / "landing"), SCHEMAS["stock_snapshots"]
+    for name, count, time in (("b-first", 5, 1_700_000_000), ("a-reload", 7, 1_700_000_100)):
+        land(spark, src, name, [(D(2024, 1, 1), f"S{k}", "T1", count) for k in range(20)], schema)
+        os.utime(f"{src}/{name}.parquet", (time, time))
+    out = snapshot_stream.snapshot_upsert(spark, src, str(tmp_path / "target"), str(tmp_path / "ck"))
+    assert {r.on_hand_units for r in out.collect()} == {7}
