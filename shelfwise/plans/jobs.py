@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
-from shelfwise.operators import approx, inventory, measures, models, pricing, quality, revenue, sales
+from shelfwise.operators import (
+    agreement,
+    approx,
+    customers,
+    inventory,
+    measures,
+    models,
+    pricing,
+    quality,
+    revenue,
+    sales,
+    stock_planning,
+)
 from shelfwise.plans import publish
 from shelfwise.sources.tables import read_star, read_table
 
@@ -460,3 +472,37 @@ def ledger_shortfall_by_store_week(spark: SparkSession, base: str) -> DataFrame:
 def stockout_days_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Calendar days of 2024 on which a region's stock is zero, blank or missing."""
     return measures.stockout_days_by_region(read_star(spark, base))
+
+
+# ---------------------------------------------------------------- stock planning, customers and agreement
+
+def stock_transfer_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Units to move between stores so that each SKU's stock lies where it sells."""
+    return stock_planning.stock_transfer_plan(_t(spark, base, "stock_snapshots"), _t(spark, base, "fact_sales"))
+
+
+def stock_age_by_receipt(spark: SparkSession, base: str) -> DataFrame:
+    """The latest stock of each SKU and store, split by the day its units arrived."""
+    return stock_planning.stock_age_by_receipt(_t(spark, base, "stock_snapshots"), _t(spark, base, "stock_openings"),
+                                               _t(spark, base, "stock_receipts"))
+
+
+def stockout_lost_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Units and revenue lost per category while products were out of stock."""
+    return stock_planning.stockout_lost_sales(_t(spark, base, "stock_snapshots"), _t(spark, base, "fact_sales"),
+                                              _t(spark, base, "sku_dim"))
+
+
+def metric_agreement_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every governed metric by the report's and by the dashboard's definition."""
+    return agreement.metric_agreement(_t(spark, base, "fact_sales"), _t(spark, base, "stock_snapshots"))
+
+
+def skus_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of SKUs that share an order, and how that compares with chance."""
+    return customers.skus_bought_together(_t(spark, base, "fact_sales"))
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers by the month of their first order, and how many came back in each later month."""
+    return customers.customer_retention(_t(spark, base, "flat_orders"))

@@ -10,15 +10,18 @@ put it under the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.functions import calendar
-from shelfwise.functions.expr import month_start
-from shelfwise.operators import inventory, pricing, quality, revenue, sales
+from shelfwise.functions.expr import money_sum0, month_start, units_sum0
+from shelfwise.operators import inventory, pricing, quality, revenue, sales, stock_planning
 from shelfwise.session import output_dir
 from shelfwise.sources import csv_io
-from shelfwise.sources.tables import Star, read_star, read_table
+from shelfwise.sources.tables import SCHEMAS, Star, read_star, read_table, table_path
 
 COUNTS_SCHEMA = "table_name string, row_count long"
 
@@ -27,7 +30,8 @@ class ValidationFailed(ValueError):
     """The star schema failed validation; nothing was written."""
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> int:
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                  sort_by: list[str] | None = None) -> int:
     """Write ``df`` replacing ``path`` in full and return the number of rows written.
 
     Parquet output is counted from the written files' footers (no data scan); CSV
@@ -37,6 +41,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     one across several, so the table gets few, evenly sized files per value."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+        df = df.sortWithinPartitions(*partition_by, *(sort_by or []))
     if fmt == "csv":
         rows = df.count()
         csv_io.write_csv(df, path)
@@ -76,19 +81,25 @@ def validate_star(star: Star) -> DataFrame:
     return quality.validate_tables(star.fact_sales.sparkSession, star_tables(star))
 
 
-def build_star_report(star: Star, out: str) -> DataFrame:
-    """Validate the star, then publish the six report tables under ``out``.
-
-    Validation runs first and collects every error (a handful of summary rows);
-    any error fails the job before anything is written."""
-    errors = validate_star(star).collect()
+def require_valid(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`ValidationFailed` with every error of the star's six tables, if there is any."""
+    errors = quality.validate_tables(tables["fact_sales"].sparkSession, tables).collect()
     if errors:
-        lacking = quality.missing_columns(star_tables(star))
+        lacking = quality.missing_columns(tables)
         detail = "; ".join(
             f"{r.table_name}.{r.check_name}={r.violations}"
             + (f" ({', '.join(lacking[r.table_name])})" if r.check_name == "missing_columns" else "")
             for r in errors)
         raise ValidationFailed(f"star schema failed validation: {detail}")
+
+
+def build_star_report(star: Star, out: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Validate the star, then publish the six report tables under ``out``.
+
+    Validation runs first and collects every error (a handful of summary rows);
+    any error fails the job before anything is written. ``tables`` gives all six
+    tables where the calendar and the channels come from elsewhere than the sales."""
+    require_valid(tables or star_tables(star))
     position = inventory.inventory_position(star.stock_snapshots, star.fact_sales, star.sku_dim,
                                             star.store_dim).cache()
     try:
@@ -108,9 +119,46 @@ def build_star_report(star: Star, out: str) -> DataFrame:
 
 def build_star_report_from_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Read the star from a folder of CSV files, validate it and publish the report under ``out``."""
+    tables = csv_io.read_star_csv(spark, folder, partial=True)
+    star = Star(tables["sku_dim"], tables["store_dim"], tables["fact_sales"], tables["stock_snapshots"])
+    return build_star_report(star, out, tables)
+
+
+# Sections of the report's figures that hold several items: the column that names the item, and the measures.
+STOCK_FIGURES = ("on_hand_units", "units_28d", "sell_through", "weeks_of_supply")
+REPORT_FIGURES = {
+    "weekly_sales_trend": ("week_start", ("sales",)),
+    "top_movers": ("sku", ("sales", "units", "gross_margin_amt", "discount_amt")),
+    "inventory_by_category": ("category", STOCK_FIGURES),
+    "top_stores": ("store", STOCK_FIGURES),
+}
+FIGURES_SCHEMA = "section string, item string, measure string, value double"
+
+
+def _figures(df: DataFrame, section: str, item: Column, measures: Sequence[str]) -> DataFrame:
+    """Each measure of each row as a (section, item, measure, value) row."""
+    return (df.select(item.cast("string").alias("item"), *[F.col(m).cast("double").alias(m) for m in measures])
+            .unpivot(["item"], list(measures), "measure", "value")
+            .select(F.lit(section).alias("section"), "item", "measure", "value"))
+
+
+def publish_report_figures(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """From a folder of the star's six CSV files to the published report and a table of all its figures.
+
+    The figures are taken from the report tables just written, so they can't differ from them."""
+    build_star_report_from_csv(spark, folder, out)
+    report = {name: spark.read.parquet(f"{out}/{name}") for name in REPORT_TABLES}
     tables = csv_io.read_star_csv(spark, folder)
-    return build_star_report(Star(tables["sku_dim"], tables["store_dim"], tables["fact_sales"],
-                                  tables["stock_snapshots"]), out)
+    weekly = sales.avg_weekly_units(tables["fact_sales"]).select(F.round("avg_weekly_units", 2).alias("avg_weekly_units"))
+    nothing = F.lit(None)
+    parts = [_figures(df, "kpis", nothing, df.columns)
+             for df in (report["kpi_summary"], weekly, inventory.stockout_days(tables["stock_snapshots"]))]
+    parts += [_figures(report[name], name, F.col(item), measures) for name, (item, measures) in REPORT_FIGURES.items()]
+    parts.append(report["as_of_dates"].select(
+        F.lit("latest_snapshot").alias("section"), F.col("latest_snapshot_date").cast("string").alias("item"),
+        nothing.cast("string").alias("measure"), nothing.cast("double").alias("value")))
+    write_counted(reduce(DataFrame.unionByName, parts), f"{out}/figures")
+    return spark.read.schema(FIGURES_SCHEMA).parquet(f"{out}/figures")
 
 
 def build_star_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -169,6 +217,13 @@ def export_star_tables_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stock ledger
 
+def _publish_by_month(df: DataFrame, date_col: str, out: str) -> DataFrame:
+    """Write ``df`` in month partitions, sorted by day so that a read of few days skips row groups."""
+    table = df.withColumn("partition_month", month_start(date_col))
+    write_counted(table, out, partition_by=["partition_month"], sort_by=[date_col])
+    return df.sparkSession.read.schema(table.schema).parquet(out).select(*df.columns)
+
+
 def publish_inventory_ledger(openings: DataFrame, receipts: DataFrame, sales_lines: DataFrame, out: str,
                              end_date: dt.date | None = None) -> DataFrame:
     """Write the daily stock table built by the ledger and return the written table.
@@ -177,10 +232,7 @@ def publish_inventory_ledger(openings: DataFrame, receipts: DataFrame, sales_lin
     stocked pair, so a month makes well-sized files, and a read of one date still
     prunes to one partition."""
     ledger = inventory.inventory_ledger(openings, receipts, sales_lines, end_date)
-    table = ledger.withColumn("snapshot_month", month_start("snapshot_date"))
-    write_counted(table, out, partition_by=["snapshot_month"])
-    return (openings.sparkSession.read.schema(table.schema).parquet(out)
-            .select("snapshot_date", "sku", "store", "on_hand_units"))
+    return _publish_by_month(ledger, "snapshot_date", out)
 
 
 def inventory_ledger_job(spark: SparkSession, base: str) -> DataFrame:
@@ -190,23 +242,39 @@ def inventory_ledger_job(spark: SparkSession, base: str) -> DataFrame:
                                     output_dir(spark, "inventory_ledger", base))
 
 
+def publish_complete_stock_history(snapshots: DataFrame, openings: DataFrame, receipts: DataFrame,
+                                   sales_lines: DataFrame, out: str) -> DataFrame:
+    """Write the daily stock table with its gaps filled by estimates and return the written table."""
+    history = stock_planning.complete_stock_history(snapshots, openings, receipts, sales_lines)
+    return _publish_by_month(history, "snapshot_date", out)
+
+
+def complete_stock_history_job(spark: SparkSession, base: str) -> DataFrame:
+    tables = [read_table(spark, base, name) for name in ("stock_snapshots", "stock_openings", "stock_receipts", "fact_sales")]
+    return publish_complete_stock_history(*tables, output_dir(spark, "complete_stock_history", base))
+
+
 # ---------------------------------------------------------------- till line pricing
 
 class UnknownSkuError(ValueError):
     """Till lines name SKUs that the SKU dimension lacks; nothing was written."""
 
 
-def publish_priced_lines(lines: DataFrame, sku_dim: DataFrame, out: str) -> DataFrame:
-    """Price till lines into a sales-fact table partitioned by order date.
-
-    Fails before writing when any line's SKU is missing from the dimension."""
+def require_known_skus(lines: DataFrame, sku_dim: DataFrame) -> None:
+    """Raise :class:`UnknownSkuError` when any line's SKU is missing from the dimension."""
     unknown = pricing.missing_skus(lines, sku_dim).select("sku").distinct().limit(20).collect()
     if unknown:
         raise UnknownSkuError("till lines with SKUs missing from the SKU dimension: "
                               + ", ".join(str(r.sku) for r in unknown))
+
+
+def publish_priced_lines(lines: DataFrame, sku_dim: DataFrame, out: str) -> DataFrame:
+    """Price till lines into a sales-fact table partitioned by order month.
+
+    Fails before writing when any line's SKU is missing from the dimension."""
+    require_known_skus(lines, sku_dim)
     priced = pricing.price_lines(lines, sku_dim)
-    write_counted(priced, out, partition_by=["order_date"])
-    return lines.sparkSession.read.schema(priced.schema).parquet(out).select(*priced.columns)
+    return _publish_by_month(priced, "order_date", out)
 
 
 def price_order_lines_job(spark: SparkSession, base: str) -> DataFrame:
@@ -225,6 +293,59 @@ def pos_line_exceptions_job(spark: SparkSession, base: str) -> DataFrame:
     return publish_pos_exceptions(read_table(spark, base, "pos_lines"), output_dir(spark, "pos_exceptions", base))
 
 
+# ---------------------------------------------------------------- the whole star from till lines
+
+def rebuild_star(lines: DataFrame, sku_dim: DataFrame, store_dim: DataFrame, openings: DataFrame,
+                 receipts: DataFrame, out: str) -> DataFrame:
+    """Build the star's six tables from till lines and stock movements, and return each category's health.
+
+    The priced lines become the sales and the stock ledger the snapshots. An unknown
+    SKU or a validation error fails the run before anything is written, so the earlier
+    star under ``out`` stays. The inputs must not lie under ``out`` themselves."""
+    require_known_skus(lines, sku_dim)
+    types = {f.name: f.dataType for f in SCHEMAS["fact_sales"].fields}
+    priced = pricing.price_lines(lines, sku_dim).withColumn("return_flag", F.lit(0))
+    fact = priced.select(*[F.col(c).cast(kind).alias(c) for c, kind in types.items() if c in priced.columns])
+    snapshots = inventory.inventory_ledger(openings, receipts, lines)
+    tables = star_tables(Star(sku_dim, store_dim, fact, snapshots))
+    require_valid(tables)
+    for name, df in tables.items():
+        write_counted(df, table_path(out, name))
+    return category_health(read_star(lines.sparkSession, out))
+
+
+def category_health(star: Star) -> DataFrame:
+    """Sales sums and the report's stock view side by side, per category having either."""
+    stock = inventory.inventory_by_category(
+        inventory.inventory_position(star.stock_snapshots, star.fact_sales, star.sku_dim, star.store_dim))
+    sums = ("sales", "discount_amt", "gross_margin_amt")
+    sold = (sales.with_sku_attributes(star.fact_sales.select("sku", "units", *sums), star.sku_dim, cols=["category"])
+            .where(F.col("category").isNotNull()).groupBy("category")
+            .agg(*[money_sum0(c).alias(c) for c in sums], units_sum0("units").alias("units")))
+    return sold.join(stock, "category", "full").select(
+        "category", *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in sums],
+        F.coalesce("units", F.lit(0)).cast("long").alias("units"), *STOCK_FIGURES)
+
+
+def rebuild_star_job(spark: SparkSession, base: str) -> DataFrame:
+    tables = [read_table(spark, base, name)
+              for name in ("pos_lines", "sku_dim", "store_dim", "stock_openings", "stock_receipts")]
+    return rebuild_star(*tables, output_dir(spark, "star_from_tills", base))
+
+
+REBUILD_STAR_SQL = f"""
+WITH RECURSIVE fact_sales AS ({pricing.PRICE_ORDER_LINES_SQL}),
+stock_snapshots AS ({inventory.INVENTORY_LEDGER_SQL}),
+h AS ({inventory.INVENTORY_BY_CATEGORY_SQL}),
+f AS (SELECT d.category, coalesce(sum(sales), 0)::DOUBLE AS sales, coalesce(sum(discount_amt), 0)::DOUBLE AS discount_amt,
+             coalesce(sum(gross_margin_amt), 0)::DOUBLE AS gross_margin_amt, coalesce(sum(units), 0)::BIGINT AS units
+      FROM fact_sales s JOIN sku_dim d ON s.sku = d.sku WHERE d.category IS NOT NULL GROUP BY 1)
+SELECT coalesce(f.category, h.category) AS category, coalesce(sales, 0) AS sales, coalesce(discount_amt, 0) AS discount_amt,
+       coalesce(gross_margin_amt, 0) AS gross_margin_amt, coalesce(units, 0) AS units, on_hand_units, units_28d,
+       sell_through, weeks_of_supply
+FROM f FULL JOIN h ON f.category = h.category
+"""
+
 EXPORT_STAR_TABLES_SQL = """
 SELECT 'DimSKU' AS table_name, count(*)::BIGINT AS row_count FROM sku_dim
 UNION ALL SELECT 'DimStore', count(*) FROM store_dim
@@ -244,7 +365,22 @@ UNION ALL SELECT 'inventory_by_category', count(DISTINCT category) FROM pos
 UNION ALL SELECT 'top_stores', least(15, count(DISTINCT store) FILTER (WHERE region IS NOT NULL)) FROM pos
 """
 
-PRICE_ORDER_LINES_SQL = pricing.PRICE_ORDER_LINES_SQL
-POS_LINE_EXCEPTIONS_SQL = pricing.POS_LINE_EXCEPTIONS_SQL
-FLAT_REVENUE_REPORT_SQL = revenue.FLAT_REVENUE_REPORT_SQL
-INVENTORY_LEDGER_SQL = inventory.INVENTORY_LEDGER_SQL
+
+
+def _figures_sql(query: str, section: str, item: str, measures: Sequence[str]) -> str:
+    """Reference SQL of one section's figures."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{section}' AS section, {item}::VARCHAR AS item, '{m}' AS measure, {m}::DOUBLE AS value FROM ({query})"
+        for m in measures)
+
+
+REPORT_FIGURES_SQL = "\nUNION ALL\n".join([
+    _figures_sql(sales.KPI_SUMMARY_SQL, "kpis", "NULL",
+                 ("sales", "orders", "units", "gross_margin", "gm_pct", "markdown", "markdown_rate", "aov")),
+    _figures_sql(f"SELECT round(avg_weekly_units, 2) AS avg_weekly_units FROM ({sales.AVG_WEEKLY_UNITS_SQL})", "kpis",
+                 "NULL", ("avg_weekly_units",)),
+    _figures_sql(inventory.STOCKOUT_DAYS_SQL, "kpis", "NULL", ("stockout_days",)),
+    *[_figures_sql(query, name, *REPORT_FIGURES[name]) for name, query in (
+        ("weekly_sales_trend", sales.WEEKLY_SALES_TREND_SQL), ("top_movers", sales.TOP_MOVERS_SQL),
+        ("inventory_by_category", inventory.INVENTORY_BY_CATEGORY_SQL), ("top_stores", inventory.TOP_STORES_SQL))],
+    "SELECT 'latest_snapshot', max(snapshot_date)::VARCHAR, NULL, NULL FROM stock_snapshots"])

@@ -86,16 +86,18 @@ def _schema(table: str) -> T.StructType:
 
 
 def read_csv_by_header(spark: SparkSession, path: str, headers: dict[str, str], schema: T.StructType,
-                       required: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
+                       required: tuple[str, ...] = (), multi_line: bool = False, partial: bool = False) -> DataFrame:
     """Read a headered CSV, binding columns by header name and casting to ``schema``.
 
     Columns of ``schema`` whose header is absent (and not required) come back null.
+    A missing required column fails the read; with ``partial`` it is left out of the
+    result instead, so that a later validation can report it with all other errors.
     ``multi_line`` allows quoted line breaks but makes each file one task.
     """
     raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     present = set(raw.columns)
     missing = [h for h in required if h not in present]
-    if missing:
+    if missing and not partial:
         raise MissingColumnsError(f"{path}: missing required column(s) {', '.join(missing)}")
     by_name = {v: k for k, v in headers.items()}
     cols = []
@@ -103,18 +105,18 @@ def read_csv_by_header(spark: SparkSession, path: str, headers: dict[str, str],
         header = by_name.get(field.name)
         if header is not None and header in present:
             cols.append(F.col(f"`{header}`").cast(field.dataType).alias(field.name))
-        else:
+        elif header not in missing:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 
-def read_star_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_star_table(spark: SparkSession, path: str, table: str, partial: bool = False) -> DataFrame:
     """Read one star table exported with the source's headers (``fact_sales`` without ingested_at)."""
     schema = _schema(table)
     headers = STAR_HEADERS[table]
     fields = [f for f in schema.fields if f.name in headers.values()]
     return read_csv_by_header(spark, path, headers, T.StructType(fields), STAR_REQUIRED[table],
-                              multi_line=table in FREE_TEXT)
+                              multi_line=table in FREE_TEXT, partial=partial)
 
 
 def read_flat_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -146,9 +148,11 @@ STAR_EXPORT_NAMES = {"sku_dim": "DimSKU", "store_dim": "DimStore", "fact_sales":
                      "stock_snapshots": "FactInventorySnapshot", "calendar": "DimDate", "channel": "DimChannel"}
 
 
-def read_star_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_star_csv(spark: SparkSession, folder: str, partial: bool = False) -> dict[str, DataFrame]:
     """Read all six star tables of a CSV export folder (``DimSKU``, ``DimStore``,
     ``FactSales``, ``FactInventorySnapshot``, ``DimDate``, ``DimChannel``; each a
-    file or a folder of part files), bound by header name and typed."""
+    file or a folder of part files), bound by header name and typed. With ``partial``,
+    a table that lacks required columns is read without them."""
     base = folder.rstrip("/")
-    return {table: read_star_table(spark, f"{base}/{name}", table) for table, name in STAR_EXPORT_NAMES.items()}
+    return {table: read_star_table(spark, f"{base}/{name}", table, partial)
+            for table, name in STAR_EXPORT_NAMES.items()}

@@ -21,7 +21,7 @@ def empty_dir(spark, tmp_path_factory):
 JOBS = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")]
 PUBLISH = ["build_star_report_job", "flat_revenue_report_job", "export_star_tables_job", "inventory_ledger_job",
-           "price_order_lines_job", "pos_line_exceptions_job"]
+           "price_order_lines_job", "pos_line_exceptions_job", "complete_stock_history_job", "rebuild_star_job"]
 STREAMS = ["sales_incremental_load", "streaming_store_day_sales", "streaming_weekly_sales", "arrival_running_totals",
            "snapshot_upsert", "streaming_stockout_alerts"]
 NOT_ON_EMPTY = {"return_propensity_model"}  # a model cannot be fitted without labelled lines

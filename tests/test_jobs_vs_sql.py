@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfwise.functions import calendar
-from shelfwise.operators import inventory, quality
+from shelfwise.operators import inventory, pricing, quality, revenue, stock_planning
 from shelfwise.plans import jobs, publish
 from shelfwise.sources.tables import read_star, read_table, table_stream_path
 from shelfwise.streaming import sales_stream, snapshot_stream
@@ -18,6 +18,21 @@ def _ledger(spark, base, out):
                                             read_table(spark, base, "fact_sales"), out)
 
 
+def _history(spark, base, out):
+    tables = ("stock_snapshots", "stock_openings", "stock_receipts", "fact_sales")
+    return publish.publish_complete_stock_history(*[read_table(spark, base, t) for t in tables], out)
+
+
+def _rebuilt(spark, base, out):
+    tables = ("pos_lines", "sku_dim", "store_dim", "stock_openings", "stock_receipts")
+    return publish.rebuild_star(*[read_table(spark, base, t) for t in tables], out)
+
+
+def _csv_report(spark, base, out):
+    publish.export_star_tables(read_star(spark, base), f"{out}/csv")
+    return publish.publish_report_figures(spark, f"{out}/csv", f"{out}/report")
+
+
 def _stream(fn, table):
     def run(spark, base, out):
         return fn(spark, table_stream_path(base, table), f"{out}/table", f"{out}/checkpoint")
@@ -29,13 +44,16 @@ CASES = {
     "export_star_tables": (lambda s, b, o: publish.export_star_tables(read_star(s, b), o),
                            publish.EXPORT_STAR_TABLES_SQL),
     "flat_revenue_report": (lambda s, b, o: publish.flat_revenue_report(read_table(s, b, "flat_orders"), o),
-                            publish.FLAT_REVENUE_REPORT_SQL),
+                            revenue.FLAT_REVENUE_REPORT_SQL),
     "inventory_ledger": (_ledger, inventory.INVENTORY_LEDGER_SQL),
+    "complete_stock_history": (_history, stock_planning.COMPLETE_STOCK_HISTORY_SQL),
+    "rebuild_star": (_rebuilt, publish.REBUILD_STAR_SQL),
+    "report_figures": (_csv_report, publish.REPORT_FIGURES_SQL),
     "price_order_lines": (lambda s, b, o: publish.publish_priced_lines(read_table(s, b, "pos_lines"),
                                                                        read_table(s, b, "sku_dim"), o),
-                          publish.PRICE_ORDER_LINES_SQL),
+                          pricing.PRICE_ORDER_LINES_SQL),
     "pos_line_exceptions": (lambda s, b, o: publish.publish_pos_exceptions(read_table(s, b, "pos_lines"), o),
-                            publish.POS_LINE_EXCEPTIONS_SQL),
+                            pricing.POS_LINE_EXCEPTIONS_SQL),
     "stock_reconciliation": (lambda s, b, o: jobs.stock_reconciliation(s, b), inventory.STOCK_RECONCILIATION_SQL),
     "shrink_by_store": (lambda s, b, o: jobs.shrink_by_store(s, b), inventory.SHRINK_BY_STORE_SQL),
     "calendar_dim": (lambda s, b, o: jobs.calendar_dim(s, b), calendar.CALENDAR_DIM_SQL),

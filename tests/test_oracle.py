@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.operators import approx, inventory, measures, pricing, quality, revenue, sales
+from shelfwise.operators import (
+    agreement,
+    approx,
+    customers,
+    inventory,
+    measures,
+    pricing,
+    quality,
+    revenue,
+    sales,
+    stock_planning,
+)
 from shelfwise.plans import jobs
 from tests.oracle import compare, duck
 
@@ -79,6 +90,12 @@ CASES = {
     "sales_null_profile": (jobs.sales_null_profile, quality.SALES_NULL_PROFILE_SQL),
     "brand_spelling_variants": (jobs.brand_spelling_variants, quality.BRAND_SPELLING_VARIANTS_SQL),
     "approx_heavy_hitter_skus": (jobs.approx_heavy_hitter_skus, approx.APPROX_HEAVY_HITTER_SKUS_SQL),
+    "stock_transfer_plan": (jobs.stock_transfer_plan, stock_planning.STOCK_TRANSFER_PLAN_SQL),
+    "stock_age_by_receipt": (jobs.stock_age_by_receipt, stock_planning.STOCK_AGE_BY_RECEIPT_SQL),
+    "stockout_lost_sales": (jobs.stockout_lost_sales, stock_planning.STOCKOUT_LOST_SALES_SQL),
+    "metric_agreement_audit": (jobs.metric_agreement_audit, agreement.METRIC_AGREEMENT_SQL),
+    "skus_bought_together": (jobs.skus_bought_together, customers.SKUS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
 }
 
 
