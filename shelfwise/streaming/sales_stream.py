@@ -42,12 +42,16 @@ def merge_new_lines(batch: DataFrame, target: str) -> None:
     dates, so the target scan is pruned); ``subtract`` compares whole rows with
     nulls equal. Replaying a batch whose append already committed adds nothing."""
     spark = batch.sparkSession
-    lines = batch.select(*SALES_COLUMNS).dropDuplicates()
-    if path_exists(spark, target):
-        dates = [r[0] for r in lines.select("order_date").distinct().collect()]
-        stored = spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(F.col("order_date").isin(dates))
-        lines = lines.subtract(stored.select(*SALES_COLUMNS))
-    lines.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(target)
+    lines = batch.select(*SALES_COLUMNS).dropDuplicates().persist()
+    try:
+        new = lines
+        if path_exists(spark, target):
+            dates = [r[0] for r in lines.select("order_date").distinct().collect()]
+            stored = spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(F.col("order_date").isin(dates))
+            new = lines.subtract(stored.select(*SALES_COLUMNS))
+        new.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(target)
+    finally:
+        lines.unpersist()
 
 
 def incremental_sales_load(spark: SparkSession, source: str, target: str, checkpoint: str,

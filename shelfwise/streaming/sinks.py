@@ -28,6 +28,15 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of change of a single file; empty for a folder or a missing path."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    status = fs.getFileStatus(p)
+    return f"@{status.getLen()}-{status.getModificationTime()}"
+
+
 def _marker(staging: str, batch_id: int) -> str:
     """Marker file saying that a batch is fully staged."""
     return f"{staging.rstrip('/')}/_staged_batch_{batch_id}"

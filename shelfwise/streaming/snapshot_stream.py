@@ -40,7 +40,11 @@ def upsert_snapshots(batch: DataFrame, target: str, staging: str, batch_id: int
         rows = batch.groupBy(*KEY).agg(newest.alias("on_hand_units")).select(*SNAPSHOT_COLUMNS)
     else:
         rows = batch.select(*SNAPSHOT_COLUMNS).dropDuplicates(KEY)
-    upsert_partitions(rows, target, KEY, "snapshot_date", staging, SCHEMAS["stock_snapshots"], batch_id)
+    rows = rows.persist()
+    try:
+        upsert_partitions(rows, target, KEY, "snapshot_date", staging, SCHEMAS["stock_snapshots"], batch_id)
+    finally:
+        rows.unpersist()
 
 
 def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from shelfwise.plans import streams
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming import sales_stream, snapshot_stream
 
@@ -132,3 +133,12 @@ def test_a_day_and_its_reload_in_one_batch_keep_the_newer_file(spark, tmp_path):
         os.utime(f"{src}/{name}.parquet", (time, time))
     out = snapshot_stream.snapshot_upsert(spark, src, str(tmp_path / "target"), str(tmp_path / "ck"))
     assert {r.on_hand_units for r in out.collect()} == {7}
+
+
+def test_a_replaced_table_file_is_read_anew(spark, tmp_path):
+    one = line(D(2024, 1, 1), "O1", "S1", "T1", 1, "1.00", dt.datetime(2024, 1, 2))
+    two = line(D(2024, 1, 1), "O2", "S1", "T1", 1, "2.00", dt.datetime(2024, 1, 2))
+    for lines in ([one], [one, two]):
+        land(spark, str(tmp_path), "fact_sales", lines, SCHEMAS["fact_sales"])
+        assert streams.sales_incremental_load(spark, str(tmp_path)).count() == len(lines)
+        assert streams.sales_incremental_load(spark, str(tmp_path)).count() == len(lines)
