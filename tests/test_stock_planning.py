@@ -9,19 +9,13 @@ import pytest
 
 from shelfwise.operators import customers, stock_planning
 from shelfwise.plans import publish
-from shelfwise.sources.tables import SCHEMAS
+from tests.rows import table
 
 
 def day(n: int) -> dt.date:
     return dt.date(2024, 1, n)
 
 
-def table(spark, name, columns, rows):
-    """Rows of a table given by some of its columns; the others are null."""
-    full = [tuple(dict(zip(columns, r, strict=True)).get(f) for f in SCHEMAS[name].names) for r in rows]
-    return spark.createDataFrame(full, SCHEMAS[name])
-
-
 def snapshots(spark, *rows):
     return table(spark, "stock_snapshots", ("snapshot_date", "sku", "store", "on_hand_units"), rows)
 
