@@ -250,7 +250,8 @@ def publish_complete_stock_history(snapshots: DataFrame, openings: DataFrame, re
 
 
 def complete_stock_history_job(spark: SparkSession, base: str) -> DataFrame:
-    tables = [read_table(spark, base, name) for name in ("stock_snapshots", "stock_openings", "stock_receipts", "fact_sales")]
+    tables = [read_table(spark, base, name)
+              for name in ("stock_snapshots", "stock_openings", "stock_receipts", "fact_sales")]
     return publish_complete_stock_history(*tables, output_dir(spark, "complete_stock_history", base))
 
 

@@ -110,3 +110,17 @@ def test_a_star_that_fails_leaves_the_earlier_one(spark, tmp_path):
     with pytest.raises(publish.UnknownSkuError):
         publish.rebuild_star(till("X", 2), *rest)
     assert spark.read.parquet(str(tmp_path / "fact_sales.parquet")).first().units == 2
+
+
+def test_csv_files_with_errors_are_all_reported_and_nothing_is_written(spark, tmp_path):
+    files = {"DimSKU": "SKU,Category,Brand\nS,Home,B\n", "DimStore": "Store\nT\n", "DimDate": "Date\n2024-01-01\n",
+             "DimChannel": "Channel\nStore\n", "FactInventorySnapshot": "SnapshotDate,SKU,Store,OnHandUnits\n2024-01-01,S,T,-1\n",
+             "FactSales": "OrderDate,OrderID,SKU,Store,Channel,Units,Sales,DiscountAmt,GrossMarginAmt,ReturnFlag\n"
+                          "2024-01-01,O,S,T,Store,-1,1.00,0.00,0.50,0\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(publish.ValidationFailed) as failed:
+        publish.publish_report_figures(spark, str(tmp_path), str(tmp_path / "report"))
+    for error in ("base_price", "region", "week_start", "negative_units=1", "negative_on_hand=1"):
+        assert error in str(failed.value)
+    assert not (tmp_path / "report").exists()
