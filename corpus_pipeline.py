@@ -22,9 +22,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, once if its row is repeated."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each group of near copies, once if its row is repeated.
+
+    Different texts under one id stay unless all of them are copies. Without an id a text stays.
+    """
+    groups = near_duplicates.near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return docs.join(groups.where(~F.col("kept")), "doc_id", "left_anti").select(docs.columns).dropDuplicates(
+        ["doc_id", "text"])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

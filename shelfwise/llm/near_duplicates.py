@@ -27,8 +27,9 @@ from shelfwise.llm.links import components
 from shelfwise.llm.words import ALPHANUMERIC, Splitter, mix, utf8
 
 SHINGLE_WORDS = 5
-ENTRIES = 16
-ENTRY_SHINGLES = 4
+# Two texts at the similarity of 0.8 share about half of their entries, so that one of 20 is missed by chance only.
+ENTRIES = 20
+ENTRY_SHINGLES = 3
 # Texts compared in one go. Larger groups are split, see near_duplicates().
 BLOCK_TEXTS = 256
 BLOCK_WORDS = 1_000_000
@@ -45,7 +46,7 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def by_occurrence(runs: np.ndarray) -> np.ndarray:
-    """The same runs, the n-th repeat of a run told from the others."""
+    """The same runs, the n-th repeat of a run told from its first occurrence, which stays as it is."""
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     new = np.r_[True, ranked[1:] != ranked[:-1]]
@@ -54,7 +55,7 @@ def by_occurrence(runs: np.ndarray) -> np.ndarray:
     place = np.arange(len(runs))
     occurrence = np.empty(len(runs), np.uint64)
     occurrence[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    return mix(runs + occurrence * ODD[9])
+    return np.where(occurrence > 0, mix(runs + occurrence * ODD[9]), runs)
 
 
 def distinct(runs: np.ndarray) -> np.ndarray:

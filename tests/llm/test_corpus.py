@@ -91,6 +91,27 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_repeated_line_hides_no_near_copy():
+    """A sketch must not change as a whole because one text repeats a few words."""
+    text = np.arange(1, 301, dtype=np.uint32)
+    repeated = np.r_[text, text[:6]]
+    first, second = (set(near_duplicates.sketch(near_duplicates.by_occurrence(near_duplicates.shingles(t))).tolist())
+                     for t in (text, repeated))
+    assert len(first & second) > near_duplicates.ENTRIES / 2
+
+
+def test_one_of_each_group_loses_no_other_text(spark):
+    a, b, c, d = sentences(10, 4, VOCABULARY)
+    rows = [(1, a), (2, a + " end"), (3, b), (3, b), (4, a), (4, c), (None, d), (None, c + " " + d), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert set(found.values()) == {1}
+    assert {(1, a), (3, b), (4, c), (None, d), (None, c + " " + d), (5, None), (6, "")} <= set(found)
+    assert (2, a + " end") not in found
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 150)] + [(7, 7)]
     found = components(Workspace(spark, "test"), spark.createDataFrame(links, "a long, b long"))
