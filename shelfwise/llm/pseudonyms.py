@@ -25,8 +25,9 @@ ROUNDS = 8
 DATE_FIRST, DATE_END = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# An address is only looked for where a run of its characters begins, so a very long run takes no more than one pass.
 PERSONAL = re.compile(r"""
-    (?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
+    (?<![A-Za-z0-9._%+-])[._%+-]*+(?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
   | (?<!\w)(?P<account>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)(?!\w)
   | (?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])
@@ -138,10 +139,11 @@ def replacer(key: bytes, back: bool = False):
         def replace(text: str) -> tuple[str, list[dict[str, object]]]:
             found, out, done = [], [], 0
             for m in PERSONAL.finditer(text):
-                new = known(m.lastgroup, m[0])
+                start = m.start(m.lastgroup)
+                new = known(m.lastgroup, m[m.lastgroup])
                 if new is not None:
-                    found.append({"kind": m.lastgroup, "start": m.start(), "end": m.end()})
-                    out += text[done:m.start()], new
+                    found.append({"kind": m.lastgroup, "start": start, "end": m.end()})
+                    out += text[done:start], new
                     done = m.end()
             return "".join(out) + text[done:], found
         return replace

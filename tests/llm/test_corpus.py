@@ -158,6 +158,14 @@ def test_pseudonyms_keep_format_and_links_and_can_be_undone(spark):
     assert [back[k].text for k in range(10)] == [text, "x " + text, *ODD]
 
 
+def test_very_long_words_take_one_pass():
+    """Made-up runs without a blank, which a search from every letter would take hours for."""
+    replace = pseudonyms.replacer(b"key")()
+    for run in ("z1" * 500_000, "z.1-" * 250_000, "eyJ" * 300_000):
+        assert replace(run) == (run, []) and not list(secrets.spans(run))
+    assert [f["start"] for f in replace("..-anna@mail.example.com")[1]] == [3]
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     taken = [pseudonyms.permuted(x, size, b"k", "test") for x in range(size)]
