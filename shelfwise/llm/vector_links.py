@@ -2,14 +2,14 @@
 
 Vectors that fall on the same sides of random planes give first neighbour lists.
 Then every vector's neighbours, in both directions, are compared with each other,
-and each keeps the best it has met. Pairs that reach the threshold are links. A
-list whose every entry does is saturated: there may be more. So the first vectors
-of such groups are searched again among themselves, with all lists free for links
-between groups, until no groups meet. Links are then counted by blocked products
-within each group, so dense groups need no list of all their pairs.
-
-A fixed number of vectors is audited against all others. If too many of their links
-are missing, the search goes on from new planes.
+and each keeps the best it has met. Pairs that reach the threshold are links. Of all
+pairs measured, those that join different groups are kept, however full the lists are.
+
+Each further search starts from new planes and knows the groups found so far. A vector
+then has a list of its own for neighbours in other groups, so that a dense group
+doesn't hide what it touches. The search ends when it joins hardly any more groups and
+an audit of some vectors against all others finds their links. Links are then counted
+by blocked products within each group, so dense groups need no list of all their pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from shelfwise.llm.links import components
 NEIGHBOURS = 6
 CELL, BLOCK = 256, 512
 FORESTS, ROUNDS = 3, 2
+# A search that joins no more than this share of the groups is the last.
+JOINED = 0.005
 AUDITED, RECALL = 200, 0.98
 
 
@@ -55,8 +57,28 @@ def packed(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame,
     return vectors.select(F.col(id_col).alias("id"), vector_col).mapInArrow(run, f"id {name}, vector binary"), kind
 
 
-def best_pairs(blocks: DataFrame, kind: str, most: int) -> DataFrame:
-    """Compares the vectors (key, id, vector) that share a key; each one's ``most`` best partners."""
+def joining(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all that the matrix ``close`` links, without those between what is joined already."""
+    left, a, b = close.any(axis=1), [], []
+    for root in np.flatnonzero(left):
+        stack = [root] if left[root] else []
+        left[root] = False
+        while stack:
+            x = stack.pop()
+            near = np.flatnonzero(close[x] & left)
+            left[near] = False
+            a += [x] * len(near)
+            b += near.tolist()
+            stack += near.tolist()
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def best_pairs(blocks: DataFrame, kind: str, most: int, threshold: float) -> DataFrame:
+    """Compares the vectors (key, id, group, vector) that share a key.
+
+    Each one's ``most`` best partners in its own group and in others, and links
+    that join all groups with a pair at the threshold.
+    """
     ids = arrow_type(blocks.schema["id"].dataType)
     name = blocks.schema["id"].dataType.simpleString()
 
@@ -64,58 +86,73 @@ def best_pairs(blocks: DataFrame, kind: str, most: int) -> DataFrame:
         for held in consecutive(batches, BLOCK):
             if len(held) < 2:
                 continue
-            rows = unit([vector for _, vector in held], kind)
+            rows = unit([vector for _, _, vector in held], kind)
             cosine = rows @ rows.T
-            np.fill_diagonal(cosine, -2)
+            number: dict[object, int] = {}
+            group = np.array([number.setdefault(g, len(number)) for _, g, _ in held])
+            same = group[:, None] == group
             k = min(most, len(held) - 1)
-            best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            own = pa.array([x for x, _ in held], ids)
+            found = [joining((cosine >= threshold) & ~same)]
+            np.fill_diagonal(cosine, -2)
+            for side in (same, ~same) if len(number) < len(held) else (~same,):
+                masked = np.where(side, cosine, -2)
+                best = np.argpartition(-masked, k - 1, axis=1)[:, :k]
+                a, at = np.nonzero(np.take_along_axis(masked, best, axis=1) > -2)
+                found.append((a, best[a, at]))
+            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+            own = pa.array([x for x, _, _ in held], ids)
             yield pa.RecordBatch.from_arrays(
-                [own.take(pa.array(np.repeat(np.arange(len(held)), k))), own.take(pa.array(best.ravel())),
-                 pa.array(np.take_along_axis(cosine, best, axis=1).ravel())], names=["a", "b", "cosine"])
+                [own.take(pa.array(a)), own.take(pa.array(b)), pa.array(cosine[a, b]), pa.array(same[a, b])],
+                names=["a", "b", "cosine", "same"])
 
-    return (blocks.select("key", "id", "vector").repartition("key").sortWithinPartitions("key", "id")
-            .mapInArrow(run, f"a {name}, b {name}, cosine double"))
+    return (blocks.select("key", "id", "group", "vector").repartition("key").sortWithinPartitions("key", "id")
+            .mapInArrow(run, f"a {name}, b {name}, cosine double, same boolean"))
 
 
 def nearest(pairs: DataFrame) -> DataFrame:
-    """Each vector's best neighbours among all pairs (a, b, cosine)."""
-    pairs = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+    """Each vector's best neighbours among all pairs (a, b, cosine, same), in its own group and in others."""
+    pairs = pairs.groupBy("a", "b", "same").agg(F.max("cosine").alias("cosine"))
+    rank = F.row_number().over(Window.partitionBy("a", "same").orderBy(F.desc("cosine"), "b"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "cosine", "same")
 
 
-def search(work: Workspace, vectors: DataFrame, count: int, kind: str, seed: int) -> DataFrame:
-    """Neighbour lists (a, b, cosine) of all ``vectors`` by NN-descent."""
+def search(work: Workspace, vectors: DataFrame, count: int, kind: str, seed: int, threshold: float) -> DataFrame:
+    """Links (a, b) between the groups of ``vectors`` (id, group, vector), by NN-descent."""
     bits = max(0, ceil(log2(max(count, 1) / CELL)))
+    trees = FORESTS
     name = vectors.schema["id"].dataType.simpleString()
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unit(batch.column(1).to_pylist(), kind) if len(batch) else np.zeros((0, 1))
-            planes = np.random.default_rng(seed).normal(size=(rows.shape[1], FORESTS * bits))
-            sides = (rows @ planes > 0).reshape(len(rows), FORESTS, bits)
-            for forest in range(FORESTS):
-                cell = sides[:, forest] @ (1 << np.arange(bits)) * FORESTS + forest if bits else np.full(len(rows), forest)
-                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), batch.column(0), batch.column(1)],
-                                                 names=["cell", "id", "vector"])
-
-    placed = work.save(vectors.select("id", "vector").mapInArrow(cells, f"cell long, id {name}, vector binary"))
+            rows = unit(batch.column(2).to_pylist(), kind) if len(batch) else np.zeros((0, 1))
+            planes = np.random.default_rng(seed).normal(size=(rows.shape[1], trees * bits))
+            sides = (rows @ planes > 0).reshape(len(rows), trees, bits)
+            for tree in range(trees):
+                cell = sides[:, tree] @ (1 << np.arange(bits)) * trees + tree if bits else np.full(len(rows), tree)
+                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), *batch.columns],
+                                                 names=["cell", "id", "group", "vector"])
+
+    placed = work.save(vectors.select("id", "group", "vector")
+                       .mapInArrow(cells, f"cell long, id {name}, group {name}, vector binary"))
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     first = placed.join(parts, "cell").withColumn(
         "key", F.xxhash64("cell", F.pmod(F.xxhash64("id", F.lit(seed)), "parts")))
-    lists = work.save(nearest(best_pairs(first, kind, NEIGHBOURS)))
+    met = work.save(best_pairs(first, kind, NEIGHBOURS, threshold))
     work.drop(placed)
+    link = ~F.col("same") & (F.col("cosine") >= threshold)
+    links, lists = met.where(link).select("a", "b"), work.save(nearest(met))
     for _ in range(ROUNDS):
         near = (lists.select(F.col("a").alias("hub"), F.col("b").alias("id"))
                 .union(lists.select(F.col("b").alias("hub"), F.col("a").alias("id"))).distinct())
         parts = near.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
         blocks = near.join(parts, "hub").join(vectors, "id").withColumn(
             "key", F.xxhash64("hub", F.pmod(F.xxhash64("id"), "parts")))
-        better = work.save(nearest(best_pairs(blocks, kind, NEIGHBOURS // 2).union(lists)))
+        met = work.save(best_pairs(blocks, kind, NEIGHBOURS // 2, threshold))
+        links = links.union(met.where(link).select("a", "b"))
+        better = work.save(nearest(met.union(lists)))
         work.drop(lists)
         lists = better
-    return lists
+    return links.distinct()
 
 
 def count_links(groups: DataFrame, kind: str, threshold: float) -> DataFrame:
@@ -143,25 +180,32 @@ def count_links(groups: DataFrame, kind: str, threshold: float) -> DataFrame:
             .mapInArrow(run, f"id {name}, links long").groupBy("id").agg((F.sum("links") - 1).alias("n_links")))
 
 
-def missing_share(vectors: DataFrame, counted: DataFrame, kind: str, threshold: float) -> float:
-    """Share of the audited vectors' links that ``counted`` lacks, by comparison with all vectors."""
-    audited = vectors.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(AUDITED).select("id", "vector").collect()
+def recall(vectors: DataFrame, counted: DataFrame, kind: str, threshold: float) -> float:
+    """Share of their links that audited vectors have in ``counted`` (id, n_links, component).
+
+    Every group counts the same, so a large one doesn't hide what small ones lack.
+    """
+    audited = (vectors.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(AUDITED).join(counted, "id")
+               .select("vector", "n_links", "component").collect())
     if not audited:
-        return 0.0
+        return 1.0
     shared = vectors.sparkSession.sparkContext.broadcast([bytes(row.vector) for row in audited])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = unit(shared.value, kind)
         total = np.zeros(len(sample), np.int64)
         for batch in batches:
-            if len(batch):
-                met = unit(batch.column(0).to_pylist(), kind) @ sample.T >= threshold
-                total += batch.column(1).to_numpy() @ met
-        yield pa.RecordBatch.from_arrays([pa.array([int(total.sum())])], names=["n"])
+            for low in range(0, len(batch), BLOCK):
+                part = batch.slice(low, BLOCK)
+                total += part.column(1).to_numpy() @ (unit(part.column(0).to_pylist(), kind) @ sample.T >= threshold)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sample))), pa.array(total)], names=["k", "n"])
 
-    there = vectors.select("vector", "copies").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] - len(audited)
-    found = counted.where(F.col("id").isin([row.id for row in audited])).agg(F.sum("n_links")).first()[0] or 0
-    return 1 - found / there if there else 0.0
+    there = vectors.select("vector", "copies").mapInArrow(run, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
+    shares: dict[object, list[float]] = {}
+    for k, n in there.collect():
+        if n > 1:
+            shares.setdefault(audited[k].component, []).append(audited[k].n_links / (n - 1))
+    return float(np.mean([np.mean(x) for x in shares.values()])) if shares else 1.0
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -179,29 +223,25 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               .orderBy(F.desc("count"), "length").first())
     usable = rows.where(F.length("vector") == (length.length if length else 0))
     distinct = work.save(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    count, found, seed = distinct.count(), None, 0
+    count, found, seed, joined = distinct.count(), None, 0, 0
+    grouped = distinct.withColumn("group", F.col("id"))
     while True:
-        lists = search(work, distinct, count, kind, seed)
-        links = lists.where(F.col("cosine") >= threshold).select("a", "b")
+        links = search(work, grouped, count, kind, seed, threshold)
         found = work.save(links if found is None else found.union(links))
-        while True:  # saturated groups
-            groups = components(work, found)
-            heads = groups.groupBy("component").count().where(F.col("count") > NEIGHBOURS).select(
-                F.col("component").alias("id"))
-            heads = work.save(distinct.join(heads, "id", "left_semi"))
-            size = heads.count()
-            more = search(work, heads, size, kind, seed).where(F.col("cosine") >= threshold) if size > 1 else None
-            if more is None or more.isEmpty():
-                break
-            found = work.save(found.union(more.select("a", "b")))
-        counted = work.save(count_links(distinct.join(groups, "id"), kind, threshold))
-        single = distinct.join(counted, "id", "left").select(
-            "id", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
-        if missing_share(distinct, single, kind, threshold) <= 1 - RECALL:
-            break
+        groups = components(work, found)
+        size = groups.agg(F.count("*").alias("ids"), F.countDistinct("component").alias("groups")).first()
+        more, joined = size.ids - size.groups - joined, size.ids - size.groups
+        grouped = work.save(distinct.join(groups, "id", "left").select(
+            "id", "vector", "copies", F.coalesce("component", "id").alias("group")))
         seed += 1
-    known = work.save(distinct.join(single, "id").join(groups, "id", "left").select(
-        "vector", "n_links", F.coalesce("component", "id").alias("component")))
+        if more > JOINED * size.groups:
+            continue
+        counted = count_links(distinct.join(groups, "id"), kind, threshold)
+        known = work.save(grouped.join(counted, "id", "left").select(
+            "id", "vector", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.col("group").alias("component")))
+        if recall(distinct, known.drop("vector"), kind, threshold) >= RECALL:
+            break
+    known = known.drop("id")
     component = F.coalesce("component", "id")
     return rows.join(known, "vector", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

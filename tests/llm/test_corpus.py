@@ -250,6 +250,20 @@ def test_vector_links_by_brute_force(spark):
     assert vector_links.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_groups_that_touch_at_their_edges_are_one(spark):
+    make = np.random.default_rng(5)
+    centre = np.zeros((2, 64))
+    centre[0, 0], centre[1, :2] = 1, (0.94, math.sqrt(1 - 0.94 ** 2))
+    rows = np.repeat(centre, 200, axis=0) + make.normal(size=(400, 64)) * 0.018
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    assert 0 < close[:200, 200:].sum() < 400
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = by_id(vector_links.link_vectors(vectors), "vec_id")
+    assert {r.component_id for r in found.values()} == {0}
+    assert [found[k].n_links for k in range(400)] == (close.sum(axis=1) - 1).tolist()
+
+
 def test_documents_of_token_files_span_blocks(spark, tmp_path):
     ids = [[5, 6, 0, 0, 7, 7, 7, 7, 7, 7, 7, 0], [1, 0, 2, 3], [], [0]]
     for k, file in enumerate(ids):
