@@ -15,7 +15,7 @@ by blocked products within each group, so dense groups need no list of all their
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,12 @@ from shelfwise.llm.links import components
 
 NEIGHBOURS = 6
 CELL, BLOCK = 256, 512
-FORESTS, ROUNDS = 3, 2
+ROUNDS = 2
+# The share of pairs at the threshold that one search's planes may separate in every forest.
+SEPARATED = 0.05
 # A search that joins no more than this share of the groups is the last.
 JOINED = 0.005
-AUDITED, RECALL = 200, 0.98
+AUDITED, RECALL = 2000, 0.98
 
 
 def unit(vectors: list[bytes], kind: str) -> np.ndarray:
@@ -116,10 +118,16 @@ def nearest(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "cosine", "same")
 
 
+def forests(bits: int, threshold: float) -> int:
+    """So many forests of ``bits`` planes that few pairs at the threshold are separated in all of them."""
+    together = (1 - acos(max(-1.0, min(1.0, threshold))) / pi) ** bits
+    return ceil(log(SEPARATED) / log(1 - together)) if together < 1 - SEPARATED else 1
+
+
 def search(work: Workspace, vectors: DataFrame, count: int, kind: str, seed: int, threshold: float) -> DataFrame:
     """Links (a, b) between the groups of ``vectors`` (id, group, vector), by NN-descent."""
     bits = max(0, ceil(log2(max(count, 1) / CELL)))
-    trees = FORESTS
+    trees = forests(bits, threshold)
     name = vectors.schema["id"].dataType.simpleString()
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

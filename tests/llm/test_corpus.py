@@ -264,6 +264,20 @@ def test_groups_that_touch_at_their_edges_are_one(spark):
     assert [found[k].n_links for k in range(400)] == (close.sum(axis=1) - 1).tolist()
 
 
+def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL", 8)  # as many planes as a table of 100,000 vectors has
+    make = np.random.default_rng(6)
+    rows = make.normal(size=(3000, 64))
+    rows[2000:] = rows[0] + make.normal(size=(1000, 64)) * 0.1
+    rows[1000:1300] = rows[100:400] + make.normal(size=(300, 64)) * 0.29
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert 200 < (links[100:400] == 1).sum()
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = by_id(vector_links.link_vectors(vectors), "vec_id")
+    assert sum(found[k].n_links != links[k] for k in range(3000)) <= 6
+
+
 def test_documents_of_token_files_span_blocks(spark, tmp_path):
     ids = [[5, 6, 0, 0, 7, 7, 7, 7, 7, 7, 7, 0], [1, 0, 2, 3], [], [0]]
     for k, file in enumerate(ids):
