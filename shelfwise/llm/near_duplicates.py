@@ -1,8 +1,9 @@
 """Near-duplicate documents by Order MinHash, verified by banded alignment.
 
 A sketch keeps, for each of several hash functions, the few smallest of the
-text's five-word shingles in the order in which they stand in the text. Repeated
-shingles are told apart by their occurrence. Two texts share such an entry only
+text's five-word shingles in the order in which each first occurs. A text with
+repeats has a second sketch, in which they are told apart by their occurrence, so that
+copies meet however often they repeat a line. Two texts share such an entry only
 if they share these shingles in the same order, so sketches follow edit
 similarity rather than mere overlap.
 
@@ -77,6 +78,13 @@ def sketch(runs: np.ndarray) -> np.ndarray:
     return mix(np.concatenate(found)[:ENTRIES] ^ ODD[40:40 + ENTRIES]).view(np.int64)
 
 
+def entries_of(words: np.ndarray) -> np.ndarray:
+    """The entries of a text's distinct shingles and, if some repeat, those of all its shingles."""
+    runs = shingles(words)
+    once = distinct(runs)
+    return sketch(once) if len(once) == len(runs) else np.union1d(sketch(once), sketch(by_occurrence(runs)))
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, similarity: float) -> float:
     """Shingles matched in order, as a share of all shingles of both texts.
 
@@ -195,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 digests.append(hashlib.blake2b((own if len(own) else raw).tobytes(), digest_size=16,
                                                person=b"words" if len(own) else b"bytes").digest()
                                if len(raw) else None)
-                entries.append(sketch(by_occurrence(shingles(own.astype(np.uint32)))) if len(own) else [])
+                entries.append(entries_of(own.astype(np.uint32)) if len(own) else [])
             return {"digest": digests, "n_words": np.diff(ends), "entries": entries}
         return sketches
 

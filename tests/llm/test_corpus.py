@@ -100,6 +100,14 @@ def test_a_repeated_line_hides_no_near_copy():
     assert len(first & second) > near_duplicates.ENTRIES / 2
 
 
+@pytest.mark.parametrize("times", [5, 50])
+def test_copies_meet_however_often_a_line_repeats(times):
+    text = np.arange(1, 301, dtype=np.uint32)
+    repeated = np.r_[text[:100], np.tile(text[100:200], times), text[200:]]
+    first, second = (set(near_duplicates.entries_of(t).tolist()) for t in (text, repeated))
+    assert len(first & second) > near_duplicates.ENTRIES / 2
+
+
 def test_one_of_each_group_loses_no_other_text(spark):
     a, b, c, d = sentences(10, 4, VOCABULARY)
     rows = [(1, a), (2, a + " end"), (3, b), (3, b), (4, a), (4, c), (None, d), (None, c + " " + d), (5, None), (6, "")]
