@@ -82,6 +82,15 @@ def luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits)))
 
 
+def card_number(text: str) -> str | None:
+    """The shortest valid card number at the start of ``text`` that ends before a separator or with the text."""
+    for k in [*(m.start() for m in re.finditer("[ -]", text)), len(text)]:
+        digits = re.sub(r"\D", "", text[:k])
+        if len(digits) >= 13 and luhn(digits) % 10 == 0:
+            return text[:k]
+    return None
+
+
 def account_rest(code: str) -> int:
     """The remainder by 97 of an account number, its first four characters moved to the end."""
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97
@@ -91,7 +100,12 @@ OCTETS = {1: [str(x) for x in range(10)], 2: [str(x) for x in range(10, 100)], 3
 
 
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
-    """The pseudonym of one value (or with ``back`` its original), None if the value isn't valid."""
+    """The pseudonym of one value (or with ``back`` its original), None if the value isn't valid.
+
+    Digits that follow a card number, such as its expiry date, aren't part of the value.
+    Where a pseudonym would be read in another way than the value, the permutation goes
+    on to the next one that isn't, so that it can be inverted.
+    """
     if kind == "mail":
         name, dot, ending = text.rpartition(".")
         return characters(name, key, kind, back) + dot + ending
@@ -103,20 +117,30 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     if kind == "date":
         year_first = text[4] == "-"
         numbers = [int(x) for x in re.split(r"\D", text)]
+        month_first = not year_first and numbers[1] > 12
+        if month_first:
+            numbers[:2] = numbers[1::-1]
         try:
-            day = date(*(numbers if year_first else numbers[::-1])).toordinal()
+            day = date(*(numbers if year_first else numbers[::-1]))
         except ValueError:
             return None
-        if not DATE_FIRST <= day < DATE_END:
+        if not DATE_FIRST <= day.toordinal() < DATE_END:
             return None
-        day = date.fromordinal(DATE_FIRST + permuted(day - DATE_FIRST, DATE_END - DATE_FIRST, key, kind, back))
+        while True:
+            day = date.fromordinal(DATE_FIRST + permuted(day.toordinal() - DATE_FIRST, DATE_END - DATE_FIRST, key, kind, back))
+            if not month_first or day.day > 12:
+                break
+        if month_first:
+            return f"{day:%m}{text[2]}{day:%d}{text[5]}{day:%Y}"
         return f"{day}" if year_first else f"{day:%d}{text[2]}{day:%m}{text[5]}{day:%Y}"
     if kind == "card":
-        digits = re.sub(r"\D", "", text)
-        if luhn(digits) % 10:
-            return None
-        found = characters(text[:-1], key, kind, back) + "0"
-        return found[:-1] + str(-luhn(re.sub(r"\D", "", found)) % 10)
+        found = card_number(text)
+        while found:
+            found = characters(found[:-1], key, kind, back) + "0"
+            found = found[:-1] + str(-luhn(re.sub(r"\D", "", found)) % 10)
+            if card_number(found) == found:
+                break
+        return found
     if kind == "account":
         code = text.replace(" ", "")
         if account_rest(code) != 1:
@@ -138,13 +162,16 @@ def replacer(key: bytes, back: bool = False):
 
         def replace(text: str) -> tuple[str, list[dict[str, object]]]:
             found, out, done = [], [], 0
-            for m in PERSONAL.finditer(text):
-                start = m.start(m.lastgroup)
+            m = PERSONAL.search(text)
+            while m:
+                start, end = m.span(m.lastgroup)
                 new = known(m.lastgroup, m[m.lastgroup])
                 if new is not None:
-                    found.append({"kind": m.lastgroup, "start": start, "end": m.end()})
+                    end = start + len(new)
+                    found.append({"kind": m.lastgroup, "start": start, "end": end})
                     out += text[done:start], new
-                    done = m.end()
+                    done = end
+                m = PERSONAL.search(text, end)
             return "".join(out) + text[done:], found
         return replace
     return start

@@ -166,6 +166,17 @@ def test_pseudonyms_keep_format_and_links_and_can_be_undone(spark):
     assert [back[k].text for k in range(10)] == [text, "x " + text, *ODD]
 
 
+@pytest.mark.parametrize("text, values", [
+    ("4111 1111 1111 1111 12/25", ["4111 1111 1111 1111"]), ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("4111111111111111 7", ["4111111111111111"]), ("on 12/25/1990, 25.12.1990", ["12/25/1990", "25.12.1990"])])
+def test_card_numbers_before_other_digits_and_dates_in_both_orders(text, values):
+    """Test numbers of no real card."""
+    for key in (b"%d" % k for k in range(40)):
+        new, found = pseudonyms.replacer(key)()(text)
+        assert [text[f["start"]:f["end"]] for f in found] == values and not any(v in new for v in values)
+        assert pseudonyms.replacer(key, back=True)()(new)[0] == text
+
+
 def test_very_long_words_take_one_pass():
     """Made-up runs without a blank, which a search from every letter would take hours for."""
     replace = pseudonyms.replacer(b"key")()
