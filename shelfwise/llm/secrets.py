@@ -23,8 +23,12 @@ from shelfwise.llm.frames import per_document
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+CAPITAL_HEX = re.compile(r"[0-9A-F]{40,}")
+# A whole run of a token's characters that two more parts follow. The token may begin anywhere in the run.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{11,}+)(?=(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+))")
+# Line breaks and slashes may be written with a backslash, as in JSON.
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END \1-----")
+ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")
 ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 # The kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "signed", "key")
@@ -78,13 +82,22 @@ def decoded(text: str) -> bytes:
         return b""
 
 
-def is_signed(token: str) -> bool:
-    """Whether a token's first part is a header that names how the token is signed."""
-    try:
-        header = json.loads(decoded(token.split(".")[0]))
-    except ValueError:
-        return False
-    return isinstance(header, dict) and isinstance(header.get("alg"), str)
+def signed_from(run: str) -> int | None:
+    """Where in a run a header begins that fills the rest and names how a token is signed."""
+    headers: dict[int, tuple[int, str]] = {}
+    at = run.find("eyJ")
+    while at >= 0:
+        if at % 4 not in headers:  # places a multiple of four apart are decoded together
+            headers[at % 4] = at, decoded(run[at:]).decode("latin-1").rstrip()
+        first, text = headers[at % 4]
+        try:
+            header, end = json.JSONDecoder().raw_decode(text, (at - first) // 4 * 3)
+            if end == len(text) and isinstance(header, dict) and isinstance(header.get("alg"), str):
+                return at
+        except (ValueError, RecursionError):
+            pass
+        at = run.find("eyJ", at + 1)
+    return None
 
 
 def spans(text: str) -> Iterator[tuple[int, int, int]]:
@@ -97,12 +110,18 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
             if kind == 2 and len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
                 yield m.start(), 4, m.end()
-    for m in SIGNED.finditer(text):
-        if is_signed(m[0]):
-            yield m.start(), 3, m.end()
+    for m in CAPITAL_HEX.finditer(text):
+        if not m[0].isdigit() and len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
+            yield m.start(), 4, m.end()
+    done = 0
+    for m in SIGNED.finditer(text) if "eyJ" in text else ():
+        at = signed_from(m[1]) if m.start() >= done else None
+        if at is not None:
+            done = m.end(2)
+            yield m.start() + at, 3, done
     armoured = []
     for m in ARMOUR.finditer(text):
-        if is_key(decoded(m[2])):
+        if is_key(decoded(ESCAPED.sub("", m[2]))):
             armoured.append(m.span())
             yield m.start(), 4, m.end()
     for m in ENCODED.finditer(text):

@@ -219,6 +219,22 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert (found[4].spans[0].start, found[4].spans[0].end) == (2, 19)
 
 
+def test_secrets_in_escaped_text():
+    """A token and a key made up for this test, as addresses, logs and JSON files write them."""
+    plain = lambda data: base64.b64encode(data).decode()
+    token = plain(b'{"alg":"HS256","typ":"JWT"}').rstrip("=") + ".e30.c2ln"
+    for before in ("Bearer%20", "jwt%3D", "line\\n", "sess_", "long-prefix-1.", "eyJ", ""):
+        assert list(secrets.spans(before + token)) == [(len(before), 3, len(before + token))]
+    assert not list(secrets.spans("eyJ" * 300_000 + ".e30.c2ln"))
+    content = b"\2\1\0" + b"".join(bytes([2, 12]) + bytes([k + 1] * 12) for k in range(8))
+    key = bytes([0x30, len(content)]) + content
+    code = plain(key)
+    for lines in ("\n", "\\n", "\\\\n"):
+        text = lines.join(["-----BEGIN RSA PRIVATE KEY-----", code[:64], code[64:], "-----END RSA PRIVATE KEY-----"])
+        assert (0, 4, len(text)) in list(secrets.spans(text))
+    assert (0, 4, 2 * len(key)) in list(secrets.spans(key.hex().upper()))
+
+
 def test_languages_and_mixtures(spark):
     other = [w[::-1].replace("i", "ü") for w in VOCABULARY]
     a, b = sentences(7, 40, VOCABULARY), sentences(8, 40, other)
