@@ -18,6 +18,7 @@ from shelfwise.llm import (
     language,
     language_model,
     near_duplicates,
+    periodic_runs,
     pieces,
     pseudonyms,
     quality,
@@ -118,3 +119,17 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links between near-duplicate embeddings and the one that stands for each linked group."""
     return vector_links.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest, and digests of all and of the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(
+        x["length"].alias("length"), (-x["start"]).alias("before"), (-x["period"]).alias("less"))))
+    lines = F.array_join(F.transform("runs", lambda x: F.concat(
+        F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.less")).alias("period"),
+        F.expr("1000 * longest.length div -longest.less").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
