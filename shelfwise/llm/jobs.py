@@ -17,6 +17,7 @@ from shelfwise.llm import (
     contamination,
     language,
     language_model,
+    lexical_search,
     near_duplicates,
     periodic_runs,
     pieces,
@@ -133,3 +134,8 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         F.col("longest.length").alias("length"), (-F.col("longest.less")).alias("period"),
         F.expr("1000 * longest.length div -longest.less").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
