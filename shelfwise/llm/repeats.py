@@ -29,7 +29,7 @@ from shelfwise.llm.words import RADIX, SLICE_BYTES, mix, slices, utf8
 
 WINDOW, SEED = 100, 32
 # Passages sorted in one go, in bytes.
-SORTED_BYTES = 16 << 20
+SORTED_BYTES = 4 << 20
 # Windows around a seed that occurs more often are dealt to tasks by most of their bytes, not by the seed alone.
 FREQUENT = 2000
 CLASS = 8
@@ -333,8 +333,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("id", "text"))
     long_ = texts.where(F.octet_length("text") >= WINDOW)
-    counted = work.save(count_seeds(long_))
-    common = counted.groupBy("seed").agg(F.sum("n").alias("n"), F.count("*").alias("docs")).where("n > 1")
+    counted = count_seeds(long_)  # counted twice, which takes less than writing them down
+    common = counted.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
     wanted = (counted.join(common.select("seed", (F.col("n") > FREQUENT).alias("often")), "seed")
               .groupBy("doc").agg(F.collect_set(F.struct("seed", "often")).alias("seeds")))
     settled = work.save(sort_in_tasks(long_.dropDuplicates(["doc"]).join(wanted, "doc")))
