@@ -10,7 +10,8 @@ its own before the two meet (drill-across), so no join pairs raw rows of two fac
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,44 @@ def _in_range(df: DataFrame, start: dt.date | None, end: dt.date | None) -> Data
     return df
 
 
+class DaySelection:
+    """The days that date slicers leave: a range, and the dates, weeks and months chosen within it.
+
+    Measures over whole weeks need the weeks that these days touch, and measures that
+    count days need to know how many fall into each period.
+    """
+
+    def __init__(self, start: dt.date, end: dt.date, filters: dict | None = None):
+        chosen = {c: {_as_date(v) for v in values} for c, values in (filters or {}).items() if c in DATE_ATTRS}
+        every = (start + dt.timedelta(days=k) for k in range((end - start).days + 1))
+        self.days = [d for d in every if all(self.period(d, c) in values for c, values in chosen.items())]
+
+    @staticmethod
+    def period(day: dt.date, name: str) -> dt.date:
+        """The day itself, its Monday or the first of its month."""
+        return {"date": day, "week_start": day - dt.timedelta(days=day.weekday()), "month": day.replace(day=1)}[name]
+
+    @property
+    def weeks(self) -> list[dt.date]:
+        """Mondays of the weeks that hold a selected day."""
+        return sorted({self.period(d, "week_start") for d in self.days})
+
+    def counts(self, periods: Sequence[str]) -> dict[tuple[dt.date, ...], int]:
+        """Selected days in each combination of these periods."""
+        return Counter(tuple(self.period(d, c) for c in periods) for d in self.days)
+
+
+def _as_date(value: dt.date | str) -> dt.date:
+    if isinstance(value, str):
+        return dt.date.fromisoformat(value)
+    return value.date() if isinstance(value, dt.datetime) else value
+
+
+def _listed(rows: Iterable[Sequence], names: Sequence[str]) -> Column:
+    """A constant list of rows, to be turned into rows with ``inline``."""
+    return F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(row, names, strict=True)]) for row in rows])
+
+
 def sales_measure_columns() -> list[Column]:
     """Dashboard sales aggregates; sums over no non-null value stay blank."""
     return [
@@ -113,25 +152,28 @@ def weekly_units(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by, "week_start").agg(F.sum("units").cast("long").alias("weekly_units"))
 
 
-def avg_weekly_units(lines: DataFrame, by: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
-    """Mean over touched weeks with sales of the group's whole-week units."""
-    first_monday = start - dt.timedelta(days=start.weekday())
-    last_sunday = end + dt.timedelta(days=6 - end.weekday())
-    # The touched weeks as a range of days, which the scan of the sales can prune by.
-    wk = weekly_units(_in_range(lines, first_monday, last_sunday), by)
-    return wk.groupBy(*by).agg(F.avg("weekly_units").alias("avg_weekly_units"))
-
+def avg_weekly_units(lines: DataFrame, by: Sequence[str], selection: DaySelection,
+                     periods: Sequence[str] = ()) -> DataFrame:
+    """Mean over touched weeks with sales of the group's whole-week units.
 
-def avg_weekly_units_by_period(lines: DataFrame, by: Sequence[str], period: str, start: dt.date,
-                               end: dt.date) -> DataFrame:
-    """The same per ``month`` or ``week_start``: each period takes the whole weeks it touches within the range."""
-    first_monday, last_sunday = start - dt.timedelta(days=start.weekday()), end + dt.timedelta(days=6 - end.weekday())
-    wk = weekly_units(_in_range(lines, first_monday, last_sunday), by)
-    if period == "month":
-        first = month_start(F.greatest("week_start", F.lit(start)))
-        last = month_start(F.least(F.date_add("week_start", 6), F.lit(end)))
-        wk = wk.withColumn("month", F.explode(F.array_distinct(F.array(first, last))))
-    return wk.groupBy(*by, period).agg(F.avg("weekly_units").alias("avg_weekly_units"))
+    With ``periods`` (dates, weeks or months), each takes the whole weeks that its selected days touch.
+    ``lines`` must not be filtered by date."""
+    weeks = selection.weeks
+    if not weeks:
+        return weekly_units(lines.limit(0), by).groupBy(*by, *[F.col("week_start").alias(c) for c in periods]).agg(
+            F.avg("weekly_units").alias("avg_weekly_units"))
+    # The touched weeks as a range of days, which the scan of the sales can prune by.
+    wanted = _in_range(lines, weeks[0], weeks[-1] + dt.timedelta(days=6))
+    if len(weeks) <= (weeks[-1] - weeks[0]).days // 7:
+        wanted = wanted.where(F.col("week_start").isin(weeks))
+    wk = weekly_units(wanted, by)
+    if periods:
+        touched = selection.counts(["week_start", *periods])
+        names = ["week", *[f"_{c}" for c in periods]]
+        calendar = lines.sparkSession.range(1).select(F.inline(_listed(touched, names)))
+        wk = wk.join(F.broadcast(calendar), F.col("week_start") == F.col("week")).select(
+            *by, *[F.col(f"_{c}").alias(c) for c in periods], "weekly_units")
+    return wk.groupBy(*by, *periods).agg(F.avg("weekly_units").alias("avg_weekly_units"))
 
 
 def stock_on_hand(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -204,7 +246,7 @@ FROM fact_sales f LEFT JOIN sku_dim d ON f.sku = d.sku GROUP BY 1, 2
 def dashboard_avg_weekly_units(star: Star, start: dt.date = dt.date(2024, 10, 1),
                                end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Per category, the mean of whole-week units over the weeks the date range touches."""
-    return avg_weekly_units(sales_lines(star, ["category"]), ["category"], start, end)
+    return avg_weekly_units(sales_lines(star, ["category"]), ["category"], DaySelection(start, end))
 
 
 DASHBOARD_AVG_WEEKLY_UNITS_SQL = """
@@ -247,7 +289,7 @@ def dashboard_wos(star: Star, start: dt.date = dt.date(2024, 12, 1),
     """Per category: stock dated in the range over the mean whole-week units of touched weeks."""
     lines = sales_lines(star, ["category"])
     stock = stock_on_hand(_in_range(stock_rows(star, ["category"]), start, end), ["category"])
-    avg = avg_weekly_units(lines, ["category"], start, end)
+    avg = avg_weekly_units(lines, ["category"], DaySelection(start, end))
     active = _in_range(lines, start, end).select("category").distinct()
     cats = stock.select("category").unionByName(active).distinct()
     out = _null_safe_join(cats, stock, ["category"], "left")
@@ -274,38 +316,33 @@ FROM c LEFT JOIN h ON c.category IS NOT DISTINCT FROM h.category
 
 def stockout_calendar_days(star: Star, by: Sequence[str] = ("store",), start: dt.date = dt.date(2024, 1, 1),
                            end: dt.date = dt.date(2024, 12, 31), filters: dict | None = None) -> DataFrame:
-    """Calendar days in [start, end] on which a group's stock is zero, blank or missing.
+    """Selected calendar days on which a group's stock is zero, blank or missing.
 
-    Counted as the number of days in the range minus the days with a non-zero total,
+    Counted as the number of selected days minus the days with a non-zero total,
     so no calendar-by-group grid is materialized. Groups are the dimension's rows, or
     the stocked pairs if ``by`` names both dimensions; a group with no stockout day
-    gets blank. ``by`` may also hold ``month`` or ``week_start``, whose days within the
-    range then count. ``filters`` select SKUs and stores."""
-    n_days = (end - start).days + 1
+    gets blank. ``by`` may also hold ``date``, ``week_start`` and ``month``, whose selected days
+    then count. ``filters`` select SKUs, stores, dates, weeks and months within the range."""
     filters = {c: v for c, v in (filters or {}).items() if c != "channel"}
+    selection = DaySelection(start, end, filters)
     rows = _in_range(_apply(stock_rows(star, {*by, *filters}), filters), start, end)
-    daily = rows.groupBy(*by, "date").agg(F.sum("on_hand_units").alias("total"))
+    daily = rows.groupBy(*{*by, "date"}).agg(F.sum("on_hand_units").alias("total"))
     nonzero = daily.groupBy(*by).agg(F.count_if(F.col("total") != 0).alias("stocked_days"))
     if not by:
-        days = F.lit(n_days) - F.coalesce(F.max("stocked_days"), F.lit(0))
+        days = F.lit(len(selection.days)) - F.coalesce(F.max("stocked_days"), F.lit(0))
         return nonzero.agg(F.nullif(days, F.lit(0)).cast("long").alias("stockout_days"))
     periods = [c for c in by if c in DATE_ATTRS]
     names = [c for c in by if c not in DATE_ATTRS]
-    if len(periods) > 1:
-        raise ValueError("stockout days take one of month and week_start at a time")
     source = next((dim for dim in (star.store_dim, star.sku_dim) if set(names) <= set(dim.columns)), None)
     if source is None:
         source = stock_rows(star, {*names, *filters})
     groups = _apply(source, filters).select(*names).distinct() if names else star.fact_sales.sparkSession.range(1).select()
-    length = F.lit(n_days)
+    length = F.lit(len(selection.days))
     if periods:
-        first = {"month": lambda d: d.replace(day=1), "week_start": lambda d: d - dt.timedelta(days=d.weekday())}[periods[0]]
-        days_of: dict[dt.date, int] = {}
-        for k in range(n_days):
-            period = first(start + dt.timedelta(days=k))
-            days_of[period] = days_of.get(period, 0) + 1
-        calendar = F.create_map(*[F.lit(x) for item in days_of.items() for x in item])
-        groups = groups.select(*names, F.explode(calendar).alias(periods[0], "period_days"))
+        counts = [(*period, n) for period, n in selection.counts(periods).items()]
+        if not counts:
+            return nonzero.select(*by, F.col("stocked_days").alias("stockout_days")).limit(0)
+        groups = groups.select(*names, F.inline(_listed(counts, [*periods, "period_days"])))
         length = F.col("period_days")
     out = _null_safe_join(groups, nonzero, list(by), "left")
     days = length - F.coalesce("stocked_days", F.lit(0))
@@ -405,10 +442,11 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
     """Any dashboard measure for any grouping and slicer selection.
 
     ``by`` may name category, brand, sku, store, region, channel, week_start or
-    month; ``filters`` maps any of those to allowed values; ``start``/``end`` is the
-    date slicer. Stock measures ignore channel (they repeat on each channel row),
-    weekly units ignore the day-level date slicer, stockout days count calendar
-    days. Returns one row per group present in either fact.
+    month; ``filters`` maps any of those, or ``date``, to allowed values; ``start``/``end`` is the
+    date slicer. Stock measures ignore channel (they repeat on each channel row).
+    Weekly units take whole weeks: of all date slicers only one on weeks counts. Their
+    average runs over the weeks that the selected days touch. Stockout days count the
+    selected calendar days. Returns one row per group present in either fact.
     """
     by, filters = list(by), dict(filters or {})
     known = {"sku", "store", "channel", *SKU_ATTRS, *STORE_ATTRS, *DATE_ATTRS}
@@ -417,8 +455,6 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
     if unknown := set(names) - set(SALES_MEASURES + STOCK_MEASURES):
         raise ValueError(f"unknown measure: {', '.join(sorted(unknown))}")
     periods = [c for c in by if c in DATE_ATTRS]
-    if len(periods) > 1 and set(names) & {"avg_weekly_units", "weeks_of_supply", "stockout_days"}:
-        raise ValueError("these measures take one of month and week_start at a time")
     attrs = set(by) | set(filters)
     undated = {c: v for c, v in filters.items() if c not in DATE_ATTRS}
     whole_weeks = _apply(sales_lines(star, attrs), undated)
@@ -433,18 +469,18 @@ def dashboard_measures(star: Star, names: Sequence[str] = SALES_MEASURES + STOCK
         parts.append((stock_on_hand(_in_range(rows, start, end), stock_by), stock_by))
     nondate_by = [c for c in by if c not in DATE_ATTRS]
     if "weekly_units" in want:
+        weeks = _apply(whole_weeks, {c: v for c, v in filters.items() if c == "week_start"})
         if "week_start" in by:
-            wk = weekly_units(whole_weeks, [c for c in by if c != "week_start"])
-            parts.append((wk, [*[c for c in by if c != "week_start"], "week_start"]))
+            parts.append((weekly_units(weeks, nondate_by), [*nondate_by, "week_start"]))
         else:
-            parts.append((whole_weeks.groupBy(*nondate_by).agg(F.sum("units").cast("long").alias("weekly_units")),
+            parts.append((weeks.groupBy(*nondate_by).agg(F.sum("units").cast("long").alias("weekly_units")),
                           nondate_by))
     if want & {"avg_weekly_units", "weeks_of_supply"}:
         # Without a date slicer the selection is the data's own span of days.
         lo, hi = (start, end) if start and end else _span(star.fact_sales, "order_date", start, end)
         if lo is not None:
-            parts.append((avg_weekly_units_by_period(whole_weeks, nondate_by, periods[0], lo, hi), [*nondate_by, *periods])
-                         if periods else (avg_weekly_units(whole_weeks, nondate_by, lo, hi), nondate_by))
+            parts.append((avg_weekly_units(whole_weeks, nondate_by, DaySelection(lo, hi, filters), periods),
+                          [*nondate_by, *periods]))
     if "stockout_days" in want:
         lo, hi = (start, end) if start and end else _span(star.stock_snapshots, "snapshot_date", start, end)
         if lo is not None:
