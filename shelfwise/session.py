@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
     # execution splits a hot key's partition. Estimates come from Parquet file sizes
     # (compressed), hence the margin below the memory a broadcast may take.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Streaming state (dedup keys, per-pair alert state) lives in RocksDB on local disk
+    # Streaming state (dedup keys) lives in RocksDB on local disk
     # of each executor and is checkpointed with the query, not held on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -73,7 +73,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 # Version of the output layout (tables, streaming checkpoints and their state).
 # A change that makes earlier streaming state unreadable bumps it, so jobs start
 # from fresh checkpoints instead of resuming from incompatible ones.
-OUTPUT_LAYOUT = "v8"
+OUTPUT_LAYOUT = "v9"
 
 
 def output_dir(spark: SparkSession, job: str, source: str) -> str:

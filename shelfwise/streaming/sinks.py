@@ -2,7 +2,7 @@
 
 A micro-batch may be replayed after a failure, so every sink gives the same
 table whether a batch is applied once or twice: keyed upserts replace rows by
-key, whole-result sinks overwrite, and append sinks replace their own batch.
+key, and whole-result sinks overwrite.
 """
 
 from __future__ import annotations
@@ -80,9 +80,3 @@ def upsert_partitions(rows: DataFrame, target: str, keys: Sequence[str], partiti
 def overwrite_result(df: DataFrame, target: str) -> None:
     """Replace ``target`` with a complete (bounded) result table."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
-
-
-def append_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under its batch id, replacing a replay's earlier copy."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))

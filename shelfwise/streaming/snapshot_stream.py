@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfwise.functions.expr import month_start
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.sales_stream import run_until_caught_up
-from shelfwise.streaming.sinks import append_batch, path_exists, upsert_partitions
+from shelfwise.streaming.sinks import path_exists, upsert_partitions
 
 KEY = ["snapshot_date", "sku", "store"]
 SNAPSHOT_COLUMNS = [f.name for f in SCHEMAS["stock_snapshots"].fields]
@@ -62,55 +59,77 @@ def snapshot_upsert(spark: SparkSession, source: str, target: str, checkpoint: s
 # ---------------------------------------------------------------- stockout alerts
 
 ALERT_SCHEMA = "sku string, store string, snapshot_date date, prev_on_hand long"
-ALERT_STATE_SCHEMA = "last_date date, last_on_hand long"
-
-
-def _alerts_for_pair(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts of one pair in one batch: a zero count whose previous non-null count
-    was positive or absent. The previous count carries across batches in the state."""
-    sku, store = key
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    last_date, last_on_hand = (state.get if state.exists else (None, None))
-    pdf = pdf.dropna(subset=["on_hand_units"]).drop_duplicates(subset=["snapshot_date"])
-    if last_date is not None:
-        pdf = pdf[pdf["snapshot_date"] > last_date]
-    pdf = pdf.sort_values("snapshot_date")
-    if pdf.empty:
-        yield pd.DataFrame({"sku": [], "store": [], "snapshot_date": [], "prev_on_hand": []})
+
+
+def _months(rows: DataFrame, column: str = "month") -> set[dt.date]:
+    """The distinct months of a table, a list that only grows with the calendar."""
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
+def _write_parts(rows: DataFrame, target: str, *parts: str) -> None:
+    """Replaces the partitions that ``rows`` hold and leaves the others."""
+    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(target))
+
+
+def update_alerts(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Takes up a batch of counts and rebuilds the alerts of every month that it can change.
+
+    Three tables lie under ``target``: all ``counts`` by month and batch, every pair's last count of
+    each month (``closings``), and the ``alerts`` by month. A count decides whether there is an alert on its
+    own day and on the pair's next day with a count. That day lies in the same month or in the
+    pair's next one, so a late row rebuilds two months as a rule, whatever its age. The count before a month's
+    first comes from the closings, so older days aren't read again. A batch replaces its own counts, and the
+    other tables are made from the counts alone, so it may be applied twice."""
+    spark = batch.sparkSession
+    counts_at, closings_at, alerts_at = (f"{target.rstrip('/')}/{name}" for name in ("counts", "closings", "alerts"))
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SCHEMAS['stock_snapshots'])}, month date"
+    _write_parts(batch.where("on_hand_units IS NOT NULL").select(
+        *SNAPSHOT_COLUMNS, month_start("snapshot_date").alias("month"), F.lit(batch_id).alias("batch")),
+        counts_at, "month", "batch")
+    if not path_exists(spark, counts_at):
+        return
+    stored = spark.read.schema(f"{schema}, batch int").parquet(counts_at)
+    new = stored.where(F.col("batch") == batch_id)
+    touched = _months(new)
+    if not touched:
         return
-    counts = pdf["on_hand_units"].astype("int64")
-    prev = counts.shift(1).astype("Float64")
-    prev.iloc[0] = pd.NA if last_on_hand is None else last_on_hand
-    alert = (counts == 0) & (prev.isna() | (prev > 0))
-    state.update((pdf["snapshot_date"].iloc[-1], int(counts.iloc[-1])))
-    hits = pdf[alert.to_numpy()]
-    yield pd.DataFrame({"sku": sku, "store": store, "snapshot_date": hits["snapshot_date"].to_numpy(),
-                        "prev_on_hand": prev[alert].astype("Int64").to_numpy()})
+    closings = (spark.read.schema(schema).parquet(closings_at) if path_exists(spark, closings_at)
+                else spark.createDataFrame([], schema))
+    later = closings.select("sku", "store", F.col("month").alias("later")).where(F.col("later") > min(touched))
+    following = (later.join(new.select("sku", "store", "month").distinct(), ["sku", "store"]).where("later > month")
+                 .groupBy("sku", "store", "month").agg(F.min("later").alias("later")))
+    rebuilt = touched | _months(following, "later")
+    # One shuffle by pair serves the repeated rows, the order of days and the closings.
+    counts = (stored.where(F.col("month").isin(rebuilt)).unionByName(
+        closings.where(~F.col("month").isin(rebuilt)).withColumn("batch", F.lit(-1))).repartition("sku", "store")
+        .groupBy("sku", "store", "month", "snapshot_date").agg(F.max_by("on_hand_units", "batch").alias("on_hand_units")))
+    before = F.lag("on_hand_units").over(Window.partitionBy("sku", "store").orderBy("snapshot_date"))
+    alerts = (counts.withColumn("prev_on_hand", before).where(F.col("month").isin(rebuilt))
+              .where("on_hand_units = 0 AND (prev_on_hand IS NULL OR prev_on_hand > 0)")
+              .select("sku", "store", "snapshot_date", "prev_on_hand", "month"))
+    # A row without a pair stands for each month, so that a month that has lost all its alerts is replaced too.
+    empty = spark.createDataFrame([(None, None, None, None, m) for m in sorted(rebuilt)], f"{ALERT_SCHEMA}, month date")
+    _write_parts(alerts.unionByName(empty), alerts_at, "month")
+    final = F.max_by(F.struct("snapshot_date", "on_hand_units"), "snapshot_date").alias("final")
+    _write_parts(counts.where(F.col("month").isin(touched)).groupBy("sku", "store", "month").agg(final)
+                 .select("final.snapshot_date", "sku", "store", "final.on_hand_units", "month"), closings_at, "month")
 
 
 def stockout_alerts(spark: SparkSession, source: str, out: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert rows (sku, store, snapshot_date, prev_on_hand) when a pair's stock reaches zero.
 
-    State per pair is the last non-null count and its date, held by
-    ``applyInPandasWithState``; rows are grouped by pair, so one pair's rows are
-    handled together and in date order within a batch."""
-    # The per-pair function runs in Python workers; ship its code with the task so
-    # executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    An alert stands on a day with a count of zero if the pair's previous count was above zero or is
+    missing. Days may arrive in any order and by any delay: a late count adds, withdraws or corrects
+    alerts, so the table depends only on the counts that have arrived."""
     stream = read_snapshot_stream(spark, source, max_files_per_trigger)
-    # No watermark: a new store's history may arrive long after the others' days.
-    rows = stream.where(F.col("on_hand_units").isNotNull())
-    alerts = (rows.groupBy("sku", "store")
-              .applyInPandasWithState(_alerts_for_pair, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    q = (alerts.writeStream.outputMode("append")
-         .foreachBatch(lambda df, batch_id: append_batch(df, out, batch_id))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if not path_exists(spark, out):
+    run_until_caught_up(stream, lambda df, batch_id: update_alerts(df, out, batch_id), checkpoint)
+    alerts = f"{out.rstrip('/')}/alerts"
+    if not path_exists(spark, alerts):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(out).select("sku", "store", "snapshot_date", "prev_on_hand")
+    return (spark.read.schema(f"{ALERT_SCHEMA}, month date").parquet(alerts).where("snapshot_date IS NOT NULL")
+            .select("sku", "store", "snapshot_date", "prev_on_hand"))
 
 
 SNAPSHOT_UPSERT_SQL = "SELECT DISTINCT ON (snapshot_date, sku, store) * FROM stock_snapshots"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -142,3 +143,38 @@ def test_a_replaced_table_file_is_read_anew(spark, tmp_path):
         land(spark, str(tmp_path), "fact_sales", lines, SCHEMAS["fact_sales"])
         assert streams.sales_incremental_load(spark, str(tmp_path)).count() == len(lines)
         assert streams.sales_incremental_load(spark, str(tmp_path)).count() == len(lines)
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    """Days of four pairs over five months, in several orders and batch sizes, with gaps, nulls and repeats."""
+    pick, schema = random.Random(8), SCHEMAS["stock_snapshots"]
+    days = [D(2024, 1, 20) + dt.timedelta(days=9 * k) for k in range(14)]
+    counts = [(d, sku, store, pick.choice((0, 0, 2, None))) for d in days for sku in ("S1", "S2") for store in ("T1", "T2")
+              if pick.random() < 0.8]
+    want = set()
+    for pair in {(sku, store) for _, sku, store, _ in counts}:
+        before = None
+        for day, *own, count in counts:
+            if tuple(own) == pair and count is not None:
+                if count == 0 and before != 0:
+                    want.add((*pair, day, before))
+                before = count
+    assert want
+    for attempt, (size, restarts) in enumerate([(60, False), (9, False), (5, True)]):
+        src, out, ck = (str(tmp_path / f"{name}{attempt}") for name in ("landing", "out", "ck"))
+        pick.shuffle(counts)
+        for k in range(0, len(counts), size):
+            land(spark, src, f"f{k:03}", [*counts[k:k + size], counts[0]], schema)
+            if restarts:
+                snapshot_stream.stockout_alerts(spark, src, out, ck, 1)
+        assert {tuple(r) for r in snapshot_stream.stockout_alerts(spark, src, out, ck, 1).collect()} == want
+
+
+def test_a_late_count_withdraws_the_only_alert_of_a_month(spark, tmp_path):
+    src, schema = str(tmp_path / "landing"), SCHEMAS["stock_snapshots"]
+    places = src, str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, src, "a", [(D(2024, 1, 5), "S1", "T1", 4), (D(2024, 3, 1), "S1", "T1", 0)], schema)
+    assert [r.prev_on_hand for r in snapshot_stream.stockout_alerts(spark, *places).collect()] == [4]
+    land(spark, src, "b", [(D(2024, 1, 9), "S1", "T1", 0)], schema)
+    assert [(r.snapshot_date, r.prev_on_hand) for r in snapshot_stream.stockout_alerts(spark, *places).collect()] == [
+        (D(2024, 1, 9), 4)]
