@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import MONEY, money_sum0, ratio_or_zero, units_sum0, week_start
+from shelfwise.functions.expr import MONEY, money_sum0, month_start, ratio_or_zero, units_sum0, week_start
 from shelfwise.operators.dims import attach, bounded_dimension
 from shelfwise.operators.sales import daily_units_sold, latest_value, ranked_top, units_in_window
 
@@ -347,16 +347,58 @@ def inventory_ledger(openings: DataFrame, receipts: DataFrame, sales: DataFrame,
     return led.select(F.col("day").alias("snapshot_date"), *PAIR, "on_hand_units")
 
 
+def movement_days(openings: DataFrame, receipts: DataFrame, sales: DataFrame, end_date: dt.date) -> DataFrame:
+    """Units received and sold per opening pair and day, for the opening day and days with movements only."""
+    def daily(rows: DataFrame, day: str, units: str, name: str) -> DataFrame:
+        return (rows.where(F.col(day) <= F.lit(end_date)).groupBy(*PAIR, F.col(day).alias("day"))
+                .agg(units_sum0(units).alias(name)))
+
+    moved = daily(receipts.dropDuplicates(["receipt_id"]), "receipt_date", "received_units", "received").unionByName(
+        daily(sales, "order_date", "units", "sold"), allowMissingColumns=True)
+    opened = openings.where(F.col("opening_date") <= F.lit(end_date)).select(*PAIR, "opening_date")
+    moved = moved.join(opened, PAIR).where("day >= opening_date").drop("opening_date")
+    first = opened.withColumnRenamed("opening_date", "day")
+    return moved.unionByName(first, allowMissingColumns=True).groupBy(*PAIR, "day").agg(
+        units_sum0("received").alias("received"), units_sum0("sold").alias("sold"))
+
+
+def movement_months(days: DataFrame) -> DataFrame:
+    """What each pair's days of a month do to its stock, whatever the stock before them.
+
+    A day adds its movements and then lifts a negative stock to zero. Any number of days in a row
+    comes to the same: the stock grows by ``change`` and ends at ``least`` at least. ``least`` is what
+    came in after the day that left the least. So a month's days can be summed up once
+    and serve any later date."""
+    w = Window.partitionBy(*PAIR, "month").orderBy("day")
+    days = days.withColumn("month", month_start("day")).withColumn("change", F.col("received") - F.col("sold"))
+    change = F.sum("change")
+    return days.withColumn("so_far", change.over(w)).groupBy(*PAIR, "month").agg(
+        change.alias("change"), (change - F.min("so_far")).alias("least"),
+        F.sum("received").alias("received"), F.sum("sold").alias("sold"))
+
+
+def stock_after(openings: DataFrame, months: DataFrame) -> DataFrame:
+    """Book stock per pair after all of its ``months``, with the units received and sold."""
+    later = Window.partitionBy(*PAIR).orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("least") + F.coalesce(F.sum("change").over(later), F.lit(0))
+    ends = months.withColumn("left", left).groupBy(*PAIR).agg(
+        F.sum("change").alias("change"), F.max("left").alias("least"),
+        F.sum("received").alias("received_to_date"), F.sum("sold").alias("sold_to_date"))
+    return openings.select(*PAIR, "opening_units").join(ends, PAIR).select(
+        *PAIR, F.greatest(F.col("opening_units") + F.col("change"), "least").cast("long").alias("on_hand_units"),
+        "received_to_date", "sold_to_date")
+
+
 def stock_reconciliation(openings: DataFrame, receipts: DataFrame, sales: DataFrame,
                          snapshots: DataFrame) -> DataFrame:
-    """Counted stock on the latest snapshot date beside book stock from the ledger."""
+    """Counted stock on the latest snapshot date beside book stock from the movements up to it."""
     as_of = latest_value(snapshots, "snapshot_date")
     base = openings.select(*PAIR, "opening_units")
     if as_of is None:
         led = base.sparkSession.createDataFrame(
             [], "sku string, store string, received_to_date long, sold_to_date long, on_hand_units long")
     else:
-        led = run_ledger(ledger_movements(openings, receipts, sales, as_of)).where(F.col("day") == F.lit(as_of))
+        led = stock_after(openings, movement_months(movement_days(openings, receipts, sales, as_of)))
     counted = at_date(snapshots, as_of).groupBy(*PAIR).agg(F.sum("on_hand_units").alias("counted_units"))
     out = base.join(led.select(*PAIR, "received_to_date", "sold_to_date", "on_hand_units"), PAIR, "left")
     out = out.join(counted, PAIR, "left")

@@ -48,7 +48,7 @@ def test_ledger_matches_recurrence(spark):
     rng = random.Random(7)
     start, end = D(2024, 1, 1), D(2024, 3, 31)
     pairs = [(f"S{i}", f"T{j}") for i in range(4) for j in range(3)]
-    openings = [(s, t, start + dt.timedelta(days=rng.choice([0, 0, 5])), rng.choice([0, 3, 20])) for s, t in pairs]
+    openings = [(s, t, start + dt.timedelta(days=rng.choice([0, 0, 5])), rng.choice([-4, 0, 3, 20])) for s, t in pairs]
     receipts, rid = [], 0
     for s, t in pairs:
         for _ in range(8):
@@ -77,6 +77,19 @@ def test_ledger_matches_recurrence(spark):
     short = {(x.store, x.week_start): (x.short_pair_days, x.short_units)
              for x in inventory.ledger_shortfall_by_store_week(o, r, f, end).collect()}
     assert short == want_short and short
+    # Stock at one date, from months summed up once, without a row for each day.
+    for date in (D(2024, 1, 1), D(2024, 1, 31), D(2024, 2, 17), end):
+        months = inventory.movement_months(inventory.movement_days(o, r, f, date))
+        stock = {(x.sku, x.store): x.on_hand_units for x in inventory.stock_after(o, months).collect()}
+        assert stock == {(s, t): h for (day, s, t), h in want.items() if day == date}
+
+
+def test_reconciliation_makes_no_row_for_a_day_without_movement(spark):
+    tables = [spark.createDataFrame([], SCHEMAS[name]) for name in ("stock_openings", "stock_receipts", "fact_sales")]
+    counts = spark.createDataFrame([(D(2024, 1, 3), "S1", "T1", 4)], SCHEMAS["stock_snapshots"])
+    plan = inventory.stock_reconciliation(*tables, counts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "explode" not in plan
+
 
 
 def test_reconciliation_uses_ledger_on_latest_snapshot(spark):
