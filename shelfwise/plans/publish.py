@@ -1,7 +1,8 @@
 """Publishing jobs: they validate or check inputs, write tables and report what they wrote.
 
-Every write replaces earlier output at its place in full, so a job restarted
-after a stop ends with the same tables. Row counts come from the written Parquet
+A single table replaces earlier output at its place in full. Several tables that belong
+together are published as one edition, so a job that stops on the way leaves the
+earlier ones whole. Row counts come from the written Parquet
 footers, so no table is scanned twice.
 Output goes under the folder the caller names; the ``(spark, folder)`` wrappers
 put it under the cluster's shared checkpoint folder.
@@ -10,9 +11,11 @@ put it under the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from shelfwise.functions.expr import money_sum0, month_start, units_sum0
 from shelfwise.operators import inventory, pricing, quality, revenue, sales, stock_planning
 from shelfwise.session import output_dir
 from shelfwise.sources import csv_io
+from shelfwise.sources.editions import Edition
 from shelfwise.sources.tables import SCHEMAS, Star, read_star, read_table, table_path
 
 COUNTS_SCHEMA = "table_name string, row_count long"
@@ -93,13 +97,8 @@ def require_valid(tables: dict[str, DataFrame]) -> None:
         raise ValidationFailed(f"star schema failed validation: {detail}")
 
 
-def build_star_report(star: Star, out: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Validate the star, then publish the six report tables under ``out``.
-
-    Validation runs first and collects every error (a handful of summary rows);
-    any error fails the job before anything is written. ``tables`` gives all six
-    tables where the calendar and the channels come from elsewhere than the sales."""
-    require_valid(tables or star_tables(star))
+def _write_report(star: Star, folder: str) -> list[tuple[str, int]]:
+    """Write the six report tables and count their rows."""
     position = inventory.inventory_position(star.stock_snapshots, star.fact_sales, star.sku_dim,
                                             star.store_dim).cache()
     try:
@@ -111,17 +110,44 @@ def build_star_report(star: Star, out: str, tables: dict[str, DataFrame] | None
             "inventory_by_category": inventory.inventory_by_category(position),
             "top_stores": inventory.top_stores(position),
         }
-        counts = [(name, write_counted(df, f"{out}/{name}")) for name, df in tables.items()]
+        return [(name, write_counted(df, f"{folder}/{name}")) for name, df in tables.items()]
     finally:
         position.unpersist()
-    return _counts(star.fact_sales.sparkSession, counts)
+
+
+def build_star_report(star: Star, out: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Validate the star, then publish the six report tables as one edition under ``out``.
+
+    Validation runs first and collects every error (a handful of summary rows);
+    any error fails the job before anything is written. ``tables`` gives all six
+    tables where the calendar and the channels come from elsewhere than the sales."""
+    require_valid(tables or star_tables(star))
+    spark = star.fact_sales.sparkSession
+    with Edition(spark, out) as edition:
+        counts = _write_report(star, edition.folder)
+    return _counts(spark, counts)
+
+
+@contextmanager
+def _parsed_once(spark: SparkSession, folder: str) -> Iterator[dict[str, DataFrame]]:
+    """The six tables of a CSV folder, typed and kept on the executors' disks, so that no file is parsed again."""
+    tables = {name: df.persist(StorageLevel.DISK_ONLY)
+              for name, df in csv_io.read_star_csv(spark, folder, partial=True).items()}
+    try:
+        yield tables
+    finally:
+        for df in tables.values():
+            df.unpersist()
+
+
+def _star(tables: dict[str, DataFrame]) -> Star:
+    return Star(tables["sku_dim"], tables["store_dim"], tables["fact_sales"], tables["stock_snapshots"])
 
 
 def build_star_report_from_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Read the star from a folder of CSV files, validate it and publish the report under ``out``."""
-    tables = csv_io.read_star_csv(spark, folder, partial=True)
-    star = Star(tables["sku_dim"], tables["store_dim"], tables["fact_sales"], tables["stock_snapshots"])
-    return build_star_report(star, out, tables)
+    with _parsed_once(spark, folder) as tables:
+        return build_star_report(_star(tables), out, tables)
 
 
 # Sections of the report's figures that hold several items: the column that names the item, and the measures.
@@ -145,20 +171,24 @@ def _figures(df: DataFrame, section: str, item: Column, measures: Sequence[str])
 def publish_report_figures(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """From a folder of the star's six CSV files to the published report and a table of all its figures.
 
-    The figures are taken from the report tables just written, so they can't differ from them."""
-    build_star_report_from_csv(spark, folder, out)
-    report = {name: spark.read.parquet(f"{out}/{name}") for name in REPORT_TABLES}
-    tables = csv_io.read_star_csv(spark, folder)
-    weekly = sales.avg_weekly_units(tables["fact_sales"]).select(F.round("avg_weekly_units", 2).alias("avg_weekly_units"))
+    The figures are taken from the report tables just written and published with them, so they can't differ."""
     nothing = F.lit(None)
-    parts = [_figures(df, "kpis", nothing, df.columns)
-             for df in (report["kpi_summary"], weekly, inventory.stockout_days(tables["stock_snapshots"]))]
-    parts += [_figures(report[name], name, F.col(item), measures) for name, (item, measures) in REPORT_FIGURES.items()]
-    parts.append(report["as_of_dates"].select(
-        F.lit("latest_snapshot").alias("section"), F.col("latest_snapshot_date").cast("string").alias("item"),
-        nothing.cast("string").alias("measure"), nothing.cast("double").alias("value")))
-    write_counted(reduce(DataFrame.unionByName, parts), f"{out}/figures")
-    return spark.read.schema(FIGURES_SCHEMA).parquet(f"{out}/figures")
+    with _parsed_once(spark, folder) as tables:
+        require_valid(tables)
+        with Edition(spark, out) as edition:
+            _write_report(_star(tables), edition.folder)
+            report = {name: spark.read.parquet(f"{edition.folder}/{name}") for name in REPORT_TABLES}
+            weekly = sales.avg_weekly_units(tables["fact_sales"]).select(
+                F.round("avg_weekly_units", 2).alias("avg_weekly_units"))
+            parts = [_figures(df, "kpis", nothing, df.columns)
+                     for df in (report["kpi_summary"], weekly, inventory.stockout_days(tables["stock_snapshots"]))]
+            parts += [_figures(report[name], name, F.col(item), measures)
+                      for name, (item, measures) in REPORT_FIGURES.items()]
+            parts.append(report["as_of_dates"].select(
+                F.lit("latest_snapshot").alias("section"), F.col("latest_snapshot_date").cast("string").alias("item"),
+                nothing.cast("string").alias("measure"), nothing.cast("double").alias("value")))
+            write_counted(reduce(DataFrame.unionByName, parts), f"{edition.folder}/figures")
+    return spark.read.schema(FIGURES_SCHEMA).parquet(f"{edition.folder}/figures")
 
 
 def build_star_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -172,7 +202,7 @@ FLAT_REPORT_TABLES = ("revenue_kpis", "daily_revenue", "revenue_by_segment", "re
 
 
 def flat_revenue_report(orders: DataFrame, out: str) -> DataFrame:
-    """Publish revenue KPIs, daily revenue and revenue by segment, category and region;
+    """Publish revenue KPIs, daily revenue and revenue by segment, category and region as one edition;
     return all of them as (breakdown, label, revenue, orders) rows."""
     tables = {
         "revenue_kpis": revenue.revenue_kpis(orders),
@@ -181,8 +211,9 @@ def flat_revenue_report(orders: DataFrame, out: str) -> DataFrame:
         "revenue_by_category": revenue.revenue_by_category(orders),
         "revenue_by_region": revenue.revenue_by_region(orders),
     }
-    for name, df in tables.items():
-        write_counted(df, f"{out}/{name}")
+    with Edition(orders.sparkSession, out) as edition:
+        for name, df in tables.items():
+            write_counted(df, f"{edition.folder}/{name}")
     return revenue.flat_revenue_breakdowns(orders)
 
 
@@ -300,19 +331,25 @@ def rebuild_star(lines: DataFrame, sku_dim: DataFrame, store_dim: DataFrame, ope
                  receipts: DataFrame, out: str) -> DataFrame:
     """Build the star's six tables from till lines and stock movements, and return each category's health.
 
-    The priced lines become the sales and the stock ledger the snapshots. An unknown
-    SKU or a validation error fails the run before anything is written, so the earlier
-    star under ``out`` stays. The inputs must not lie under ``out`` themselves."""
+    The priced lines become the sales and the stock ledger the snapshots. All tables are written
+    into a new edition under ``out``, checked there, and published together. An unknown SKU,
+    a validation error or a stop on the way leaves the earlier edition as the current one."""
+    spark = lines.sparkSession
     require_known_skus(lines, sku_dim)
     types = {f.name: f.dataType for f in SCHEMAS["fact_sales"].fields}
     priced = pricing.price_lines(lines, sku_dim).withColumn("return_flag", F.lit(0))
     fact = priced.select(*[F.col(c).cast(kind).alias(c) for c, kind in types.items() if c in priced.columns])
     snapshots = inventory.inventory_ledger(openings, receipts, lines)
-    tables = star_tables(Star(sku_dim, store_dim, fact, snapshots))
-    require_valid(tables)
-    for name, df in tables.items():
-        write_counted(df, table_path(out, name))
-    return category_health(read_star(lines.sparkSession, out))
+    with Edition(spark, out) as edition:
+        for name, df in (("sku_dim", sku_dim), ("store_dim", store_dim), ("fact_sales", fact),
+                         ("stock_snapshots", snapshots)):
+            write_counted(df, table_path(edition.folder, name))
+        star = read_star(spark, edition.folder)
+        tables = star_tables(star)
+        require_valid(tables)
+        for name in ("calendar", "channel"):
+            write_counted(tables[name], table_path(edition.folder, name))
+    return category_health(star)
 
 
 def category_health(star: Star) -> DataFrame:

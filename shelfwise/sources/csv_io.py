@@ -119,10 +119,13 @@ def read_star_table(spark: SparkSession, path: str, table: str, partial: bool =
                               multi_line=table in FREE_TEXT, partial=partial)
 
 
-def read_flat_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Read the flat order export (headers with spaces) into typed snake_case columns."""
+def read_flat_orders(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read the flat order export (headers with spaces) into typed snake_case columns.
+
+    A large file is read in splits. Should quoted texts hold line breaks, the read fails
+    and needs ``multi_line``, which makes each file one task."""
     return read_csv_by_header(spark, path, FLAT_ORDER_HEADERS, SCHEMAS["flat_orders"],
-                              tuple(FLAT_ORDER_HEADERS), multi_line=True)
+                              tuple(FLAT_ORDER_HEADERS), multi_line=multi_line)
 
 
 def with_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:

@@ -13,24 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.sources.editions import hadoop_path
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _fs_path(spark: SparkSession, path: str):
-    """A Hadoop path and its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = hadoop_path(spark, path)
+    return fs.exists(p)
 
 
 def file_version(spark: SparkSession, path: str) -> str:
     """Size and time of change of a single file; empty for a folder or a missing path."""
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
         return ""
     status = fs.getFileStatus(p)
@@ -71,7 +65,7 @@ def upsert_partitions(rows: DataFrame, target: str, keys: Sequence[str], partiti
         (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(partition_col).parquet(staging))
         if batch_id is not None:
-            path, fs = _fs_path(spark, _marker(staging, batch_id))
+            path, fs = hadoop_path(spark, _marker(staging, batch_id))
             fs.create(path, True).close()
     (spark.read.schema(schema).parquet(staging).select(*cols).hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))

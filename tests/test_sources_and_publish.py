@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import pricing
 from shelfwise.plans import publish
-from shelfwise.sources import csv_io
+from shelfwise.sources import csv_io, editions
 from shelfwise.sources.tables import SCHEMAS, Star, read_star, read_table
 
 
@@ -77,7 +77,7 @@ def test_build_star_report_writes_six_tables(spark, sf001, tmp_path):
     counts = {r.table_name: r.row_count for r in publish.build_star_report(read_star(spark, sf001), out).collect()}
     assert set(counts) == set(publish.REPORT_TABLES)
     for name, n in counts.items():
-        assert spark.read.parquet(f"{out}/{name}").count() == n
+        assert spark.read.parquet(f"{editions.current(spark, out)}/{name}").count() == n
 
 
 def test_price_lines_fail_on_unknown_sku_without_output(spark, sf001, tmp_path):
@@ -127,7 +127,55 @@ def test_flat_revenue_report_writes_its_five_tables_and_replaces_them(spark, odd
     out = str(tmp_path / "flat")
     orders = read_table(spark, odd, "flat_orders")
     first = sorted(publish.flat_revenue_report(orders, out).collect())
-    sizes = {name: spark.read.parquet(f"{out}/{name}").count() for name in publish.FLAT_REPORT_TABLES}
+    def rows(name):
+        return spark.read.parquet(f"{editions.current(spark, out)}/{name}").count()
+
+    sizes = {name: rows(name) for name in publish.FLAT_REPORT_TABLES}
     assert sizes["revenue_kpis"] == 1 and all(n > 0 for n in sizes.values())
     assert sorted(publish.flat_revenue_report(orders, out).collect()) == first
-    assert {name: spark.read.parquet(f"{out}/{name}").count() for name in publish.FLAT_REPORT_TABLES} == sizes
+    assert {name: rows(name) for name in publish.FLAT_REPORT_TABLES} == sizes
+
+
+def test_a_stop_between_two_tables_leaves_the_earlier_report(spark, odd, tmp_path, monkeypatch):
+    out, star = str(tmp_path / "report"), read_star(spark, odd)
+    publish.build_star_report(star, out)
+    before = editions.current(spark, out)
+    write = publish.write_counted
+
+    def stops(df, path, **options):
+        if path.endswith("top_movers"):
+            raise OSError("the store went away")
+        return write(df, path, **options)
+
+    monkeypatch.setattr(publish, "write_counted", stops)
+    with pytest.raises(OSError):
+        publish.build_star_report(star, out)
+    assert editions.current(spark, out) == before and editions.superseded(spark, out) == []
+    assert [name for name in os.listdir(out) if not name.startswith("_")] == [os.path.basename(before)]
+    monkeypatch.undo()
+    publish.build_star_report(star, out)
+    assert editions.current(spark, out) != before and editions.superseded(spark, out) == [before]
+    assert all(spark.read.parquet(f"{folder}/{name}").count() for name in publish.REPORT_TABLES
+               for folder in (before, editions.current(spark, out)))
+
+
+def test_each_csv_file_is_parsed_once(spark, odd, tmp_path):
+    folder = str(tmp_path / "star")
+    publish.export_star_tables(read_star(spark, odd), folder)
+    with publish._parsed_once(spark, folder) as tables:
+        plan = tables["fact_sales"].groupBy("sku").count()._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan
+
+
+def test_flat_orders_are_read_in_splits(spark, tmp_path):
+    # made-up orders in one file
+    header = ",".join(csv_io.FLAT_ORDER_HEADERS)
+    line = 'CA-1,2024-01-01,Consumer,West,Technology,Phones,Standard,"Lee, Ann",20.00,1,0.1000,2.50'
+    (tmp_path / "orders.csv").write_text("\n".join([header] + [line] * 20_000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        orders = csv_io.read_flat_orders(spark, str(tmp_path / "orders.csv"))
+        assert orders.rdd.getNumPartitions() > 4 and orders.where("customer_name = 'Lee, Ann'").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -9,6 +9,8 @@ import pytest
 
 from shelfwise.operators import customers, stock_planning
 from shelfwise.plans import publish
+from shelfwise.sources.editions import current
+from shelfwise.sources.tables import read_table
 from tests.rows import table
 
 
@@ -109,7 +111,7 @@ def test_a_star_that_fails_leaves_the_earlier_one(spark, tmp_path):
         publish.rebuild_star(till("S", -2), *rest)
     with pytest.raises(publish.UnknownSkuError):
         publish.rebuild_star(till("X", 2), *rest)
-    assert spark.read.parquet(str(tmp_path / "fact_sales.parquet")).first().units == 2
+    assert read_table(spark, current(spark, str(tmp_path)), "fact_sales").first().units == 2
 
 
 def test_csv_files_with_errors_are_all_reported_and_nothing_is_written(spark, tmp_path):
