@@ -99,6 +99,11 @@ def account_rest(code: str) -> int:
 OCTETS = {1: [str(x) for x in range(10)], 2: [str(x) for x in range(10, 100)], 3: [str(x) for x in range(100, 256)]}
 
 
+def is_security_number(text: str) -> bool:
+    """Whether a number of this form is one that is given out."""
+    return text[:3] not in ("000", "666") and text[0] != "9" and text[4:6] != "00" and text[7:] != "0000"
+
+
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
     """The pseudonym of one value (or with ``back`` its original), None if the value isn't valid.
 
@@ -147,8 +152,12 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
             return None
         rest = characters(text[4:], key, kind + code[:2], back)
         return f"{code[:2]}{98 - account_rest(code[:2] + '00' + rest.replace(' ', '')):02d}{rest}"
-    if kind == "security" and (text[:3] in ("000", "666") or text[0] == "9" or "00" == text[4:6] or text[7:] == "0000"):
-        return None
+    if kind == "security":
+        if not is_security_number(text):
+            return None
+        while not is_security_number(text := characters(text, key, kind, back)):
+            pass
+        return text
     if kind == "phone" and text[0] == "+":
         code = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
         return code + characters(text[len(code):], key, kind, back)
