@@ -318,6 +318,61 @@ FROM x c LEFT JOIN x p ON c.category = p.category AND p.week_start = c.week_star
 """
 
 
+def _before(column: str, *keys: str) -> Column:
+    """The value of ``column`` in the month before, null if that month has no row."""
+    w = Window.partitionBy(*keys).orderBy("month")
+    return F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag(column).over(w))
+
+
+def price_mix_bridge(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Split each category's monthly change in net sales into volume, price, product mix and discount.
+
+    Prices and discount rates are compared SKU by SKU, over SKUs sold in both months, so a shift to dearer
+    products is no price change. The units effect values the change in units at last month's net price of the
+    category. The mix effect is the rest, with new and dropped SKUs. The four add up to the change. Lines without
+    sales, without units or without gross sales above zero are left out, as are unknown SKUs."""
+    gross = F.col("sales") + F.col("discount_amt")
+    skus = (sales.where((F.col("units") > 0) & (gross > 0))
+            .groupBy("sku", month_start("order_date").alias("month"))
+            .agg(F.sum("units").cast("double").alias("u"), F.sum("sales").cast("double").alias("s"),
+                 F.sum("discount_amt").cast("double").alias("d")))
+    skus = with_sku_attributes(skus, sku_dim, "inner", ("category",)).select(
+        "category", "sku", "month", "u", "s", ((F.col("s") + F.col("d")) / F.col("u")).alias("price"),
+        (F.col("d") / (F.col("s") + F.col("d"))).alias("rate"))
+    skus = skus.withColumn("price0", _before("price", "sku")).withColumn("rate0", _before("rate", "sku"))
+    months = skus.groupBy("category", "month").agg(
+        F.sum("u").alias("u"), F.sum("s").alias("sales"),
+        F.coalesce(F.sum(F.expr("u * (price - price0) * (1 - rate0)")), F.lit(0.0)).alias("price_effect"),
+        F.coalesce(F.sum(F.expr("-u * price * (rate - rate0)")), F.lit(0.0)).alias("discount_effect"))
+    months = months.withColumn("u0", _before("u", "category")).withColumn("sales0", _before("sales", "category"))
+    change, units = F.col("sales") - F.col("sales0"), F.expr("(u - u0) * sales0 / u0")
+    known = F.col("u0").isNotNull()
+    return months.select(
+        "category", "month", "sales", change.alias("sales_change"), units.alias("units_effect"),
+        F.when(known, F.col("price_effect")).alias("price_effect"),
+        (change - units - F.col("price_effect") - F.col("discount_effect")).alias("mix_effect"),
+        F.when(known, F.col("discount_effect")).alias("discount_effect"))
+
+
+PRICE_MIX_BRIDGE_SQL = """
+WITH k AS (
+    SELECT d.category, f.sku, date_trunc('month', f.order_date)::DATE AS month, sum(f.units)::DOUBLE AS u,
+           sum(f.sales)::DOUBLE AS s, sum(f.sales + f.discount_amt)::DOUBLE AS g
+    FROM fact_sales f JOIN sku_dim d ON f.sku = d.sku
+    WHERE f.units > 0 AND f.sales + f.discount_amt > 0 GROUP BY 1, 2, 3),
+e AS (
+    SELECT c.category, c.month, sum(c.u) AS u, sum(c.s) AS s,
+           coalesce(sum(c.u * (c.g / c.u - p.g / p.u) * (p.s / p.g)), 0) AS price_effect,
+           coalesce(sum(c.g * (c.s / c.g - p.s / p.g)), 0) AS discount_effect
+    FROM k c LEFT JOIN k p ON p.sku = c.sku AND p.month = (c.month - INTERVAL 1 MONTH)::DATE GROUP BY 1, 2)
+SELECT c.category, c.month, c.s AS sales, c.s - p.s AS sales_change, (c.u - p.u) * p.s / p.u AS units_effect,
+       CASE WHEN p.u IS NOT NULL THEN c.price_effect END AS price_effect,
+       c.s - p.s - (c.u - p.u) * p.s / p.u - c.price_effect - c.discount_effect AS mix_effect,
+       CASE WHEN p.u IS NOT NULL THEN c.discount_effect END AS discount_effect
+FROM e c LEFT JOIN e p ON p.category = c.category AND p.month = (c.month - INTERVAL 1 MONTH)::DATE
+"""
+
+
 # ---------------------------------------------------------------- per-SKU rankings
 
 def sku_performance(sales: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expr import units_sum0
+from shelfwise.functions.expr import money_sum0, units_sum0
 from shelfwise.operators.dims import attach
 from shelfwise.operators.inventory import PAIR, at_date, ledger_movements
 from shelfwise.operators.sales import latest_value, units_28d
@@ -210,3 +210,33 @@ SELECT c.category, count(*) FILTER (WHERE stock = 0)::BIGINT AS stockout_pair_da
 FROM x JOIN m USING (sku, store) LEFT JOIN p USING (sku, store) JOIN sku_dim c ON c.sku = x.sku
 WHERE c.category IS NOT NULL GROUP BY 1
 """
+
+
+def margin_return_on_stock(snapshots: DataFrame, sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Gross margin of each stocked SKU beside the average cost of its stock, and their ratio.
+
+    A store's average stock runs over its days with a count. Sales in stores that don't stock the SKU
+    are left out. The cost is blank if the SKU, its margin rate or every count is missing."""
+    days = snapshots.groupBy(*PAIR, "snapshot_date").agg(F.max("on_hand_units").alias("units"))
+    pairs = days.groupBy(*PAIR).agg(F.avg("units").alias("stock"))
+    margins = sales.groupBy(*PAIR).agg(F.sum("gross_margin_amt").alias("margin"))
+    skus = pairs.join(margins, PAIR, "left").groupBy("sku").agg(
+        F.sum("stock").alias("stock"), money_sum0("margin").alias("gross_margin"))
+    cost = F.col("base_price").cast("double") * (1 - F.col("base_margin_rate").cast("double"))
+    return attach(skus, sku_dim, "sku", ["category", "base_price", "base_margin_rate"]).withColumn(
+        "avg_stock_cost", F.col("stock") * cost).select(
+        "sku", "category", "gross_margin", "avg_stock_cost",
+        F.when(F.col("avg_stock_cost") > 0, F.col("gross_margin").cast("double") / F.col("avg_stock_cost")).alias("margin_return"))
+
+
+MARGIN_RETURN_ON_STOCK_SQL = """
+WITH d AS (SELECT sku, store, snapshot_date, max(on_hand_units) AS n FROM stock_snapshots GROUP BY 1, 2, 3),
+p AS (SELECT sku, store, avg(n) AS stock FROM d GROUP BY 1, 2),
+m AS (SELECT sku, store, sum(gross_margin_amt) AS margin FROM fact_sales GROUP BY 1, 2),
+k AS (SELECT p.sku, sum(p.stock) AS stock, coalesce(sum(m.margin), 0)::DECIMAL(38,2) AS gross_margin
+      FROM p LEFT JOIN m ON p.sku = m.sku AND p.store = m.store GROUP BY 1),
+c AS (SELECT k.sku, s.category, k.gross_margin, k.stock * s.base_price::DOUBLE * (1 - s.base_margin_rate::DOUBLE) AS avg_stock_cost
+      FROM k LEFT JOIN sku_dim s ON k.sku = s.sku)
+SELECT sku, category, gross_margin, avg_stock_cost,
+       CASE WHEN avg_stock_cost > 0 THEN gross_margin::DOUBLE / avg_stock_cost END AS margin_return FROM c
+"""

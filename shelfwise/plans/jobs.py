@@ -87,6 +87,17 @@ def sales_drivers(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_drivers(_t(spark, base, "fact_sales"), _t(spark, base, "sku_dim"))
 
 
+def price_mix_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Split each category's monthly change in net sales into volume, price, product mix and discount."""
+    return sales.price_mix_bridge(_t(spark, base, "fact_sales"), _t(spark, base, "sku_dim"))
+
+
+def margin_return_on_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Gross margin that each SKU earns on the money tied up in its stock."""
+    return stock_planning.margin_return_on_stock(
+        _t(spark, base, "stock_snapshots"), _t(spark, base, "fact_sales"), _t(spark, base, "sku_dim"))
+
+
 def sku_performance(spark: SparkSession, base: str) -> DataFrame:
     """Sales, units, gross margin and markdown per SKU, including SKUs missing from the dimension."""
     return sales.sku_performance(_t(spark, base, "fact_sales"))

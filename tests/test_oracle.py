@@ -29,6 +29,8 @@ CASES = {
     "category_trend_slice": (jobs.category_trend_slice, sales.CATEGORY_TREND_SLICE_SQL),
     "week_over_week_category_sales": (jobs.week_over_week_category_sales, sales.WEEK_OVER_WEEK_CATEGORY_SALES_SQL),
     "sales_drivers": (jobs.sales_drivers, sales.SALES_DRIVERS_SQL),
+    "price_mix_bridge": (jobs.price_mix_bridge, sales.PRICE_MIX_BRIDGE_SQL),
+    "margin_return_on_stock": (jobs.margin_return_on_stock, stock_planning.MARGIN_RETURN_ON_STOCK_SQL),
     "sku_performance": (jobs.sku_performance, sales.SKU_PERFORMANCE_SQL),
     "top_movers": (jobs.top_movers, sales.TOP_MOVERS_SQL),
     "top_skus_by_margin": (jobs.top_skus_by_margin, sales.TOP_SKUS_BY_MARGIN_SQL),
