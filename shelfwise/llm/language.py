@@ -103,7 +103,8 @@ def mixtures(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     if not len(texts):
         return np.full((n, len(chances)), 1 / len(chances))
     shares, fit = fitted(np.full((n, len(chances)), 1 / len(chances)), STEPS)
-    penalty, open_ = 0.5 * np.log(1 + size / OVERLAP), np.ones(n, bool)
+    # A text too short for a trigram keeps equal shares, whatever texts are beside it.
+    penalty, open_ = 0.5 * np.log(1 + size / OVERLAP), np.isin(np.arange(n), has)
     for _ in range(len(chances) - 1):
         fewer = shares.copy()
         fewer[np.arange(n), np.where(shares > 0, shares, np.inf).argmin(axis=1)] = 0
