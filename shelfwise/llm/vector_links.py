@@ -5,17 +5,20 @@ Then every vector's neighbours, in both directions, are compared with each other
 and each keeps the best it has met. Pairs that reach the threshold are links. Of all
 pairs measured, those that join different groups are kept, however full the lists are.
 
+A list is saturated if all its neighbours are links: more may lie beyond. Such a list
+takes further neighbours, twice as many each round, until one is below the threshold.
 Each further search starts from new planes and knows the groups found so far. A vector
-then has a list of its own for neighbours in other groups, so that a dense group
-doesn't hide what it touches. The search ends when it joins hardly any more groups and
-an audit of some vectors against all others finds their links. Links are then counted
-by blocked products within each group, so dense groups need no list of all their pairs.
+then has a list of its own for neighbours in other groups, so a dense group, which would
+saturate any list, no longer hides what it touches. The search ends when it joins hardly
+any more groups and an audit of some vectors against all others finds their links. Links
+are then counted by blocked products within each group, so dense groups need no list of
+all their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +36,23 @@ SEPARATED = 0.05
 # A search that joins no more than this share of the groups is the last.
 JOINED = 0.005
 AUDITED, RECALL = 2000, 0.98
+# A table that needs more searches than this has links that planes don't find.
+SEARCHES = 20
 
 
 def unit(vectors: list[bytes], kind: str) -> np.ndarray:
-    """Vectors of length one in double precision."""
+    """Vectors of length one in double precision. All have the same number of components."""
     rows = np.frombuffer(b"".join(vectors), kind).reshape(len(vectors), -1).astype(np.float64)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of very large or small numbers don't fit a double
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def by_length(vectors: list[bytes]) -> list[np.ndarray]:
+    """Places of the vectors, those with the same number of components together."""
+    sizes = np.array([len(vector) for vector in vectors])
+    return [np.flatnonzero(sizes == size) for size in np.unique(sizes)]
+
+
 def packed(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, str]:
     """``id`` and ``vector`` as bytes, null unless all components are finite and one isn't zero."""
     double = "double" in vectors.schema[vector_col].dataType.simpleString()
@@ -52,8 +64,8 @@ def packed(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame,
             found = []
             for row in batch.column(1).cast(pa.list_(dtype)):
                 values = row.values.to_numpy(zero_copy_only=False) if row.is_valid and not row.values.null_count else None
-                size = np.linalg.norm(values.astype(np.float64)) if values is not None and len(values) else 0
-                found.append((values + 0).astype(kind).tobytes() if np.isfinite(size) and size > 0 else None)
+                usable = values is not None and np.isfinite(values).all() and values.any()
+                found.append((values + 0).astype(kind).tobytes() if usable else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "vector"])
 
     return vectors.select(F.col(id_col).alias("id"), vector_col).mapInArrow(run, f"id {name}, vector binary"), kind
@@ -78,8 +90,9 @@ def joining(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def best_pairs(blocks: DataFrame, kind: str, most: int, threshold: float) -> DataFrame:
     """Compares the vectors (key, id, group, vector) that share a key.
 
-    Each one's ``most`` best partners in its own group and in others, and links
-    that join all groups with a pair at the threshold.
+    Each one's ``most`` best partners in its own group and in others, up to twice as
+    many in others if those are all links, and links that join all groups with a pair
+    at the threshold.
     """
     ids = arrow_type(blocks.schema["id"].dataType)
     name = blocks.schema["id"].dataType.simpleString()
@@ -93,13 +106,17 @@ def best_pairs(blocks: DataFrame, kind: str, most: int, threshold: float) -> Dat
             number: dict[object, int] = {}
             group = np.array([number.setdefault(g, len(number)) for _, g, _ in held])
             same = group[:, None] == group
-            k = min(most, len(held) - 1)
+            k = min(2 * most, len(held) - 1)
             found = [joining((cosine >= threshold) & ~same)]
             np.fill_diagonal(cosine, -2)
-            for side in (same, ~same) if len(number) < len(held) else (~same,):
+            for side, least in ((same, 2), (~same, threshold)):
                 masked = np.where(side, cosine, -2)
                 best = np.argpartition(-masked, k - 1, axis=1)[:, :k]
-                a, at = np.nonzero(np.take_along_axis(masked, best, axis=1) > -2)
+                best = np.take_along_axis(best, np.argsort(-np.take_along_axis(masked, best, axis=1), axis=1), axis=1)
+                worth = np.take_along_axis(masked, best, axis=1)
+                wanted = worth > -2
+                wanted[:, most:] &= worth[:, most - 1:-1] >= least
+                a, at = np.nonzero(wanted)
                 found.append((a, best[a, at]))
             a, b = (np.concatenate(x) for x in zip(*found, strict=True))
             own = pa.array([x for x, _, _ in held], ids)
@@ -111,11 +128,18 @@ def best_pairs(blocks: DataFrame, kind: str, most: int, threshold: float) -> Dat
             .mapInArrow(run, f"a {name}, b {name}, cosine double, same boolean"))
 
 
-def nearest(pairs: DataFrame) -> DataFrame:
-    """Each vector's best neighbours among all pairs (a, b, cosine, same), in its own group and in others."""
+def nearest(pairs: DataFrame, longest: int, threshold: float) -> DataFrame:
+    """Each vector's best neighbours among all pairs (a, b, cosine, same), in its own group and in others.
+
+    A list of neighbours in other groups that are all links goes on to the first below
+    the threshold, or to ``longest`` entries.
+    """
     pairs = pairs.groupBy("a", "b", "same").agg(F.max("cosine").alias("cosine"))
-    rank = F.row_number().over(Window.partitionBy("a", "same").orderBy(F.desc("cosine"), "b"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "cosine", "same")
+    order = Window.partitionBy("a", "same").orderBy(F.desc("cosine"), "b")
+    listed = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= longest)
+    saturated = ~F.col("same") & (F.col("before") >= threshold)
+    return (listed.withColumn("before", F.lag("cosine").over(order))
+            .where((F.col("rank") <= NEIGHBOURS) | saturated).select("a", "b", "cosine", "same"))
 
 
 def forests(bits: int, threshold: float) -> int:
@@ -124,32 +148,35 @@ def forests(bits: int, threshold: float) -> int:
     return ceil(log(SEPARATED) / log(1 - together)) if together < 1 - SEPARATED else 1
 
 
-def search(work: Workspace, vectors: DataFrame, count: int, kind: str, seed: int, threshold: float) -> DataFrame:
-    """Links (a, b) between the groups of ``vectors`` (id, group, vector), by NN-descent."""
-    bits = max(0, ceil(log2(max(count, 1) / CELL)))
-    trees = forests(bits, threshold)
+def search(work: Workspace, vectors: DataFrame, kind: str, seed: int, threshold: float) -> DataFrame:
+    """Links (a, b) between the groups of ``vectors`` (id, group, vector, planes), by NN-descent."""
     name = vectors.schema["id"].dataType.simpleString()
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unit(batch.column(2).to_pylist(), kind) if len(batch) else np.zeros((0, 1))
-            planes = np.random.default_rng(seed).normal(size=(rows.shape[1], trees * bits))
-            sides = (rows @ planes > 0).reshape(len(rows), trees, bits)
-            for tree in range(trees):
-                cell = sides[:, tree] @ (1 << np.arange(bits)) * trees + tree if bits else np.full(len(rows), tree)
-                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), *batch.columns],
-                                                 names=["cell", "id", "group", "vector"])
-
-    placed = work.save(vectors.select("id", "group", "vector")
-                       .mapInArrow(cells, f"cell long, id {name}, group {name}, vector binary"))
+            held = batch.column(2).to_pylist()
+            for at in by_length(held):
+                part, rows = batch.take(pa.array(at)), unit([held[k] for k in at], kind)
+                bits = part.column(3)[0].as_py()
+                trees = forests(bits, threshold)
+                planes = np.random.default_rng(seed).normal(size=(rows.shape[1], trees * bits))
+                sides = (rows @ planes > 0).reshape(len(rows), trees, bits)
+                for tree in range(trees):
+                    cell = sides[:, tree] @ (1 << np.arange(bits)) * trees + tree if bits else np.full(len(rows), tree)
+                    yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), *part.columns[:3]],
+                                                     names=["cell", "id", "group", "vector"])
+
+    placed = work.save(vectors.select("id", "group", "vector", "planes")
+                       .mapInArrow(cells, f"cell long, id {name}, group {name}, vector binary")
+                       .withColumn("cell", F.xxhash64("cell", F.length("vector"))))
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     first = placed.join(parts, "cell").withColumn(
         "key", F.xxhash64("cell", F.pmod(F.xxhash64("id", F.lit(seed)), "parts")))
     met = work.save(best_pairs(first, kind, NEIGHBOURS, threshold))
     work.drop(placed)
     link = ~F.col("same") & (F.col("cosine") >= threshold)
-    links, lists = met.where(link).select("a", "b"), work.save(nearest(met))
-    for _ in range(ROUNDS):
+    links, lists = met.where(link).select("a", "b"), work.save(nearest(met, 2 * NEIGHBOURS, threshold))
+    for turn in range(ROUNDS):
         near = (lists.select(F.col("a").alias("hub"), F.col("b").alias("id"))
                 .union(lists.select(F.col("b").alias("hub"), F.col("a").alias("id"))).distinct())
         parts = near.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
@@ -157,7 +184,7 @@ def search(work: Workspace, vectors: DataFrame, count: int, kind: str, seed: int
             "key", F.xxhash64("hub", F.pmod(F.xxhash64("id"), "parts")))
         met = work.save(best_pairs(blocks, kind, NEIGHBOURS // 2, threshold))
         links = links.union(met.where(link).select("a", "b"))
-        better = work.save(nearest(met.union(lists)))
+        better = work.save(nearest(met.union(lists), NEIGHBOURS << turn + 2, threshold))
         work.drop(lists)
         lists = better
     return links.distinct()
@@ -200,13 +227,16 @@ def recall(vectors: DataFrame, counted: DataFrame, kind: str, threshold: float)
     shared = vectors.sparkSession.sparkContext.broadcast([bytes(row.vector) for row in audited])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = unit(shared.value, kind)
-        total = np.zeros(len(sample), np.int64)
+        sample = {len(shared.value[at[0]]): (at, unit([shared.value[k] for k in at], kind)) for at in by_length(shared.value)}
+        total = np.zeros(len(shared.value), np.int64)
         for batch in batches:
             for low in range(0, len(batch), BLOCK):
-                part = batch.slice(low, BLOCK)
-                total += part.column(1).to_numpy() @ (unit(part.column(0).to_pylist(), kind) @ sample.T >= threshold)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sample))), pa.array(total)], names=["k", "n"])
+                held, copies = batch.column(0).slice(low, BLOCK).to_pylist(), batch.column(1).slice(low, BLOCK).to_numpy()
+                for at in by_length(held):
+                    if len(held[at[0]]) in sample:
+                        own, rows = sample[len(held[at[0]])]
+                        total[own] += copies[at] @ (unit([held[k] for k in at], kind) @ rows.T >= threshold)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["k", "n"])
 
     there = vectors.select("vector", "copies").mapInArrow(run, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
     shares: dict[object, list[float]] = {}
@@ -221,34 +251,39 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """Per vector: links to others with at least this cosine, its component and whether it stands for it.
 
     One row per input row. Equal vectors are searched once and counted as often as
-    they occur. Vectors that are null, zero or not finite throughout, or not of
-    the most frequent length, have no links.
+    they occur. Vectors that are null, zero or not finite throughout have no links,
+    and none link with vectors that have another number of components.
     """
     work = Workspace(vectors.sparkSession, "vector-links")
     rows, kind = packed(vectors, id_col, vector_col)
     rows = work.save(rows)
-    length = (rows.where("vector is not null").groupBy(F.length("vector").alias("length")).count()
-              .orderBy(F.desc("count"), "length").first())
-    usable = rows.where(F.length("vector") == (length.length if length else 0))
-    distinct = work.save(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    count, found, seed, joined = distinct.count(), None, 0, 0
+    distinct = work.save(rows.where("vector is not null").groupBy("vector")
+                         .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    length = F.length("vector").alias("length")
+    # So many planes that a cell holds about CELL of the vectors with the same length.
+    planes = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / CELL))).alias("planes")
+    distinct = work.save(distinct.withColumn("length", length)
+                         .join(work.save(distinct.groupBy(length).agg(planes)), "length").drop("length"))
+    found, joined, share = None, 0, 0.0
     grouped = distinct.withColumn("group", F.col("id"))
-    while True:
-        links = search(work, grouped, count, kind, seed, threshold)
+    for seed in range(SEARCHES):
+        links = search(work, grouped, kind, seed, threshold)
         found = work.save(links if found is None else found.union(links))
         groups = components(work, found)
         size = groups.agg(F.count("*").alias("ids"), F.countDistinct("component").alias("groups")).first()
         more, joined = size.ids - size.groups - joined, size.ids - size.groups
         grouped = work.save(distinct.join(groups, "id", "left").select(
-            "id", "vector", "copies", F.coalesce("component", "id").alias("group")))
-        seed += 1
+            "id", "vector", "copies", "planes", F.coalesce("component", "id").alias("group")))
         if more > JOINED * size.groups:
             continue
         counted = count_links(distinct.join(groups, "id"), kind, threshold)
         known = work.save(grouped.join(counted, "id", "left").select(
             "id", "vector", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.col("group").alias("component")))
-        if recall(distinct, known.drop("vector"), kind, threshold) >= RECALL:
+        share = recall(distinct, known.drop("vector"), kind, threshold)
+        if share >= RECALL:
             break
+    else:
+        raise RuntimeError(f"{SEARCHES} searches didn't find all links; share found at the last audit: {share:.3f}")
     known = known.drop("id")
     component = F.coalesce("component", "id")
     return rows.join(known, "vector", "left").select(

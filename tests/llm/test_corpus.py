@@ -285,6 +285,28 @@ def test_vector_links_by_brute_force(spark):
     assert vector_links.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_and_size_are_linked(spark):
+    make = np.random.default_rng(8)
+    long, short = make.normal(size=(300, 12)), make.normal(size=(40, 5))
+    long[200:220], short[10:14] = long[0] * 1.5, short[0] + 0.01
+    large = [[1e300, 2e300, -1e300], [1e-310, 2e-310, -1e-310], [1.0, 2.0, -1.0], [1.0, 2.0, float("inf")]]
+    rows = [*long.tolist(), *short.tolist(), *large]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = by_id(vector_links.link_vectors(vectors), "vec_id")
+    for part, first in ((long, 0), (short, 300)):
+        unit = part / np.linalg.norm(part, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+        assert [found[first + k].n_links for k in range(len(part))] == links.tolist()
+    assert found[313].component_id == 300 and [found[k].n_links for k in range(340, 344)] == [2, 2, 2, 0]
+
+
+def test_saturated_neighbour_lists_grow_to_the_first_that_is_no_link(spark):
+    pairs = [("full", k, 0.99 - k / 1000, False) for k in range(20)] + [("full", 90 + k, 0.9, False) for k in range(9)]
+    pairs += [("few", k, 0.97 if k < 3 else 0.5, False) for k in range(20)] + [("own", k, 0.99, True) for k in range(20)]
+    lists = vector_links.nearest(spark.createDataFrame(pairs, "a string, b long, cosine double, same boolean"), 48, 0.95)
+    assert {r.a: r["count"] for r in lists.groupBy("a").count().collect()} == {"full": 21, "few": 6, "own": 6}
+
+
 def test_groups_that_touch_at_their_edges_are_one(spark):
     make = np.random.default_rng(5)
     centre = np.zeros((2, 64))
