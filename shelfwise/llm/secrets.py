@@ -3,8 +3,8 @@
 Three patterns are reported as they match: assignments to names such as password
 or token, access key ids and long hexadecimal runs. Further candidates are
 reported only once their structure is confirmed: signed tokens whose header
-names an algorithm, and base64 or hexadecimal runs that decode to a key whose
-nested lengths fit exactly.
+names an algorithm, and base64 or hexadecimal runs that decode to a private key whose
+nested lengths fit exactly. Public keys are no secrets.
 """
 
 from __future__ import annotations
@@ -27,9 +27,17 @@ CAPITAL_HEX = re.compile(r"[0-9A-F]{40,}")
 # A whole run of a token's characters that two more parts follow. The token may begin anywhere in the run.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{11,}+)(?=(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+))")
 # Line breaks and slashes may be written with a backslash, as in JSON.
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END \1-----")
+# An encrypted key in the older form has two header lines that name its cipher.
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:\s|\\+[nr])*+"
+                    r"(Proc-Type: 4,ENCRYPTED(?:\s|\\+[nr])++DEK-Info: [A-Z0-9-]+,(?:[0-9A-F]{16}){1,2}(?=[\s\\]))?"
+                    r"((?:[A-Za-z0-9+/=\s]|\\+[nrt/])++)-----END \1-----")
 ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+ENCODED = re.compile(r"([A-Za-z0-9+/]{40,})={0,2}")
+# Where a key may begin in a base64 run: a DER sequence, or OpenSSH's marker.
+BEGINS = re.compile(r"(?=M[A-Za-z0-9+/]{7}|b3BlbnNzaC1rZXktdjEA)")
+OPENSSH = b"openssh-key-v1\0"
+# Object identifiers of password-based encryption begin so (PKCS 5 and 12).
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 # The kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "signed", "key")
 # Every text with a span holds a match of this.
@@ -58,19 +66,64 @@ def elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def is_openssh_key(data: bytes) -> bool:
+    """Whether OpenSSH's marker is followed by cipher, its options, public keys and private part, and no more."""
+    at = len(OPENSSH)
+
+    def field() -> int:
+        """Size of the field that begins here, which is passed over."""
+        nonlocal at
+        size = int.from_bytes(data[at:at + 4], "big")
+        at += 4 + size
+        return size
+
+    named = field() and field()
+    field()
+    keys = int.from_bytes(data[at:at + 4], "big")
+    at += 4
+    for _ in range(keys):
+        if at >= len(data):
+            return False
+        field()
+    # Some ciphers add a checksum of 16 bytes.
+    return bool(named and keys and at < len(data) and field()) and len(data) - at in (0, 16)
+
+
 def is_key(data: bytes) -> bool:
-    """Whether bytes encode a key: a DER sequence of key parts, or OpenSSH's own form."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
+    """Whether bytes encode a private key, plain or encrypted: a DER sequence of its parts, or OpenSSH's own form."""
+    if data.startswith(OPENSSH):
+        return is_openssh_key(data)
     outer = elements(data) if data[:1] == b"\x30" else None
     inner = elements(outer[0][1]) if outer and len(outer) == 1 else None
     if not inner or len(inner) < 2:
         return False
-    if inner[0][0] == 0x30:  # algorithm, then the public key's bits
-        return inner[1][0] == 0x03 and bool(elements(inner[0][1]))
-    if inner[0][0] != 0x02 or len(inner[0][1]) != 1:  # a version, else two numbers of a public key
-        return len(inner) == 2 and [tag for tag, _ in inner] == [0x02, 0x02] and len(inner[0][1]) >= 64
-    return all(tag == 0x02 for tag, _ in inner[1:]) and len(inner) >= 6 or inner[1][0] in (0x30, 0x04)
+    (first, version), (second, content) = inner[:2]
+    if first == 0x30:  # how it is encrypted, then the encrypted key
+        how = elements(version)
+        return len(inner) == 2 and second == 0x04 and bool(how) and how[0][0] == 0x06 and how[0][1].startswith(PASSWORD_BASED)
+    if first != 0x02 or len(version) != 1:
+        return False
+    if second == 0x30:  # the algorithm, then the key
+        algorithm = elements(content)
+        return len(inner) > 2 and bool(algorithm) and algorithm[0][0] == 0x06
+    return second == 0x04 or len(inner) >= 6 and all(tag == 0x02 for tag, _ in inner[1:])
+
+
+def key_from(run: str) -> int | None:
+    """Where in a base64 run a private key begins that fills the rest."""
+    for m in BEGINS.finditer(run):
+        at, size = m.start(), (len(run) - m.start()) * 3 // 4
+        if (len(run) - at) % 4 == 1:
+            continue
+        head = decoded(run[at:at + 28])
+        if head.startswith(OPENSSH):
+            fits = int.from_bytes(head[len(OPENSSH):len(OPENSSH) + 4], "big") < size
+        else:
+            wide = head[1] & 127 if head[1] & 128 else 0
+            fits = head[0] == 0x30 and size == 2 + wide + (int.from_bytes(head[2:2 + wide], "big") if wide else head[1])
+        if fits and is_key(decoded(run[at:])):
+            return at
+    return None
 
 
 def decoded(text: str) -> bytes:
@@ -121,12 +174,14 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start() + at, 3, done
     armoured = []
     for m in ARMOUR.finditer(text):
-        if is_key(decoded(ESCAPED.sub("", m[2]))):
+        key = decoded(ESCAPED.sub("", m[3]))
+        if key and len(key) % 8 == 0 if m[2] else is_key(key):
             armoured.append(m.span())
             yield m.start(), 4, m.end()
     for m in ENCODED.finditer(text):
-        if is_key(decoded(m[0])) and not any(a <= m.start() < b for a, b in armoured):
-            yield m.start(), 4, m.end()
+        at = key_from(m[1])
+        if at is not None and not any(a <= m.start() < b for a, b in armoured):
+            yield m.start() + at, 4, m.end()
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
