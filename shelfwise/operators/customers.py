@@ -10,16 +10,41 @@ from shelfwise.operators.revenue import CUSTOMER_KEY_SQL
 from shelfwise.operators.sales import latest_value
 
 
+# An order with more SKUs than this is paired in blocks of about so many, each block pair by itself.
+BASKET = 1000
+
+
+def basket_blocks(baskets: DataFrame) -> DataFrame:
+    """``baskets`` (order_id, sku) with the blocks in which each SKU meets the others of its order.
+
+    The SKUs of a large order are dealt into parts, and each pair of parts is a block
+    (``low``, ``high``), so a placeholder order with very many SKUs is no single
+    task's work. All others have one block."""
+    large = (baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BASKET).alias("parts"))
+             .where(F.col("parts") > 1))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = baskets.join(large, "order_id", "left").select(
+        "order_id", "sku", F.pmod(F.xxhash64("sku"), parts).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    return dealt.select("order_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                        "part", "sku")
+
+
 def skus_bought_together(sales: DataFrame) -> DataFrame:
     """Every pair of SKUs that share an order, with how often they do and how that compares with chance.
 
     The join pairs the SKUs of one order at a time, so its output grows with the
-    square of an order's SKUs, which is small, and not with how often a SKU sells."""
+    square of an order's SKUs, which is small, and not with how often a SKU sells.
+    Large orders are paired in blocks."""
     baskets = sales.where(F.col("order_id").isNotNull()).select("order_id", "sku").distinct()
     orders = baskets.select("order_id").distinct().count()
-    first, second = (baskets.select("order_id", F.col("sku").alias(name)) for name in ("sku_a", "sku_b"))
-    pairs = first.join(second, "order_id").where(F.col("sku_a") < F.col("sku_b")).groupBy("sku_a", "sku_b").agg(
-        F.count(F.lit(1)).alias("orders_together"))
+    blocks = basket_blocks(baskets.where(F.col("sku").isNotNull()))
+    first, second = (blocks.select("order_id", "low", "high", F.col("part").alias(f"part_{side}"),
+                                   F.col("sku").alias(f"sku_{side}")) for side in "ab")
+    # SKUs of the same part share several blocks and are paired in the part's own.
+    once = (F.col("low") == F.col("high")) | (F.col("part_a") != F.col("part_b"))
+    pairs = (first.join(second, ["order_id", "low", "high"]).where((F.col("sku_a") < F.col("sku_b")) & once)
+             .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders_together")))
     holding = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
     for side in "ab":
         pairs = pairs.join(holding.select(F.col("sku").alias(f"sku_{side}"), F.col("n").alias(f"orders_{side}")),
