kpis_by_dimension: count distinct orders apart from the sums

Symptom: kpis_by_dimension runs out of task memory and spills once the sales table is large.
Evidence: Each order id was held once per category, brand, store and channel together with all sums; over 2.4 million lines the largest task held 404 MB and 368 MB were shuffled.
Fix: The sums are now an aggregate with one row per value, and only the distinct order count holds order ids, in rows without sums. The sales are scanned twice for this, each time with fewer columns.
Effect: at 1 GB of input CPU 1828 -> 838 s, shuffle 2.78 -> 1.32 GB, spill 2.71 -> 0.00 GB, read 0.36 -> 0.42 GB, longest task 120 -> 32 s, peak JVM execution memory of a task 945 -> 806 MB; at 6 GB of input CPU 8566 -> 5299 s, shuffle 16.84 -> 4.38 GB, spill 16.41 -> 2.73 GB, read 2.16 -> 2.53 GB, longest task 176 -> 98 s, peak JVM execution memory of a task 2350 -> 1310 MB; with hot keys, at 1 GB of input CPU 1795 -> 583 s, shuffle 2.79 -> 1.30 GB, spill 2.72 -> 0.00 GB, read 0.35 -> 0.41 GB, longest task 114 -> 22 s, peak JVM execution memory of a task 945 -> 806 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expr import (
@@ -119,21 +119,27 @@ SELECT {KPI_RATIOS_SQL} FROM a
 
 
 def kpis_by_dimension(sales: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """Headline KPIs per category, brand, store and channel in one pass.
+    """Headline KPIs per category, brand, store and channel.
 
-    One scan feeds a grouping-sets aggregate; the distinct order count is
-    computed per grouping set, so it is never added across groups.
+    The sums need one row per value and task. Only the distinct order count has to
+    hold order ids, so it is an aggregate of its own, whose rows carry no sums; it is
+    taken per value, never added across values.
     """
     lines = with_sku_attributes(
         sales.select("sku", "store", "channel", "order_id", "units", "sales", "gross_margin_amt", "discount_amt"),
         sku_dim)
-    dims = ["category", "brand", "store", "channel"]
-    agg = lines.groupingSets([[d] for d in dims], *dims).agg(
-        *kpi_aggregates(), *[F.grouping(d).alias(f"g_{d}") for d in dims])
-    dimension = F.coalesce(*[F.when(F.col(f"g_{d}") == 0, F.lit(d)) for d in dims])
-    value = F.coalesce(*[F.when(F.col(f"g_{d}") == 0, F.col(d)) for d in dims])
-    out = agg.select(dimension.alias("dimension"), value.alias("value"), *kpi_aggregates_columns())
-    return out.where(F.col("value").isNotNull()).select(*kpi_ratios("dimension", "value"))
+    measures = dict(zip(kpi_aggregates_columns(), kpi_aggregates(), strict=True))
+    orders = measures.pop("orders")
+    sums = _by_value(lines, "units", "sales", "gross_margin_amt", "discount_amt").agg(*measures.values())
+    counts = _by_value(lines.where(F.col("order_id").isNotNull()), "order_id").agg(orders)
+    return (sums.join(counts, ["dimension", "value"], "left").fillna(0, ["orders"])
+            .select(*kpi_ratios("dimension", "value")))
+
+
+def _by_value(lines: DataFrame, *columns: str) -> GroupedData:
+    """``columns`` of the lines, grouped by each value of category, brand, store and channel."""
+    values = lines.unpivot(list(columns), ["category", "brand", "store", "channel"], "dimension", "value")
+    return values.where(F.col("value").isNotNull()).groupBy("dimension", "value")
 
 
 def kpi_aggregates_columns() -> list[str]:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shelfwise.operators import measures, sales
 from shelfwise.sources.tables import read_star
 from tests.oracle import compare
+from tests.rows import table
 
 
 def rows(df, cols):
@@ -86,3 +89,21 @@ def test_month_grain_stock_and_sales(spark, odd):
                   .groupBy("region", F.trunc("snapshot_date", "month").alias("month"))
                   .agg(F.sum("on_hand_units").alias("h")))
     assert stock == {(r.region, r.month): r.h for r in want_stock.where(F.col("h").isNotNull()).collect()}
+
+
+def test_kpis_by_dimension_hold_order_ids_without_the_sums(spark):
+    lines = [("O1", "S1", "T1", "Store", 1, "2.00"), ("O1", "S1", "T1", "Store", 1, "2.00"), ("O1", "S2", "T2", None, 2, "4.00"),
+             (None, "S2", "T3", "Online", 5, "1.00"), ("O2", "none", None, "Store", None, None)]
+    columns = ["order_id", "sku", "store", "channel", "units", "sales"]
+    facts = table(spark, "fact_sales", columns, [(*r[:5], r[5] and Decimal(r[5])) for r in lines])
+    # S2 stands twice among the SKUs, so its lines count twice
+    skus = table(spark, "sku_dim", ["sku", "category", "brand"], [("S1", "A", "X"), ("S2", "A", None), ("S2", "A", None)])
+    df = sales.kpis_by_dimension(facts, skus)
+    got = {(r.dimension, r.value): (r.orders, r.units, float(r.sales), r.aov) for r in df.collect()}
+    assert got == {
+        ("category", "A"): (1, 16, 14.0, 14.0), ("brand", "X"): (1, 2, 4.0, 4.0),
+        ("store", "T1"): (1, 2, 4.0, 4.0), ("store", "T2"): (1, 4, 8.0, 8.0), ("store", "T3"): (0, 10, 2.0, 0.0),
+        ("channel", "Store"): (2, 2, 4.0, 2.0), ("channel", "Online"): (0, 10, 2.0, 0.0)}
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    by_order = [x for x in plan.splitlines() if re.search(r"Aggregate\(keys=\[[^]]*order_id", x)]
+    assert by_order and not [x for x in by_order if "sum(" in x]
