streaming_store_day_sales: total the first batch from its cached lines

Symptom: streaming_store_day_sales reads every sales line twice in its first batch, and later batches compute their totals several times.
Evidence: The batch was cached whole and once more without repeats, its lines were written and then read back for the totals; the upsert into an existing table ran that read and its sums again for each use.
Fix: Lines of a new table are totalled from the cached distinct lines, the second cache is gone, and the totals are cached while they are upserted. Later batches still read the stored lines of their dates.
Effect: at 1 GB of input CPU 920 -> 987 s, shuffle 2.94 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.51 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4259 -> 2845 s, shuffle 18.27 -> 20.28 GB, spill 7.64 -> 0.00 GB, read 38.19 -> 26.82 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 945 -> 737 s, shuffle 2.92 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 4.49 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,8 @@ complete bounded result rewritten whole), so a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,21 +37,28 @@ def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- incremental load without repeats
 
-def merge_new_lines(batch: DataFrame, target: str) -> None:
+def merge_new_lines(batch: DataFrame, target: str, then: Callable[[DataFrame], None] | None = None) -> None:
     """Append the batch's lines that the target does not hold yet, into their order-date partitions.
 
     Only the partitions of the batch's order dates are read (a bounded list of
     dates, so the target scan is pruned); ``subtract`` compares whole rows with
-    nulls equal. Replaying a batch whose append already committed adds nothing."""
+    nulls equal. Replaying a batch whose append already committed adds nothing.
+
+    ``then`` is called once the lines are stored, with all lines that the target holds for
+    the batch's order dates. In a new target these are the batch's own, which are not read again."""
     spark = batch.sparkSession
     lines = batch.select(*SALES_COLUMNS).dropDuplicates().persist()
     try:
-        new = lines
-        if path_exists(spark, target):
+        new, known = lines, path_exists(spark, target)
+        if known:
             dates = [r[0] for r in lines.select("order_date").distinct().collect()]
-            stored = spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(F.col("order_date").isin(dates))
+            of_dates = F.col("order_date").isin(dates)
+            stored = spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(of_dates)
             new = lines.subtract(stored.select(*SALES_COLUMNS))
         new.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(target)
+        if then:
+            then(spark.read.schema(SCHEMAS["fact_sales"]).parquet(target).where(of_dates) if known
+                 else lines.where(F.col("order_date").isNotNull()))
     finally:
         lines.unpersist()
 
@@ -82,17 +91,17 @@ def store_day_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
     lines, staging = f"{checkpoint.rstrip('/')}/lines", f"{checkpoint.rstrip('/')}/staging"
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            merge_new_lines(df, lines)
-            dates = [r[0] for r in df.select("order_date").distinct().collect()]
-        finally:
-            df.unpersist()
-        stored = df.sparkSession.read.schema(SCHEMAS["fact_sales"]).parquet(lines).where(F.col("order_date").isin(dates))
-        rows = stored.groupBy("store", "order_date").agg(
-            F.count(F.lit(1)).alias("lines"), money_sum0("sales").cast(MONEY).alias("sales"),
-            units_sum0("units").alias("units")).withColumn("order_month", month_start("order_date"))
-        upsert_partitions(rows, out, ["store", "order_date"], "order_month", staging, batch_id=batch_id)
+        def upsert_totals(stored: DataFrame) -> None:
+            rows = stored.groupBy("store", "order_date").agg(
+                F.count(F.lit(1)).alias("lines"), money_sum0("sales").cast(MONEY).alias("sales"),
+                units_sum0("units").alias("units")).withColumn("order_month", month_start("order_date"))
+            rows = rows.persist()  # the upsert uses them several times
+            try:
+                upsert_partitions(rows, out, ["store", "order_date"], "order_month", staging, batch_id=batch_id)
+            finally:
+                rows.unpersist()
+
+        merge_new_lines(df, lines, upsert_totals)
 
     run_until_caught_up(stream, upsert, checkpoint)
     if not path_exists(spark, out):

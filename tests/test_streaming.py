@@ -178,3 +178,32 @@ def test_a_late_count_withdraws_the_only_alert_of_a_month(spark, tmp_path):
     land(spark, src, "b", [(D(2024, 1, 9), "S1", "T1", 0)], schema)
     assert [(r.snapshot_date, r.prev_on_hand) for r in snapshot_stream.stockout_alerts(spark, *places).collect()] == [
         (D(2024, 1, 9), 4)]
+
+
+def test_store_day_totals_come_from_one_read_of_the_lines(spark, tmp_path, monkeypatch):
+    """The first batch is totalled from its cached lines, and no batch totals its lines more than once."""
+    src, seen = str(tmp_path / "landing"), []
+    merge, upsert = sales_stream.merge_new_lines, sales_stream.upsert_partitions
+
+    def merged(batch, target, then=None):
+        def look(stored):
+            seen.append(("files", bool(stored.inputFiles())))
+            then(stored)
+        merge(batch, target, look)
+
+    def upserted(rows, *args, **kwargs):
+        seen.append(("cached", rows.is_cached))
+        upsert(rows, *args, **kwargs)
+
+    monkeypatch.setattr(sales_stream, "merge_new_lines", merged)
+    monkeypatch.setattr(sales_stream, "upsert_partitions", upserted)
+    t = dt.datetime(2024, 1, 2, 1)
+    a, b, c = (line(D(2024, 1, day), f"O{k}", "S1", store, k, sales, t)
+               for k, day, store, sales in ((1, 1, "T1", "1.00"), (2, 2, None, "2.00"), (3, 1, "T1", None)))
+    undated = line(None, "O4", "S1", "T1", 4, "4.00", t)
+    for name, rows in (("f1", [a, a, b, undated]), ("f2", [a, c, c])):
+        land(spark, src, name, rows, SCHEMAS["fact_sales"])
+        found = sales_stream.store_day_sales(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == [
+        ("T1", D(2024, 1, 1), 2, Decimal("1.00"), 4), (None, D(2024, 1, 2), 1, Decimal("2.00"), 2)]
+    assert seen == [("files", False), ("cached", True), ("files", True), ("cached", True)]
